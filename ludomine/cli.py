@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludomine.errors import LudomineError
 from ludomine.jobs import basic_models, clustering, ensemble_models, pattern_mining, preparation
 from ludomine.plans.patterns import MiningSettings
-from ludomine.runtime import build_session
+from ludomine.runtime import build_local_session, build_session
 from ludomine.streaming import daily_profile, scoring, upsert
 
 PREVIEW_ROWS = 10
@@ -36,6 +36,7 @@ def build_parser() -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         subparser.set_defaults(run=run)
         subparser.add_argument("--output", dest="output_dir", required=True, help="folder for the results")
+        subparser.add_argument("--local", metavar="MEMORY", help="run on this machine with this much memory, as in 8g")
         return subparser
 
     def job(name: str, run: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
@@ -83,8 +84,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, show the start of its result, and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    spark = build_local_session(options.pop("local")) if "local" in options else build_session()
     try:
-        options.pop("run")(build_session(), **options).show(PREVIEW_ROWS)
+        options.pop("run")(spark, **options).show(PREVIEW_ROWS)
     except LudomineError as error:
         print(f"ludomine: {error}", file=sys.stderr)
         return 1

@@ -1,4 +1,7 @@
-"""Arithmetic on points stored as `array<double>`."""
+"""Arithmetic on points stored as `array<double>`.
+
+Sums are written out element by element, because Spark compiles those but interprets array lambdas.
+"""
 
 from __future__ import annotations
 
@@ -32,37 +35,19 @@ def name_at(names: Iterable[str], index: Column) -> Column:
     return F.from_json(F.lit(json.dumps(list(names))), "array<string>")[index]
 
 
-def total(vector: Column) -> Column:
-    """The sum of the elements."""
-    return F.aggregate(vector, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
-def dot(left: Column, right: Column) -> Column:
-    """The inner product."""
-    return total(F.zip_with(left, right, lambda a, b: a * b))
-
-
-def distance(left: Column, right: Column) -> Column:
-    """The Euclidean distance."""
-    return F.sqrt(total(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))
-
-
-def shares(vector: Column) -> Column:
-    """The elements divided by their sum."""
-    return F.aggregate(
-        vector, F.lit(0.0), lambda so_far, value: so_far + value, lambda whole: F.transform(vector, lambda v: v / whole)
-    )
+def dot(left: str, right: str, width: int) -> Column:
+    """The inner product of two columns of points."""
+    return _sum_of(f"get({left}, {index}) * get({right}, {index})" for index in range(width))
 
 
-def softmax(logits: Column) -> Column:
-    """Probabilities from log scores, shifted by their maximum so that extreme scores cannot give NaN."""
-    shifted = F.zip_with(logits, F.array_repeat(F.array_max(logits), F.size(logits)), lambda a, b: F.exp(a - b))
-    return shares(shifted)
+def distance(left: str, right: str, width: int) -> Column:
+    """The Euclidean distance between two columns of points."""
+    gaps = (f"(get({left}, {index}) - get({right}, {index}))" for index in range(width))
+    return F.sqrt(_sum_of(f"{gap} * {gap}" for gap in gaps))
 
 
-def first_largest(vector: Column) -> Column:
-    """The position, from 0, of the first largest element."""
-    return (F.array_position(vector, F.array_max(vector)) - 1).cast("int")
+def _sum_of(terms: Iterable[str]) -> Column:
+    return F.expr(" + ".join(terms) or "0D")
 
 
 def weighted_mean(vector: str, weight: str, width: int) -> Column:

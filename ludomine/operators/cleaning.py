@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -44,8 +45,10 @@ class ColumnRule:
         return indicator(self.raw().isNull() if self.unknown is None else self.is_unknown())
 
     def repaired(self, fill: float | None = None) -> Column:
-        value = self.raw()
-        cases = F.when(value.isNull() | self.is_unknown(), F.lit(fill).cast("double"))
+        value, fill = column(self.name).cast("double"), F.lit(fill).cast("double")
+        cases = F.when(value.isNull() | (F.abs(value) >= math.inf), fill)
+        if self.unknown is not None:
+            cases = cases.when(value == self.unknown, fill)
         if self.recode is not None:
             cases = cases.when(value == self.recode[0], self.recode[1])
         if self.cap is not None:

@@ -53,9 +53,12 @@ class KMeansModel:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the `cluster` of each `x` and its `distance` to that cluster's mean."""
-        gap = distance(F.col("x"), constant(self.means)[F.col("cluster")])
-        labelled = rows.withColumn("cluster", self.cluster_of(F.col("x")))
-        return labelled.withColumn("distance", zero_below(gap, DISTANCE_TOLERANCE))
+        return (
+            rows.withColumn("cluster", self.cluster_of(F.col("x")))
+            .withColumn("mean", constant(self.means)[F.col("cluster")])
+            .withColumn("distance", distance("x", "mean", self.means.shape[-1]))
+            .select(*rows.columns, "cluster", zero_below(F.col("distance"), DISTANCE_TOLERANCE).alias("distance"))
+        )
 
 
 def fit_best_of_starts(

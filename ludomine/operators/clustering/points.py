@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomine.operators.distributed.batches import matrix
+from ludomine.operators.distributed.batches import vectorised
 from ludomine.operators.distributed.ordering import with_position
 from ludomine.operators.distributed.passes import arrange_for_passes
 from ludomine.operators.spatial.distances import nearest_centres
@@ -40,12 +40,7 @@ class Points:
 
 def nearest_centre(point: Column, centres: np.ndarray) -> Column:
     """The number of the nearest centre, the lowest on ties."""
-
-    @F.arrow_udf("int")
-    def nearest(points: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(matrix(pa.table({"x": points})), centres))
-
-    return nearest(point)
+    return vectorised(partial(nearest_centres, centres=centres), "int")(point)
 
 
 def with_labellings(table: DataFrame, clusters: Mapping[int, Column]) -> DataFrame:

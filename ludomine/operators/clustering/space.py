@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludomine.functions.vectors import assemble, constant, dot, name_at, weighted_mean
-from ludomine.operators import scaling
+from ludomine.functions.names import column
+from ludomine.functions.vectors import constant, name_at, weighted_mean
 from ludomine.operators.distributed.quantiles import Summary
 from ludomine.operators.scaling import Scale
 
@@ -39,11 +39,18 @@ class FeatureSpace:
 
     def filled(self) -> Column:
         """A row's features with gaps filled, in their own units."""
-        return scaling.filled(assemble(self.features), self.scales)
+        return F.array(*self._each(Scale.filled)).cast("array<double>")
 
     def point(self) -> Column:
         """A row's features filled and standardised."""
-        return scaling.standardised(assemble(self.features), constant(scaling.scale_table(self.scales)))
+        return F.array(*self._each(Scale.scaled)).cast("array<double>")
+
+    def along(self, axis: np.ndarray) -> Column:
+        """The coordinate of a row's point along a direction."""
+        return sum(value * float(weight) for value, weight in zip(self._each(Scale.scaled), axis))
+
+    def _each(self, form: Callable[[Scale, Column], Column]) -> list[Column]:
+        return [form(scale, column(name)) for name, scale in zip(self.features, self.scales)]
 
 
 def profiles(labelled: DataFrame, space: FeatureSpace, n_features: int = PROFILE_FEATURES) -> DataFrame:
@@ -81,5 +88,5 @@ def principal_coordinates(table: DataFrame, space: FeatureSpace, n_axes: int = 2
         by_name = np.argsort(space.features)
         for number, axis in enumerate(axes):
             leading = by_name[np.abs(axis[by_name]).round(12).argmax()]
-            coordinates[number] = dot(space.point(), constant(axis * np.sign(axis[leading])))
+            coordinates[number] = space.along(axis * np.sign(axis[leading]))
     return [coordinate.alias(f"pc{number}") for number, coordinate in enumerate(coordinates, start=1)]

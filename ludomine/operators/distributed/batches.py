@@ -2,24 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Rows = pa.RecordBatch | pa.Table
 
 
 def vector(rows: Rows, name: str) -> np.ndarray:
     """A column of scalars."""
-    return rows[name].to_numpy(zero_copy_only=False)
+    return _to_numpy(rows[name])
 
 
 def matrix(rows: Rows, name: str = "x") -> np.ndarray:
-    """A column of equally long arrays, one matrix row per table row."""
-    arrays = rows[name]
-    if isinstance(arrays, pa.ChunkedArray):
-        arrays = arrays.combine_chunks()
-    values = arrays.flatten().to_numpy(zero_copy_only=False)
-    return values.reshape(len(arrays), len(values) // max(len(arrays), 1))
+    """A column of equally long arrays, one matrix row per table row; nulls become NaN."""
+    return _to_numpy(rows[name])
+
+
+def _to_numpy(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
+    if not pa.types.is_nested(values.type):
+        return values.to_numpy(zero_copy_only=False)
+    elements = _to_numpy(values.flatten())
+    return elements.reshape(len(values), len(elements) // max(len(values), 1))
+
+
+def vectorised(function: Callable[..., np.ndarray], result_type: str) -> Callable[..., Column]:
+    """A column function from one that maps numpy vectors and matrices, row for row, to another."""
+
+    def on_arrow(*columns: pa.Array) -> pa.Array:
+        return arrow_column(function(*map(_to_numpy, columns)))
+
+    return F.arrow_udf(on_arrow, result_type)
 
 
 def arrow_column(values: np.ndarray | pa.Array) -> pa.Array:

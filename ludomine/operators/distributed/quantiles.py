@@ -1,31 +1,31 @@
 """Moments and exact quantiles of many series at once, without sorting or shuffling their values.
 
-Spark's exact `percentile` gathers every distinct value of a series in one task. Instead, a first
-scan sketches each series to bracket the wanted ranks, and a second counts the values below, inside
-and above each bracket. A bracket that is still too wide to list is searched again by itself, which
-shrinks it some 300-fold each time.
+Spark's exact `percentile` gathers every distinct value of a series in one task. Instead, one scan
+counts each series in buckets about 3% wide, with each bucket's smallest and largest value. That
+settles every wanted rank that falls on a bucket's end or in a bucket of equal values. For the other
+ranks, the next scan cuts just their bucket into 1,024 finer ones, and so on: two scans serve a
+million distinct values and four a hundred billion.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ludomine.functions.cells import finite
 from ludomine.functions.vectors import assemble
-from ludomine.runtime import broadcast_if_small, materialise, small_table
 
 HALF = Fraction(1, 2)
-SKETCH_STEPS = 1000
-BRACKET_STEPS = 3
-MAX_LISTED_VALUES = 2000
+BUCKETS_PER_E_FOLD = 32
+FINER_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -50,14 +50,6 @@ class Summary:
         return self.minimum == self.maximum
 
 
-class _Run(NamedTuple):
-    """`size` consecutive values of a sorted series, from `low` to `high`."""
-
-    low: float
-    high: float
-    size: int
-
-
 def summarise_columns(
     table: DataFrame, names: Sequence[str], shares: Iterable[Fraction] = (HALF,)
 ) -> dict[str, Summary]:
@@ -67,103 +59,84 @@ def summarise_columns(
 
 
 def summarise_series(values: DataFrame, shares: Iterable[Fraction] = (HALF,)) -> dict[int, Summary]:
-    """Summarise rows of (`series`, `value`); series stand for columns, so there are few of them.
+    """Summarise rows of (`series`, `value`). Series stand for columns: they are few, and numbered from 0.
 
     The quantile at a share lies at position share * (n - 1) of the sorted values, interpolated linearly.
     """
-    values = values.select("series", finite(F.col("value")).alias("value"))
-    sketches = _sketch(values)
+    value = F.col("value")
+    values = values.select("series", finite(value).alias("value"))
+    bucket = (F.signum(value) * F.ln(1 + F.abs(value)) * BUCKETS_PER_E_FOLD).cast("int")
+    counted = _count_buckets(values.withColumn("bucket", bucket), "series", ("avg", "var_pop", "skewness"))
+    known = {series: buckets[~np.isnan(buckets.low)] for series, buckets in counted.items()}
+
     positions = {
-        (series, share): share * (sketch.n_values - 1)
+        (series, share): share * (int(buckets.n.sum()) - 1)
         for share in shares
-        for series, sketch in sketches.items()
-        if sketch.n_values
+        for series, buckets in known.items()
+        if len(buckets)
     }
     wanted = {(series, whole(at)) for (series, _), at in positions.items() for whole in (math.floor, math.ceil)}
-    found = _values_at(values, sketches, wanted)
-
-    quantiles = defaultdict(dict)
+    found, quantiles = _values_at(values, known, wanted), defaultdict(dict)
     for (series, share), at in positions.items():
         below, above, part = found[series, math.floor(at)], found[series, math.ceil(at)], float(at % 1)
         quantiles[series][share] = below if below == above else below * (1 - part) + above * part
-    return {
-        series: Summary(sketch.n_values, sketch.n_missing, *sketch.moments, quantiles=quantiles[series])
-        for series, sketch in sketches.items()
-    }
 
+    summaries = {}
+    for series, buckets in known.items():
+        n_values, n_rows = int(buckets.n.sum()), int(counted[series].n.sum())
+        moments = _pooled_moments(buckets) if n_values else ()
+        summaries[series] = Summary(n_values, n_rows - n_values, *moments, quantiles=quantiles[series])
+    return summaries
 
-def _sketch(values: DataFrame) -> dict[int, Row]:
-    steps = ", ".join(f"{step / SKETCH_STEPS}D" for step in range(SKETCH_STEPS + 1))
-    sketches = values.groupBy("series").agg(
-        F.count("value").alias("n_values"),
-        F.count_if(F.isnull("value")).alias("n_missing"),
-        F.array(*(moment("value") for moment in (F.avg, F.var_pop, F.skewness, F.min, F.max))).alias("moments"),
-        F.expr(f"percentile_approx(value, array({steps}), {2 * SKETCH_STEPS})").alias("steps"),
-    )
-    return {row.series: row for row in sketches.collect()}
+
+def _count_buckets(values: DataFrame, key: str, moments: Sequence[str] = ()) -> dict[int, np.recarray]:
+    """Per key, its buckets in ascending order with `n`, `low`, `high` and the named aggregates."""
+    figures = {"n": "count(*)", "low": "min(value)", "high": "max(value)"} | {name: f"{name}(value)" for name in moments}
+    counted = values.groupBy(key, "bucket").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    buckets = counted.toArrow().sort_by("low").to_pandas().to_records()
+    return {int(number): buckets[buckets[key] == number] for number in np.unique(buckets[key])}
+
+
+def _pooled_moments(buckets: np.recarray) -> tuple[float, float, float | None, float, float]:
+    """Mean, variance, skewness, minimum and maximum of a series from those of its buckets."""
+    weights = buckets.n / buckets.n.sum()
+    mean = weights @ buckets.avg
+    offsets = buckets.avg - mean
+    variance = weights @ (buckets.var_pop + offsets**2)
+    own_third = np.nan_to_num(buckets.skewness) * buckets.var_pop**1.5
+    third = weights @ (own_third + 3 * offsets * buckets.var_pop + offsets**3)
+    skewness = float(third / variance**1.5) if variance else None
+    return float(mean), float(variance), skewness, float(buckets.low[0]), float(buckets.high[-1])
 
 
 def _values_at(
-    values: DataFrame, sketches: Mapping[int, Row], wanted: Iterable[tuple[int, int]]
+    values: DataFrame, known: Mapping[int, np.recarray], wanted: Iterable[tuple[int, int]]
 ) -> dict[tuple[int, int], float]:
     """The value at each wanted (series, rank), with ranks counted from 0."""
-    brackets = defaultdict(list)
-    for series, rank in sorted(wanted):
-        sketch = sketches[series]
-        step = rank * SKETCH_STEPS // sketch.n_values
-        low, high = sketch.steps[max(step - 1, 0)], sketch.steps[min(step + BRACKET_STEPS - 1, SKETCH_STEPS)]
-        is_listed = sketch.n_values * BRACKET_STEPS <= MAX_LISTED_VALUES * SKETCH_STEPS
-        brackets[series, low, high, is_listed].append(rank)
-    if not brackets:
-        return {}
-
-    found, pending = {}, defaultdict(list)
-    for ((series, *_), ranks), runs in zip(brackets.items(), _count_runs(values, list(brackets))):
-        for rank in ranks:
-            run, offset = _locate(runs, rank)
-            if run.low == run.high or offset in (0, run.size - 1):
-                found[series, rank] = run.high if offset else run.low
+    found, open_ranks = {}, {(series, rank): (known[series], rank) for series, rank in wanted}
+    while open_ranks:
+        spans = defaultdict(dict)
+        for (series, rank), (buckets, offset) in open_ranks.items():
+            ends = buckets.n.cumsum()
+            index = np.searchsorted(ends, offset, side="right")
+            bucket, offset = buckets[index], offset - ends[index] + buckets.n[index]
+            if bucket.low == bucket.high or offset in (0, bucket.n - 1):
+                found[series, rank] = float(bucket.high if offset else bucket.low)
             else:
-                pending[series, run.low, run.high, False].append((rank, offset))
-    if pending:
-        inside = _with_brackets(values, list(pending)).where(F.col("value").between(F.col("low"), F.col("high")))
-        inside = materialise(inside.select(F.col("bracket").alias("series"), "value"))
-        origins = {
-            (bracket, offset): (series, rank)
-            for bracket, ((series, *_), places) in enumerate(pending.items())
-            for rank, offset in places
+                spans[series, float(bucket.low), float(bucket.high)][series, rank] = offset
+        finer = _count_buckets(_within_spans(values, list(spans)), "span") if spans else {}
+        open_ranks = {
+            place: (finer[span], offset) for span, ranks in enumerate(spans.values()) for place, offset in ranks.items()
         }
-        found |= {origins[place]: value for place, value in _values_at(inside, _sketch(inside), origins).items()}
     return found
 
 
-def _with_brackets(values: DataFrame, brackets: Sequence[tuple]) -> DataFrame:
-    table = small_table(
-        values.sparkSession,
-        [(number, *bracket) for number, bracket in enumerate(brackets)],
-        "bracket int, series int, low double, high double, is_listed boolean",
-    )
-    return values.where(F.isnotnull("value")).join(broadcast_if_small(table, len(brackets)), "series")
-
-
-def _count_runs(values: DataFrame, brackets: Sequence[tuple]) -> list[list[_Run]]:
-    """Each bracket's series as sorted runs: all below it, its values singly or lumped, all above it."""
+def _within_spans(values: DataFrame, spans: Sequence[tuple[int, float, float]]) -> DataFrame:
+    """The values inside each (series, low, high), with the `span`'s number and their finer `bucket`."""
+    by_series = [[] for _ in range(max(spans)[0] + 1)]
+    for span, (series, low, high) in enumerate(spans):
+        by_series[series].append({"span": span, "low": low, "high": high})
+    own_spans = F.from_json(F.lit(json.dumps(by_series)), "array<array<struct<span: int, low: double, high: double>>>")
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    run = (
-        F.when(value < low, -math.inf)
-        .when(value > high, math.inf)
-        .when(F.col("is_listed") | (value == low) | (value == high), value)
-    )
-    counted = _with_brackets(values, brackets).groupBy("bracket", run).agg(F.min(value), F.max(value), F.count(value))
-    runs = [[] for _ in brackets]
-    for bracket, _, *figures in counted.collect():
-        runs[bracket].append(_Run(*figures))
-    return [sorted(of_bracket) for of_bracket in runs]
-
-
-def _locate(runs: Sequence[_Run], rank: int) -> tuple[_Run, int]:
-    for run in runs:
-        if rank < run.size:
-            return run, rank
-        rank -= run.size
-    raise RuntimeError("The table changed between the two scans that find its quantiles.")
+    inside = values.select(value, F.inline(F.get(own_spans, "series"))).where(value.between(low, high))
+    return inside.withColumn("bucket", ((value - low) / (high - low) * FINER_BUCKETS).cast("int"))

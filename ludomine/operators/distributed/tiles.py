@@ -22,7 +22,13 @@ TASKS_PER_CORE = 2
 Batches = Iterable[pa.RecordBatch]
 
 
-def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
+def map_groups(
+    table: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], Batches],
+    schema: str,
+    tasks_per_core: int = TASKS_PER_CORE,
+) -> DataFrame:
     """Run `kernel` on each group; the caller vouches that groups are bounded.
 
     The partition count is fixed because kernels cost far more than their input's bytes suggest, and
@@ -32,7 +38,7 @@ def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+        int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism
     )
     return (
         table.repartition(n_tasks, *keys)
@@ -59,6 +65,7 @@ def map_tiles(
     schema: str,
     probe_rows: int | None = None,
     member_rows: int | None = None,
+    tasks_per_core: int = TASKS_PER_CORE,
 ) -> DataFrame:
     """Run `kernel(probes, members)` so that each probe meets each member with its keys exactly once.
 
@@ -84,7 +91,7 @@ def map_tiles(
         tile_members = tile.filter(pc.invert(tile["_is_probe"]))
         return kernel(tile.filter(tile["_is_probe"]), tile_members) if tile_members.num_rows else ()
 
-    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema)
+    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema, tasks_per_core)
 
 
 def _pieces(n_rows: Column, piece_rows: int) -> Column:

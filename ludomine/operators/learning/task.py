@@ -14,11 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ludomine.functions.vectors import assemble, constant
-from ludomine.operators.distributed.batches import matrix, vector
+from ludomine.operators.distributed.batches import matrix, vector, vectorised
 from ludomine.operators.distributed.passes import arrange_for_passes
 from ludomine.operators.distributed.quantiles import Summary, summarise_series
-from ludomine.operators.scaling import Scale, scale_table, standardised
+from ludomine.operators.scaling import Scale, scale_table, standardise
 from ludomine.operators.splits import N_FOLDS
 from ludomine.runtime import concurrently, materialise
 
@@ -42,22 +41,15 @@ class Task:
     def of(
         cls,
         split: DataFrame,
-        id_column: str,
-        target: str,
         features: Sequence[str],
         flags: Sequence[str] = (),
         classes: Sequence[str] = (),
         fits: Sequence[int] = ALL_FITS,
     ) -> Task:
-        """From a table with a `fold` column that is null for test rows. Only `fits` get their scales fitted."""
+        """From (`id`, `y`, `raw`, `fold`), where `fold` is null for test rows. Only `fits` get scales."""
         classes = sorted(classes)
-        y = F.array_position(F.lit(classes), F.col(target)) - 1 if classes else F.col(target)
-        rows = split.select(
-            F.col(id_column).alias("id"),
-            F.coalesce("fold", F.lit(FINAL)).alias("fold"),
-            y.cast("double").alias("y"),
-            assemble(features).alias("raw"),
-        )
+        y = F.array_position(F.lit(classes), F.col("y")) - 1 if classes else F.col("y")
+        rows = split.select("id", F.coalesce("fold", F.lit(FINAL)).alias("fold"), y.cast("double").alias("y"), "raw")
         rows = materialise(rows)
 
         cells = _training_copies(rows, fits).select("fit", F.posexplode("raw").alias("feature", "value"))
@@ -128,8 +120,9 @@ class Task:
         return self._scaled(self.rows.where(F.col("fold").isin(*fits)).withColumn("fit", F.col("fold")))
 
     def _scaled(self, rows: DataFrame) -> DataFrame:
-        tables = constant([scale_table(self.scales(fit)) for fit in ALL_FITS])
-        return rows.select("fit", "id", "y", standardised(F.col("raw"), tables[F.col("fit")]).alias("x"))
+        tables = np.stack([scale_table(self.scales(fit)) for fit in ALL_FITS])
+        scaled = vectorised(lambda fits, points: standardise(points, tables[fits]), "array<double>")
+        return rows.select("fit", "id", "y", scaled("fit", "raw").alias("x"))
 
 
 def _training_copies(rows: DataFrame, fits: Sequence[int]) -> DataFrame:

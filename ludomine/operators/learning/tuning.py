@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple, Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomine.functions.vectors import first_largest, name_at
+from ludomine.functions.vectors import name_at
+from ludomine.operators.distributed.batches import batch_of
 from ludomine.operators.evaluation import classification
-from ludomine.operators.learning.task import FINAL, Task
+from ludomine.operators.learning.task import FINAL, Task, by_fit
 
 # Scores that agree to this many decimals are tied, and the earlier setting or class wins.
 TIE_DECIMALS = 12
@@ -77,7 +81,7 @@ class Tuned:
         return scored.select(
             "id",
             name_at(classes, F.col("y").cast("int")).alias("true_class"),
-            name_at(classes, predicted_class()).alias("predicted_class"),
+            name_at(classes, predicted_class(len(classes))).alias("predicted_class"),
             *(F.col("scores")[index].alias(f"p_{name}") for index, name in enumerate(classes)),
         )
 
@@ -93,7 +97,7 @@ def tune(learner: Learner, by_root: bool = False) -> Tuned:
     if fits := task.validation_fits:
         scored, group = learner.predict(task.held_out(fits), fits, range(len(fold_scores))), ["setting", "fit"]
         if task.classes:
-            scores = macro_f1(scored, group)
+            scores = macro_f1(scored, group, len(task.classes))
         else:
             scores = scored.groupBy(*group).agg(F.avg(F.pow(F.col("scores")[0] - F.col("y"), 2)))
         for setting, fit, score in sorted(scores.collect()):
@@ -101,17 +105,31 @@ def tune(learner: Learner, by_root: bool = False) -> Tuned:
     return Tuned(learner, fold_scores)
 
 
-def predicted_class() -> Column:
-    """The position of the largest of `scores`."""
-    return first_largest(F.transform("scores", lambda score: F.rint(score * 10.0**TIE_DECIMALS)))
+def predicted_class(n_classes: int) -> Column:
+    """The position of the first largest of `scores`."""
+    ranked = F.array(*(F.rint(F.col("scores")[index] * 10.0**TIE_DECIMALS) for index in range(n_classes)))
+    return (F.array_position(ranked, F.array_max(ranked)) - 1).cast("int")
 
 
-def macro_f1(scored: DataFrame, group: Sequence[str]) -> DataFrame:
+def macro_f1(scored: DataFrame, group: Sequence[str], n_classes: int) -> DataFrame:
     """`f1_macro` per group of rows with `y` and `scores`."""
-    counts = classification.count_cases(scored, group, F.col("y").cast("int"), predicted_class())
+    counts = classification.count_cases(scored, group, F.col("y").cast("int"), predicted_class(n_classes))
     return classification.summary_scores(counts, group).select(*group, "f1_macro")
 
 
-def for_each_setting(rows: DataFrame, choices: Sequence[int]) -> DataFrame:
-    """Repeat each row for every chosen `setting`."""
-    return rows.withColumn("setting", F.explode(F.lit(list(choices))))
+def score_rows(rows: DataFrame, choices: Sequence[int], score: Callable[[int, int, np.ndarray], np.ndarray]) -> DataFrame:
+    """`Learner.predict` for models of bounded size, given `score(fit, setting, x)`. It needs no shuffle."""
+
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for fit, ids, x, y in itertools.chain.from_iterable(map(by_fit, batches)):
+            fits = np.full(len(y), fit, np.int32)
+            for choice in choices:
+                yield batch_of(fit=fits, id=ids, y=y, setting=np.full_like(fits, choice), scores=score(fit, choice, x))
+
+    return rows.mapInArrow(score_batches, "fit int, id bigint, y double, setting int, scores array<double>")
+
+
+def softmax(log_scores: np.ndarray, axis: int = 1) -> np.ndarray:
+    """Probabilities from log scores, shifted by their maximum so that extreme scores cannot give NaN."""
+    odds = np.exp(log_scores - log_scores.max(axis=axis, keepdims=True))
+    return odds / odds.sum(axis=axis, keepdims=True)

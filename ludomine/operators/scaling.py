@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import astuple, dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,18 +42,25 @@ class Scale:
         """Flags are never centred, and are divided by their spread only on request."""
         return replace(self, centre=0.0, spread=self.spread if is_scaled else 1.0)
 
+    def filled(self, value: Column) -> Column:
+        return F.coalesce(value.cast("double"), F.lit(self.fill))
 
-def scale_table(scales: Sequence[Scale]) -> list[list[float]]:
+    def scaled(self, value: Column) -> Column:
+        return (self.filled(value) - self.centre) / self.spread
+
+
+def scale_table(scales: Sequence[Scale]) -> np.ndarray:
     """The rows fill, centre and spread, with one column per feature."""
-    return [[getattr(scale, figure) for scale in scales] for figure in ("fill", "centre", "spread")]
+    return np.array([astuple(scale) for scale in scales]).reshape(-1, 3).T
 
 
-def filled(point: Column, scales: Sequence[Scale]) -> Column:
-    """The point with its gaps filled, on its original scale."""
-    return F.zip_with(point, constant([scale.fill for scale in scales]), lambda value, fill: F.coalesce(value, fill))
+def scaled_by_index(value: Column, index: Column, scales: Sequence[Scale]) -> Column:
+    """In a long table: the value filled and scaled by the scale at `index`."""
+    fill, centre, spread = (constant(row)[index] for row in scale_table(scales))
+    return (F.coalesce(value, fill) - centre) / spread
 
 
-def standardised(point: Column, table: Column) -> Column:
-    """The point filled and scaled by a `scale_table`."""
-    fill, centre, spread = table[0], table[1], table[2]
-    return F.transform(point, lambda value, index: (F.coalesce(value, fill[index]) - centre[index]) / spread[index])
+def standardise(points: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Inside a task: points filled and scaled by a `scale_table`, or by one such table per point."""
+    fill, centre, spread = np.moveaxis(table, -2, 0)
+    return (np.where(np.isnan(points), fill, points) - centre) / spread

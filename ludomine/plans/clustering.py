@@ -23,6 +23,7 @@ from ludomine.operators.clustering.validity import Clusters, centroid_indices
 from ludomine.operators.distributed.batches import matrix
 from ludomine.operators.distributed.quantiles import Summary, summarise_columns
 from ludomine.operators.profiling import value_counts
+from ludomine.operators.scaling import scaled_by_index
 from ludomine.plans.labels import with_rating_class
 from ludomine.plans.preparation import fit_fills, prepared
 from ludomine.runtime import concurrently, small_table
@@ -142,9 +143,10 @@ def cluster_feature_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each game's filled and standardised value of every clustering feature."""
     fitted = _game_space(spark, data_dir)
-    values = F.arrays_zip(fitted.space.filled().alias("filled_value"), fitted.space.point().alias("z"))
-    cells = fitted.games.select(catalogue.ID, F.posexplode(values).alias("index", "cell"))
-    return cells.select(catalogue.ID, name_at(fitted.space.features, F.col("index")).alias("feature"), "cell.*")
+    space, index = fitted.space, F.col("index")
+    cells = fitted.games.select(catalogue.ID, F.posexplode(space.filled()).alias("index", "filled_value"))
+    z = scaled_by_index(F.col("filled_value"), index, space.scales)
+    return cells.select(catalogue.ID, name_at(space.features, index).alias("feature"), "filled_value", z.alias("z"))
 
 
 def seeded_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +12,19 @@ from ludomine import catalogue
 from ludomine.errors import MissingColumnError
 from ludomine.functions.cells import log_count, to_flag
 from ludomine.functions.labels import RATING_CLASSES
-from ludomine.functions.names import numeric_columns, present
-from ludomine.functions.vectors import constant, name_at
-from ludomine.operators import scaling, splits
-from ludomine.operators.cleaning import ColumnRule
+from ludomine.functions.names import column, numeric_columns, present
+from ludomine.functions.vectors import assemble, name_at
+from ludomine.operators import splits
 from ludomine.operators.learning.task import ALL_FITS, FINAL, Task
+from ludomine.operators.scaling import scaled_by_index
 from ludomine.plans.labels import labelled
+from ludomine.plans.preparation import repaired
 from ludomine.sources.tables import read_games
 
-_RULES = {rule.name: rule for rule in catalogue.CLEANING_RULES}
-
-
-def repaired_value(name: str) -> Column:
-    """A numeric column as a double, with placeholders repaired but nothing filled in."""
-    return _RULES.get(name, ColumnRule(name)).repaired()
-
 
 def target_value(name: str) -> Column:
-    """A regression target on the scale it is predicted on; null where it is unknown."""
-    return log_count(repaired_value(name)) if name in catalogue.LOG_TARGETS else repaired_value(name)
+    """A regression target of a repaired table, on the scale that it is predicted on."""
+    return log_count(column(name)) if name in catalogue.LOG_TARGETS else column(name).cast("double")
 
 
 @dataclass(frozen=True)
@@ -42,16 +36,15 @@ class FeatureRoles:
     logarithmic: Sequence[str]
 
     @classmethod
-    def fit(cls, games: DataFrame, also_excluded: Sequence[str] = ()) -> FeatureRoles:
-        """Decide from the values. Targets are no features, and nor are ranks, which leak the rating."""
-        excluded = {catalogue.ID, catalogue.RATING, *catalogue.REGRESSION_TARGETS, *also_excluded}
+    def fit(cls, games: DataFrame) -> FeatureRoles:
+        """Decide from a repaired table. Targets are no features, and nor are ranks, which leak the rating."""
+        excluded = {catalogue.ID, catalogue.RATING, *catalogue.REGRESSION_TARGETS}
         features = [
             name
             for name in numeric_columns(games)
             if name not in excluded and not name.startswith(catalogue.RANK_PREFIX)
         ]
-        values = F.array(*map(repaired_value, features)).cast("array<double>")
-        cells = games.select(F.posexplode(values).alias("index", "value")).dropna()
+        cells = games.select(F.posexplode(assemble(features)).alias("index", "value")).dropna()
         tests = cells.groupBy("index").agg(F.bool_and(F.col("value").isin(0, 1)), F.min("value") >= 0)
 
         binary, logarithmic = [], []
@@ -63,27 +56,27 @@ class FeatureRoles:
         return cls(features, binary, logarithmic)
 
     def value(self, name: str) -> Column:
-        """A column as the models see it before filling and scaling."""
-        value = repaired_value(name)
-        if name in self.binary:
-            return to_flag(value).cast("double")
-        return log_count(value) if name in self.logarithmic else value
+        """A column of a repaired table as the models see it before filling and scaling."""
+        if name in self.logarithmic:
+            return log_count(column(name))
+        return (to_flag(column(name)) if name in self.binary else column(name)).cast("double")
+
+    def values(self) -> Column:
+        """All features as one array."""
+        return F.array(*map(self.value, self.features))
 
 
 @dataclass(frozen=True)
 class ModellingData:
-    """The games that have a rating class, with the roles of their columns."""
+    """The repaired games that have a rating class, with the roles of their columns."""
 
     games: DataFrame
     roles: FeatureRoles
 
     @classmethod
-    def of(cls, games: DataFrame, also_excluded: Sequence[str] = ()) -> ModellingData:
-        games = labelled(games)
-        roles = FeatureRoles.fit(games, also_excluded)
-        if not roles.features:
-            raise MissingColumnError("The input has no numeric column that could serve as a feature.")
-        return cls(games, roles)
+    def of(cls, games: DataFrame) -> ModellingData:
+        games = repaired(labelled(games))
+        return cls(games, FeatureRoles.fit(games))
 
     def table(self) -> DataFrame:
         """Features and regression targets in catalogue order, with nothing imputed yet."""
@@ -93,16 +86,19 @@ class ModellingData:
 
     def rating_task(self, fits: Sequence[int] = ALL_FITS) -> Task:
         """Predicting the rating class, on a stratified split."""
-        split = splits.stratified_split(self.table(), catalogue.ID, "rating_class")
-        roles = self.roles
-        return Task.of(split, catalogue.ID, "rating_class", roles.features, roles.binary, RATING_CLASSES, fits)
+        split = splits.stratified_split(self._examples(F.col("rating_class"), self.roles), "id", "y")
+        return Task.of(split, self.roles.features, self.roles.binary, RATING_CLASSES, fits)
 
     def regression_task(self, target: str, fits: Sequence[int] = ALL_FITS) -> Task:
         """Predicting a numeric column, on the games that have it."""
-        features = [self.roles.value(name).alias(name) for name in self.roles.features]
-        table = self.games.select(catalogue.ID, target_value(target).alias(target), *features).dropna(subset=[target])
-        split = splits.random_split(table, catalogue.ID)
-        return Task.of(split, catalogue.ID, target, self.roles.features, self.roles.binary, fits=fits)
+        roles = replace(self.roles, features=[name for name in self.roles.features if name != target])
+        split = splits.random_split(self._examples(target_value(target), roles).where(F.isnotnull("y")), "id")
+        return Task.of(split, roles.features, roles.binary, fits=fits)
+
+    def _examples(self, target: Column, roles: FeatureRoles) -> DataFrame:
+        if not roles.features:
+            raise MissingColumnError("The input has no numeric column that could serve as a feature.")
+        return self.games.select(F.col(catalogue.ID).alias("id"), target.alias("y"), roles.values().alias("raw"))
 
 
 def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
@@ -122,7 +118,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each regression target, hold out a fifth of the games that have it and cut the rest into four folds."""
-    games = labelled(read_games(spark, data_dir))
+    games = repaired(labelled(read_games(spark, data_dir)))
     targets = [target_value(name).alias(name) for name in present(games, catalogue.REGRESSION_TARGETS)]
     values = games.select(catalogue.ID, *targets).unpivot(catalogue.ID, None, "target_name", "y").dropna()
     return splits.random_split(values.select("target_name", catalogue.ID, "y"), catalogue.ID, ["target_name"])
@@ -131,13 +127,11 @@ def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and scale the features by the training games alone, with flags both as they are and scaled."""
     task = modelling_data(spark, data_dir).rating_task([FINAL])
-    forms = [
-        scaling.standardised(F.col("raw"), constant(scaling.scale_table(form.scales(FINAL)))).alias(name)
-        for name, form in (("x_plain", task), ("x_scaled", task.with_scaled_flags()))
-    ]
-    return task.rows.select("id", "fold", F.posexplode(F.arrays_zip(*forms)).alias("index", "cell")).select(
+    index, value = F.col("index"), F.col("value")
+    return task.rows.select("id", "fold", F.posexplode("raw").alias("index", "value")).select(
         F.col("id").alias(catalogue.ID),
-        name_at(task.features, F.col("index")).alias("feature"),
+        name_at(task.features, index).alias("feature"),
         F.when(F.col("fold") == FINAL, "test").otherwise("train").alias("split_name"),
-        "cell.*",
+        scaled_by_index(value, index, task.scales(FINAL)).alias("x_plain"),
+        scaled_by_index(value, index, task.with_scaled_flags().scales(FINAL)).alias("x_scaled"),
     )

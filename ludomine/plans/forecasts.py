@@ -13,6 +13,7 @@ from ludomine.operators.evaluation import classification, roc
 from ludomine.operators.evaluation.regression import regression_scores
 from ludomine.plans.features import target_value
 from ludomine.plans.labels import labelled
+from ludomine.plans.preparation import repaired
 from ludomine.sources.tables import read_games, read_table
 
 BY_FORECASTER = ("forecaster",)
@@ -70,7 +71,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the forecasters of ownership, on a log scale, and of complexity by RMSE."""
-    truths = read_games(spark, data_dir).select(
+    truths = repaired(read_games(spark, data_dir)).select(
         catalogue.ID, *(target_value(target).alias(target) for target in FORECAST_COLUMNS)
     )
     pairs = []

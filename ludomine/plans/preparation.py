@@ -12,6 +12,11 @@ from ludomine.sources.tables import read_games
 SMALL_WHOLE_NUMBERS = ("min_players", "max_players", "mfg_age_rec")
 
 
+def repaired(games: DataFrame) -> DataFrame:
+    """All columns with placeholders repaired and nothing filled in, since models fit their own filling."""
+    return cleaning.repair(games, catalogue.CLEANING_RULES)
+
+
 def fit_fills(games: DataFrame) -> cleaning.Fills:
     """The medians that stand in for unknown player counts, complexity, playing time and age."""
     return cleaning.median_fills(games, catalogue.CLEANING_RULES)

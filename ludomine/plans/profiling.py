@@ -12,7 +12,7 @@ from ludomine.operators import profiling
 from ludomine.operators.correlation import Correlations, correlate
 from ludomine.plans.features import FeatureRoles
 from ludomine.plans.labels import labelled, with_rating_class
-from ludomine.plans.preparation import cleaned, reduced
+from ludomine.plans.preparation import cleaned, reduced, repaired
 from ludomine.sources.tables import read_games, read_table
 
 CORRELATION_THRESHOLD = 0.85
@@ -38,7 +38,7 @@ def summary_of(games: DataFrame) -> DataFrame:
     """One row on the size and shape of a raw catalogue and on what the models will get from it."""
     rated = games if catalogue.RATING in games.columns else games.withColumn(catalogue.RATING, F.lit(None))
     rated = rated.withColumn(catalogue.RATING, F.col(catalogue.RATING).cast("string"))
-    roles = FeatureRoles.fit(labelled(rated))
+    roles = FeatureRoles.fit(repaired(labelled(rated)))
     n_rows = F.zeroifnull(F.sum("count"))
     n_labelled = F.zeroifnull(F.sum(F.when(F.isnotnull("rating_class"), F.col("count"))))
     return with_rating_class(rated.groupBy(catalogue.RATING).count()).agg(

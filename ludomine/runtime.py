@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -26,17 +27,33 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column expression dominates planning on wide tables.
+    # These three cut planning time, which adds up over wide tables and iterative fits.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "4000",
 }
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 BROADCAST_ROW_LIMIT = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings; `settings` are applied on top."""
-    builder = SparkSession.builder.appName("ludomine").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with the recommended settings; master and resources are left to `spark-submit`."""
+    return SparkSession.builder.appName("ludomine").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def build_local_session(memory: str = "8g", cores: int | None = None) -> SparkSession:
+    """Start a session sized for this one machine."""
+    cores = cores or os.cpu_count()
+    return build_session(
+        {
+            "spark.master": f"local[{cores}]",
+            "spark.sql.shuffle.partitions": str(cores),
+            "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -4,23 +4,25 @@ from __future__ import annotations
 
 from dataclasses import asdict
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
 from ludomine.functions.labels import RATING_CLASSES
-from ludomine.functions.vectors import constant, name_at
+from ludomine.functions.vectors import name_at
 from ludomine.operators.cleaning import LOG_SUFFIX, MARKER_SUFFIX
 from ludomine.operators.clustering.kmeans import KMeansModel
 from ludomine.operators.clustering.space import FeatureSpace
-from ludomine.operators.learning.bayes import with_posteriors
+from ludomine.operators.distributed.batches import vectorised
+from ludomine.operators.learning.bayes import posteriors
 from ludomine.operators.learning.task import FINAL
 from ludomine.operators.learning.tuning import predicted_class
-from ludomine.operators.scaling import scale_table, standardised
+from ludomine.operators.scaling import scale_table, standardise
 from ludomine.plans.classifiers import standard_bayes
 from ludomine.plans.clustering import GameSpace
 from ludomine.plans.features import FeatureRoles, modelling_data
-from ludomine.plans.preparation import fit_fills, prepared
+from ludomine.plans.preparation import fit_fills, prepared, repaired
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games
 from ludomine.streaming.feed import UPDATE_ID, append_to_table, once_each, read_updates, saved_parameters
@@ -45,7 +47,7 @@ def stream_rating_scores(spark: SparkSession, data_dir: str, output_dir: str | N
         bayes = standard_bayes(data)
         return {
             "roles": asdict(data.roles),
-            "scales": scale_table(bayes.task.scales(FINAL)),
+            "scales": scale_table(bayes.task.scales(FINAL)).tolist(),
             "classes": bayes.task.classes,
             "terms": bayes.terms[FINAL, 0].tolist(),
         }
@@ -53,11 +55,12 @@ def stream_rating_scores(spark: SparkSession, data_dir: str, output_dir: str | N
     output = OutputFolder.at(spark, output_dir, "rating-scores")
     model = saved_parameters(output, "rating_model", fit)
     roles, classes = FeatureRoles(**model["roles"]), model["classes"]
-    point = standardised(F.array(*map(roles.value, roles.features)), constant(model["scales"]))
-    points = once_each(read_updates(spark, data_dir).select(*KEYS, point.alias("x")))
-    scores = with_posteriors(points, constant(model["terms"])).select(
+    scales, terms = np.array(model["scales"]), np.array(model["terms"])
+    chances = vectorised(lambda raw: posteriors(standardise(raw, scales), terms), "array<double>")
+    updates = once_each(repaired(read_updates(spark, data_dir)).select(*KEYS, roles.values().alias("raw")))
+    scores = updates.withColumn("scores", chances("raw")).select(
         *KEYS,
-        name_at(classes, predicted_class()).alias("predicted_class"),
+        name_at(classes, predicted_class(len(classes))).alias("predicted_class"),
         *(F.col("scores")[classes.index(name)].alias(f"p_{name}") for name in RATING_CLASSES),
     )
     return append_to_table(scores, output, "rating_scores")
