@@ -22,32 +22,25 @@ TASKS_PER_CORE = 2
 Batches = Iterable[pa.RecordBatch]
 
 
-def map_groups(
-    table: DataFrame,
-    keys: Sequence[str],
-    kernel: Callable[[pa.Table], Batches],
-    schema: str,
-    tasks_per_core: int = TASKS_PER_CORE,
-) -> DataFrame:
+def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
     """Run `kernel` on each group; the caller vouches that groups are bounded.
 
-    The partition count is fixed because kernels cost far more than their input's bytes suggest, and
-    adaptive execution would merge them into too few tasks.
+    Kernels cost far more than their input's bytes suggest, so the number of tasks is fixed and not
+    left to adaptive execution. The first key must be a number such as a fold's: groups are dealt to
+    tasks in its order, since plain hashing would pile a few slow groups into one task.
     """
-    spark = table.sparkSession
-    struct = StructType.fromDDL(schema)
+    spark, struct = table.sparkSession, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), tasks_per_core * spark.sparkContext.defaultParallelism
-    )
-    return (
-        table.repartition(n_tasks, *keys)
-        .groupBy(*keys)
-        .applyInArrow(
-            lambda rows: pa.Table.from_batches([batch.cast(arrow_schema) for batch in kernel(rows)], arrow_schema),
-            struct,
-        )
+        int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     )
+    task = F.pmod(F.col(keys[0]) + F.hash(F.lit(0), *keys[1:]).cast("bigint"), F.lit(n_tasks)).cast("int")
+
+    def run(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([batch.cast(arrow_schema) for batch in kernel(rows)], arrow_schema)
+
+    dealt = table.withColumn("_task", task).repartitionById(n_tasks, "_task")
+    return dealt.groupBy("_task", *keys).applyInArrow(run, struct)
 
 
 def map_pieces(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
@@ -65,7 +58,6 @@ def map_tiles(
     schema: str,
     probe_rows: int | None = None,
     member_rows: int | None = None,
-    tasks_per_core: int = TASKS_PER_CORE,
 ) -> DataFrame:
     """Run `kernel(probes, members)` so that each probe meets each member with its keys exactly once.
 
@@ -91,7 +83,7 @@ def map_tiles(
         tile_members = tile.filter(pc.invert(tile["_is_probe"]))
         return kernel(tile.filter(tile["_is_probe"]), tile_members) if tile_members.num_rows else ()
 
-    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema, tasks_per_core)
+    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema)
 
 
 def _pieces(n_rows: Column, piece_rows: int) -> Column:
