@@ -65,6 +65,7 @@ CLEANING_RULES = (
     ColumnRule("mfg_playtime", unknown=0, cap=1440, marked=True),
     ColumnRule("com_age_rec", marked=True),
 )
+MEDIAN_FILLED = tuple(rule.name for rule in CLEANING_RULES)
 
 # Left out of the prepared table: too often blank, or nearly a copy of a column that stays.
 SPARSE_COLUMNS = ("language_ease",)

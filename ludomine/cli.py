@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,7 +42,9 @@ def build_parser() -> argparse.ArgumentParser:
     def job(name: str, run: Callable[..., DataFrame], summary: str) -> argparse.ArgumentParser:
         subparser = command(name, run, summary)
         subparser.add_argument("--input", dest="input_path", required=True, help="Parquet or CSV file or folder")
-        subparser.add_argument("--id-column", help="column with a unique whole number per game (game_id)")
+        ids = subparser.add_mutually_exclusive_group()
+        ids.add_argument("--id-column", help="column with a unique whole number per game (game_id)")
+        ids.add_argument("--no-id", dest="id_column", action="store_const", const=None, help="number the rows instead")
         return subparser
 
     options = job("prepare", preparation.run, preparation.__doc__)
@@ -76,7 +78,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _mine_patterns(spark: SparkSession, **options: object) -> DataFrame:
-    given = {field.name: options.pop(field.name) for field in dataclasses.fields(MiningSettings) if field.name in options}
+    given = {field.name: options.pop(field.name) for field in fields(MiningSettings) if field.name in options}
     return pattern_mining.run(spark, settings=MiningSettings(**given), **options)
 
 

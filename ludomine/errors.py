@@ -13,5 +13,9 @@ class MissingColumnError(LudomineError):
     """The input lacks a column that the job cannot do without."""
 
 
+class InvalidInputError(LudomineError):
+    """The input's values break an assumption that results depend on."""
+
+
 class SettingError(LudomineError):
     """A job parameter or Spark setting is absent or out of range."""

@@ -22,7 +22,7 @@ def run(
     input_path: str,
     output_dir: str | None = None,
     settings: MiningSettings = patterns.DEFAULTS,
-    id_column: str = catalogue.ID,
+    id_column: str | None = catalogue.ID,
 ) -> DataFrame:
     """Write itemsets, rules and their reports, and return the counts per support level.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from numpy.typing import ArrayLike
@@ -23,6 +24,7 @@ from ludomine.operators.clustering.micro_clusters import MicroClusters, average_
 from ludomine.operators.clustering.points import Points, nearest_centre
 from ludomine.operators.distributed.batches import matrix, slices, vector
 from ludomine.operators.distributed.passes import reduce_batches
+from ludomine.runtime import cached
 
 N_STARTS = 20
 MAX_ROUNDS = 300
@@ -69,10 +71,9 @@ def fit_best_of_starts(
     def on_summary(centres: Stacks) -> Stacks:
         return {k: _sums(summary.means, summary.weights, stack) for k, stack in centres.items()}
 
-    def on_all_points(centres: Stacks) -> Stacks:
+    def on_table(table: DataFrame, centres: Stacks) -> Stacks:
         return reduce_batches(
-            points.distinct,
-            lambda batch: [(k, _sums(matrix(batch), vector(batch, "w"), stack)) for k, stack in centres.items()],
+            table, lambda batch: [(k, _sums(matrix(batch), vector(batch, "w"), stack)) for k, stack in centres.items()]
         )
 
     starts = {
@@ -81,7 +82,8 @@ def fit_best_of_starts(
         if 0 < k <= len(summary)
     }
     settled = _converge(starts, on_summary, patience=math.inf)
-    finished = _converge({k: runs.means for k, runs in settled.items()}, on_all_points, PATIENCE)
+    with cached(points.distinct.select("x", "w")) as table:
+        finished = _converge({k: runs.means for k, runs in settled.items()}, partial(on_table, table), PATIENCE)
     return {k: runs.best() for k, runs in finished.items()}
 
 
@@ -91,10 +93,12 @@ def fit_from_centres(points: Points, centres: np.ndarray) -> KMeansModel:
     Scans add up in a fixed order, so unchanged clusters give back exactly the same means.
     """
     means = centres
-    for _ in range(MAX_ROUNDS if len(centres) else 0):
-        centres, (means, _) = means, average_around(points, means)
-        if np.array_equal(centres, means):
-            break
+    with cached(points.distinct.select("x", "w")) as table:
+        for _ in range(MAX_ROUNDS if len(centres) else 0):
+            centres = means
+            means, _ = average_around(table, centres)
+            if np.array_equal(centres, means):
+                break
     return KMeansModel(centres, means)
 
 

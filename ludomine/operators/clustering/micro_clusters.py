@@ -65,19 +65,19 @@ def condense(points: Points, seed: int = SEED) -> MicroClusters:
         if is_exact:
             break
     for _ in range(1 if is_exact else AVERAGING_ROUNDS):
-        moved, weights = average_around(points, means)
+        moved, weights = average_around(points.distinct, means)
         seeds, means, weights = means[weights > 0], moved[weights > 0], weights[weights > 0]
     return MicroClusters(seeds, means, weights, is_exact)
 
 
-def average_around(points: Points, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def average_around(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """In one scan, the mean and the number of the points nearest to each centre. A centre without any stays."""
 
     def add_up(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
         x = matrix(batch)
         return [("sums", cluster_sums(x, vector(batch, "w"), nearest_centres(x, centres), len(centres)))]
 
-    sums = reduce_batches(points.distinct, add_up)["sums"]
+    sums = reduce_batches(points, add_up)["sums"]
     weights = sums[:, -1:]
     return np.divide(sums[:, :-1], weights, out=centres.copy(), where=weights > 0), weights[:, 0]
 

@@ -14,9 +14,10 @@ from ludomine.operators.distributed.batches import vectorised
 from ludomine.operators.distributed.ordering import with_position
 from ludomine.operators.distributed.passes import arrange_for_passes
 from ludomine.operators.spatial.distances import nearest_centres
-from ludomine.runtime import broadcast_if_small, materialise
+from ludomine.runtime import lookup_table, materialise, spread
 
 NOISE = -1
+MAX_HOT_POINTS = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,10 +34,20 @@ class Points:
 
     @classmethod
     def of(cls, rows: DataFrame, width: int, n_rows: int) -> Points:
-        rows = materialise(arrange_for_passes(rows.select("id", "x"), n_rows))
+        rows = materialise(spread(rows.select("id", "x"), "id"))
         distinct = rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").cast("double").alias("w"))
         return cls(rows, materialise(arrange_for_passes(distinct, n_rows)), width, n_rows)
 
+    def for_all_rows(self, per_point: DataFrame) -> DataFrame:
+        """Hand the columns of a stored table of distinct points on to every row that lies at each point.
+
+        Points that hold over one in `MAX_HOT_POINTS` rows, of which there cannot be more than that,
+        are broadcast, so that their copies never meet in a shuffle.
+        """
+        hot = F.broadcast(per_point.where(F.col("w") * MAX_HOT_POINTS > self.n_rows).drop("id", "w"))
+        others = self.rows.join(hot, "x", "left_anti").join(per_point.drop("id", "w"), "x")
+        return self.rows.join(hot, "x").union(others).drop("x")
+
 
 def nearest_centre(point: Column, centres: np.ndarray) -> Column:
     """The number of the nearest centre, the lowest on ties."""
@@ -60,5 +71,5 @@ def number_clusters(labels: DataFrame, order_by: str) -> DataFrame:
     keys = ["labelling", "cluster"]
     clusters = labels.where(F.isnotnull("cluster")).groupBy(*keys).agg(F.min(order_by).alias("first"))
     numbered = with_position(clusters, ["first"], ["labelling"])
-    numbers = materialise(numbered.select(*keys, (F.col("position") - 1).cast("int").alias("cluster_id")))
-    return labels.join(broadcast_if_small(numbers, numbers.count()), keys, "left").fillna(NOISE, ["cluster_id"])
+    numbers = numbered.select(*keys, (F.col("position") - 1).cast("int").alias("cluster_id"))
+    return labels.join(lookup_table(numbers), keys, "left").fillna(NOISE, ["cluster_id"])

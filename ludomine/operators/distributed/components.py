@@ -25,11 +25,14 @@ MAX_LOCAL_EDGES = 500_000
 def connected_components(edges: DataFrame) -> DataFrame:
     """From (`graph`, `a`, `b`) to (`graph`, `node`, `component`); a component is named by its smallest node."""
     edges, renamings = materialise(edges), []
-    while not edges.groupBy("graph").count().where(F.col("count") > MAX_LOCAL_EDGES).isEmpty():
+    while True:
+        n_graphs, most_edges = edges.groupBy("graph").count().agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
+        if most_edges <= MAX_LOCAL_EDGES:
+            break
         renamings.append(materialise(_new_names(edges, step=len(renamings))))
         edges = materialise(_contract(edges, renamings[-1]))
 
-    components = map_groups(edges, ["graph"], _finish, "graph int, node bigint, component bigint")
+    components = map_groups(edges, ["graph"], _finish, "graph int, node bigint, component bigint", n_graphs)
     if not renamings:
         return components
     for names in reversed(renamings):

@@ -26,6 +26,7 @@ from ludomine.functions.vectors import assemble
 HALF = Fraction(1, 2)
 BUCKETS_PER_E_FOLD = 32
 FINER_BUCKETS = 1024
+MOMENTS = ("avg", "var_pop", "skewness")
 
 
 @dataclass(frozen=True)
@@ -49,6 +50,15 @@ class Summary:
     def is_constant(self) -> bool:
         return self.minimum == self.maximum
 
+    def after_filling(self) -> Summary:
+        """The summary once all gaps hold the median. It follows from this one, without another scan."""
+        if not self.n_values or not self.n_missing:
+            return self
+        known = (self.n_values, self.minimum, self.maximum, self.mean, self.variance, self.skewness or 0.0)
+        filled = (self.n_missing, self.median, self.median, self.median, 0.0, 0.0)
+        parts = np.rec.fromrecords([known, filled], names=("n", "low", "high", *MOMENTS))
+        return Summary(self.n_values + self.n_missing, 0, *_pooled_moments(parts), quantiles={HALF: self.median})
+
 
 def summarise_columns(
     table: DataFrame, names: Sequence[str], shares: Iterable[Fraction] = (HALF,)
@@ -66,7 +76,7 @@ def summarise_series(values: DataFrame, shares: Iterable[Fraction] = (HALF,)) ->
     value = F.col("value")
     values = values.select("series", finite(value).alias("value"))
     bucket = (F.signum(value) * F.ln(1 + F.abs(value)) * BUCKETS_PER_E_FOLD).cast("int")
-    counted = _count_buckets(values.withColumn("bucket", bucket), "series", ("avg", "var_pop", "skewness"))
+    counted = _count_buckets(values.withColumn("bucket", bucket), "series", MOMENTS)
     known = {series: buckets[~np.isnan(buckets.low)] for series, buckets in counted.items()}
 
     positions = {
@@ -91,8 +101,12 @@ def summarise_series(values: DataFrame, shares: Iterable[Fraction] = (HALF,)) ->
 
 def _count_buckets(values: DataFrame, key: str, moments: Sequence[str] = ()) -> dict[int, np.recarray]:
     """Per key, its buckets in ascending order with `n`, `low`, `high` and the named aggregates."""
-    figures = {"n": "count(*)", "low": "min(value)", "high": "max(value)"} | {name: f"{name}(value)" for name in moments}
-    counted = values.groupBy(key, "bucket").agg(*(F.expr(figure).alias(name) for name, figure in figures.items()))
+    counted = values.groupBy(key, "bucket").agg(
+        F.count("*").alias("n"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        *(F.call_function(name, "value").alias(name) for name in moments),
+    )
     buckets = counted.toArrow().sort_by("low").to_pandas().to_records()
     return {int(number): buckets[buckets[key] == number] for number in np.unique(buckets[key])}
 
@@ -106,7 +120,7 @@ def _pooled_moments(buckets: np.recarray) -> tuple[float, float, float | None, f
     own_third = np.nan_to_num(buckets.skewness) * buckets.var_pop**1.5
     third = weights @ (own_third + 3 * offsets * buckets.var_pop + offsets**3)
     skewness = float(third / variance**1.5) if variance else None
-    return float(mean), float(variance), skewness, float(buckets.low[0]), float(buckets.high[-1])
+    return float(mean), float(variance), skewness, float(buckets.low.min()), float(buckets.high.max())
 
 
 def _values_at(

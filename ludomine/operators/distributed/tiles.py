@@ -7,6 +7,7 @@ dealt to pieces by their `id`.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
@@ -16,13 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ludomine.runtime import broadcast_if_small, materialise
+
 PIECE_ROWS = 4096
 TASKS_PER_CORE = 2
 
 Batches = Iterable[pa.RecordBatch]
 
 
-def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
+def map_groups(
+    table: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], Batches],
+    schema: str,
+    n_groups: float = math.inf,
+) -> DataFrame:
     """Run `kernel` on each group; the caller vouches that groups are bounded.
 
     Kernels cost far more than their input's bytes suggest, so the number of tasks is fixed and not
@@ -31,9 +40,8 @@ def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table
     """
     spark, struct = table.sparkSession, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    n_tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-    )
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = min(max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), max(n_groups, 1))
     task = F.pmod(F.col(keys[0]) + F.hash(F.lit(0), *keys[1:]).cast("bigint"), F.lit(n_tasks)).cast("int")
 
     def run(rows: pa.Table) -> pa.Table:
@@ -45,9 +53,7 @@ def map_groups(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table
 
 def map_pieces(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
     """Run `kernel` on pieces of about `PIECE_ROWS` rows that share their keys."""
-    sizes = table.groupBy(*keys).agg(_pieces(F.count("*"), PIECE_ROWS).alias("_pieces"))
-    salted = table.join(sizes, list(keys)).withColumn("_piece", _own_piece("_pieces"))
-    return map_groups(salted, [*keys, "_piece"], kernel, schema)
+    return map_tiles(table.limit(0), table, keys, lambda _, piece: kernel(piece), schema)
 
 
 def map_tiles(
@@ -68,12 +74,15 @@ def map_tiles(
     rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         members.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
-    sizes = rows.groupBy(*keys).agg(
-        _pieces(F.count_if(is_probe), probe_rows or PIECE_ROWS).alias("_probe_pieces"),
-        _pieces(F.count_if(~is_probe), member_rows or PIECE_ROWS).alias("_member_pieces"),
+    sizes = materialise(
+        rows.groupBy(*keys).agg(
+            _pieces(F.count_if(is_probe), probe_rows or PIECE_ROWS).alias("_probe_pieces"),
+            _pieces(F.count_if(~is_probe), member_rows or PIECE_ROWS).alias("_member_pieces"),
+        )
     )
+    n_keys, n_tiles = sizes.agg(F.count("*"), F.sum(F.col("_probe_pieces") * F.col("_member_pieces"))).first()
     salted = (
-        rows.join(sizes, list(keys))
+        rows.join(broadcast_if_small(sizes, n_keys), list(keys))
         .withColumn("_probe_piece", _own_or_every_piece(is_probe, "_probe_pieces"))
         .withColumn("_member_piece", _own_or_every_piece(~is_probe, "_member_pieces"))
         .drop("_probe_pieces", "_member_pieces")
@@ -83,15 +92,15 @@ def map_tiles(
         tile_members = tile.filter(pc.invert(tile["_is_probe"]))
         return kernel(tile.filter(tile["_is_probe"]), tile_members) if tile_members.num_rows else ()
 
-    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema)
+    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema, n_tiles or 0)
 
 
 def _pieces(n_rows: Column, piece_rows: int) -> Column:
-    return F.greatest(F.ceil(n_rows / piece_rows), F.lit(1)).cast("int")
+    return F.greatest(F.ceil(n_rows / piece_rows), F.lit(1))
 
 
 def _own_piece(pieces: str) -> Column:
-    return F.pmod(F.xxhash64("id"), F.col(pieces)).cast("int")
+    return F.pmod(F.xxhash64("id"), F.col(pieces))
 
 
 def _own_or_every_piece(is_own_side: Column, pieces: str) -> Column:

@@ -117,7 +117,9 @@ def macro_f1(scored: DataFrame, group: Sequence[str], n_classes: int) -> DataFra
     return classification.summary_scores(counts, group).select(*group, "f1_macro")
 
 
-def score_rows(rows: DataFrame, choices: Sequence[int], score: Callable[[int, int, np.ndarray], np.ndarray]) -> DataFrame:
+def score_rows(
+    rows: DataFrame, choices: Sequence[int], score: Callable[[int, int, np.ndarray], np.ndarray]
+) -> DataFrame:
     """`Learner.predict` for models of bounded size, given `score(fit, setting, x)`. It needs no shuffle."""
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +43,16 @@ def value_type(field: StructField) -> str:
     return "float" if isinstance(field.dataType, FractionalType) else "text"
 
 
-def describe(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Count, gaps, mean, exact median, sample deviation, range and bias-corrected skew, rounded for print."""
+def describe(table: DataFrame, names: Sequence[str], as_if_filled: Collection[str] = ()) -> DataFrame:
+    """Count, gaps, mean, exact median, sample deviation, range and bias-corrected skew, rounded for print.
+
+    Columns in `as_if_filled` are described as they would be with their gaps filled by their median.
+    """
+    summaries = summarise_columns(table, names)
+    summaries |= {name: summary.after_filling() for name, summary in summaries.items() if name in as_if_filled}
     described = small_table(
         table.sparkSession,
-        [(name, *_description(summary)) for name, summary in summarise_columns(table, names).items()],
+        [(name, *_description(summary)) for name, summary in summaries.items()],
         "variable_name string, n_values bigint, missing_pct double, mean_value double, median_value double, "
         "std_value double, min_value double, max_value double, skew double",
     )

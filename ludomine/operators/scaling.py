@@ -26,17 +26,14 @@ class Scale:
     def standard(cls, summary: Summary) -> Scale:
         """Mean 0 and population variance 1 after filling with the median.
 
-        The moments after filling follow from those before, so they need no further scan. A feature
-        that was never seen gets an infinite spread, which turns every later value into 0.
+        A feature that was never seen gets an infinite spread, which turns every later value into 0.
         """
         if not summary.n_values:
             return cls(0.0, 0.0, math.inf)
         if summary.is_constant:
             return cls(summary.minimum, summary.minimum, 1.0)
-        filled_share = summary.n_missing / (summary.n_values + summary.n_missing)
-        step = summary.median - summary.mean
-        variance = (1 - filled_share) * (summary.variance + filled_share * step * step)
-        return cls(summary.median, summary.mean + filled_share * step, math.sqrt(variance) or 1.0)
+        filled = summary.after_filling()
+        return cls(summary.median, filled.mean, math.sqrt(filled.variance) or 1.0)
 
     def for_flag(self, is_scaled: bool) -> Scale:
         """Flags are never centred, and are divided by their spread only on request."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludomine import catalogue
 from ludomine.functions.labels import RATING_CLASSES
 from ludomine.functions.vectors import name_at
+from ludomine.operators.evaluation import roc
 from ludomine.operators.learning import importance, knn
 from ludomine.operators.learning.bayes import BAYES_GRID, BayesModels, fit_bayes
 from ludomine.operators.learning.linear import fit_logistic
@@ -30,6 +31,11 @@ def rating_predictions(model: Tuned) -> DataFrame:
     return predictions.select(catalogue.ID, "rating_class", "predicted_class", *PROBABILITIES)
 
 
+def rating_roc_steps(predictions: DataFrame, truth: str) -> DataFrame:
+    """The steps of one classifier's ROC curves, from its class probabilities."""
+    return roc.roc_steps(predictions, [], F.col(truth), dict(zip(RATING_CLASSES, map(F.col, PROBABILITIES))))
+
+
 def choice_columns(model: Tuned, score_name: str) -> list[Column]:
     """The chosen setting and its cross-validated score as constant columns; no depth limit is null."""
     setting = [
@@ -107,6 +113,11 @@ def naive_bayes_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_predictions(untuned(standard_bayes(modelling_data(spark, data_dir))))
 
 
+def naive_bayes_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the areas under the held-out ROC curves of naive Bayes: per class, and for all classes pooled."""
+    return roc.roc_areas(rating_roc_steps(naive_bayes_predictions(spark, data_dir), "rating_class"), [])
+
+
 def naive_bayes_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the variance smoothing of naive Bayes, fold by fold."""
     model = tune(fit_bayes(_task(spark, data_dir).with_scaled_flags()))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
-from ludomine.functions.names import numeric_columns
+from ludomine.errors import MissingColumnError
+from ludomine.functions.names import numeric_columns, present
 from ludomine.functions.vectors import name_at
 from ludomine.operators import splits
 from ludomine.operators.cleaning import LOG_SUFFIX
@@ -25,7 +26,7 @@ from ludomine.operators.distributed.quantiles import Summary, summarise_columns
 from ludomine.operators.profiling import value_counts
 from ludomine.operators.scaling import scaled_by_index
 from ludomine.plans.labels import with_rating_class
-from ludomine.plans.preparation import fit_fills, prepared
+from ludomine.plans.preparation import prepared
 from ludomine.runtime import concurrently, small_table
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games
@@ -59,6 +60,19 @@ def verdict_by_values(summary: Summary) -> str:
     return "constant" if summary.is_constant else "selected"
 
 
+def _summarise_candidates(games: DataFrame, include_ranks: bool = False) -> dict[str, Summary]:
+    names = [name for name in numeric_columns(games) if not verdict_by_name(name, games.columns, include_ranks)]
+    if not names:
+        raise MissingColumnError("The input has no numeric column to cluster on.")
+    return summarise_columns(games, names)
+
+
+def _select_features(summaries: Mapping[str, Summary]) -> FeatureSpace:
+    (n_rows,) = {summary.n_values + summary.n_missing for summary in summaries.values()}
+    selected = {name: summary for name, summary in summaries.items() if verdict_by_values(summary) == "selected"}
+    return FeatureSpace.of(selected, n_rows)
+
+
 @dataclass(frozen=True)
 class GameSpace:
     """A prepared catalogue and the feature space fitted on it."""
@@ -67,11 +81,16 @@ class GameSpace:
     space: FeatureSpace
 
     @classmethod
-    def fit(cls, games: DataFrame, include_ranks: bool = False) -> GameSpace:
-        names = [name for name in numeric_columns(games) if not verdict_by_name(name, games.columns, include_ranks)]
-        summaries, n_rows = concurrently(games.sparkSession, lambda: summarise_columns(games, names), games.count)
-        selected = {name: summary for name, summary in summaries.items() if verdict_by_values(summary) == "selected"}
-        return cls(games, FeatureSpace.of(selected, n_rows))
+    def of_prepared(cls, games: DataFrame, include_ranks: bool = False) -> GameSpace:
+        return cls(games, _select_features(_summarise_candidates(games, include_ranks)))
+
+    @classmethod
+    def of_raw(cls, games: DataFrame) -> GameSpace:
+        """Prepare a raw catalogue on the way; cleaning and scaling get their medians from the same scans."""
+        summaries = _summarise_candidates(prepared(games, fills={}))
+        fills = {name: summaries[name].median for name in present(games, catalogue.MEDIAN_FILLED)}
+        summaries |= {name: summaries[name].after_filling() for name in fills}
+        return cls(prepared(games, fills), _select_features(summaries))
 
     @property
     def rows(self) -> DataFrame:
@@ -97,7 +116,7 @@ class GameSpace:
 
 
 def _game_space(spark: SparkSession, data_dir: str) -> GameSpace:
-    return GameSpace.fit(prepared(read_games(spark, data_dir)))
+    return GameSpace.of_raw(read_games(spark, data_dir))
 
 
 def _with_family_number(games: DataFrame) -> DataFrame:
@@ -107,12 +126,10 @@ def _with_family_number(games: DataFrame) -> DataFrame:
 
 
 def _family_space(spark: SparkSession, data_dir: str) -> GameSpace:
+    """The games with their family's `cluster_id`. Their gaps stay, since the feature space fills them itself."""
     games = read_games(spark, data_dir)
-    fills = fit_fills(games)
-    fitted, numbered = concurrently(
-        spark, lambda: GameSpace.fit(prepared(games, fills)), lambda: _with_family_number(games)
-    )
-    return GameSpace(prepared(numbered, fills), fitted.space)
+    fitted, numbered = concurrently(spark, lambda: GameSpace.of_raw(games), lambda: _with_family_number(games))
+    return GameSpace(prepared(numbered, fills={}), fitted.space)
 
 
 def _family_clusters(spark: SparkSession, data_dir: str) -> Clusters:
@@ -238,6 +255,13 @@ def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles(families.games, families.space)
 
 
+def segment_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe each cluster of the reproducible segmentation by its twelve most distinctive features."""
+    fitted = _game_space(spark, data_dir)
+    cluster_id = fitted.segmentation().cluster_of(fitted.space.point())
+    return profiles(fitted.games.withColumn("cluster_id", cluster_id), fitted.space)
+
+
 def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure exactly how well each family stands apart from the others."""
     return _silhouette_report(silhouette.exact_by_cluster(_family_clusters(spark, data_dir)))

@@ -32,6 +32,11 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return games
 
 
+def csv_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the CSV records that cannot be read, with file, position and reason, so that they can be mended."""
+    return csv_records.rejected_records(read_table(spark, data_dir, "game_csv"))
+
+
 def csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every CSV export; one odd value anywhere in a file decides."""
     return csv_records.column_types(read_table(spark, data_dir, "game_csv"))

@@ -55,9 +55,9 @@ def summary_of(games: DataFrame) -> DataFrame:
     )
 
 
-def statistics_of(cleaned_games: DataFrame) -> DataFrame:
-    """Descriptive statistics of the key variables that the table has."""
-    return profiling.describe(cleaned_games, present(cleaned_games, catalogue.KEY_VARIABLES))
+def statistics_of(games: DataFrame) -> DataFrame:
+    """Statistics of a raw catalogue's key variables as cleaning leaves them."""
+    return profiling.describe(repaired(games), present(games, catalogue.KEY_VARIABLES), catalogue.MEDIAN_FILLED)
 
 
 def dictionary_of(games: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the key variables after cleaning: count, gaps, centre, spread, range and skew."""
-    return statistics_of(cleaned(read_games(spark, data_dir)))
+    return statistics_of(read_games(spark, data_dir))
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,5 +2,6 @@
 -- uses: csv_export_round_trip
 SELECT column_name, cell,
     CASE column_type WHEN 'VARCHAR' THEN 'text' WHEN 'DOUBLE' THEN 'float' ELSE 'integer' END AS value_type
-FROM (SELECT COLUMNS(*)::VARCHAR FROM csv_export_round_trip) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
+FROM (SELECT COLUMNS(*)::VARCHAR FROM csv_export_round_trip)
+UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 JOIN (DESCRIBE games) USING (column_name)

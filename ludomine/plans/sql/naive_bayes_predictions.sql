@@ -1,9 +1,10 @@
 -- uses: scaled_features, stratified_split
 WITH training AS (
     SELECT * FROM scaled_features JOIN stratified_split USING (game_id, split_name) WHERE split_name = 'train'),
+variances AS (SELECT var_pop(x_scaled) AS v FROM training GROUP BY feature),
 model AS (
     SELECT rating_class AS candidate, feature, count(*) AS size, avg(x_scaled) AS m,
-        var_pop(x_scaled) + 1e-9 * (SELECT max(v) FROM (SELECT var_pop(x_scaled) AS v FROM training GROUP BY feature)) AS v
+        var_pop(x_scaled) + 1e-9 * (SELECT max(v) FROM variances) AS v
     FROM training GROUP BY rating_class, feature),
 scores AS (
     SELECT game_id, candidate, ln(size) - fsum(ln(v) + (x_scaled - m) ** 2 / v) / 2 AS score

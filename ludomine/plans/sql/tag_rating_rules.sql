@@ -1,5 +1,6 @@
 -- uses: rating_labels, tag_occurrences
-WITH classes AS (SELECT rating_class, count(*) AS r, sum(count(*)) OVER () AS n FROM rating_labels GROUP BY rating_class),
+WITH classes AS (
+    SELECT rating_class, count(*) AS r, sum(count(*)) OVER () AS n FROM rating_labels GROUP BY rating_class),
 counts AS (
     SELECT item_list AS lhs, rating_class, count(*) AS c, sum(count(*)) OVER (PARTITION BY item_list) AS l
     FROM tag_occurrences JOIN rating_labels USING (game_id) WHERE len(item_list) <= 2 GROUP BY item_list, rating_class)

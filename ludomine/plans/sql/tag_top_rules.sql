@@ -1,6 +1,7 @@
 -- uses: tag_transactions, tag_itemsets
 WITH splits AS (
-    SELECT *, unnest(item_list) AS rhs, (SELECT count(*) FROM tag_transactions) AS n FROM tag_itemsets WHERE n_items > 1),
+    SELECT *, unnest(item_list) AS rhs, (SELECT count(*) FROM tag_transactions) AS n
+    FROM tag_itemsets WHERE n_items > 1),
 rules AS (
     SELECT l.item_list AS lhs, rhs, s.support, s.support_count / l.support_count AS confidence,
         (s.support_count * n) / (l.support_count * r.support_count) AS lift,

@@ -32,14 +32,20 @@ SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "4000",
 }
+# The streams remember every update id, which on a large feed belongs on disk and not on the heap.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
 LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
 BROADCAST_ROW_LIMIT = 200_000
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(settings: Mapping[str, str] = CLUSTER_SETTINGS) -> SparkSession:
     """Start a session with the recommended settings; master and resources are left to `spark-submit`."""
-    return SparkSession.builder.appName("ludomine").config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName("ludomine").config(map={**SESSION_SETTINGS, **settings}).getOrCreate()
 
 
 def build_local_session(memory: str = "8g", cores: int | None = None) -> SparkSession:
@@ -92,10 +98,19 @@ def cached(table: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
-    """Ask for a broadcast join if the counted table is small, else for a shuffled one."""
+    """Ask for a broadcast join if the counted table is small.
+
+    Otherwise the join is shuffled, and adaptive execution splits the partitions of hot keys.
+    """
     return F.broadcast(table) if n_rows <= BROADCAST_ROW_LIMIT else table.hint("merge")
 
 
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Compute and count a table with one row per key, so that joins to it are broadcast only if it is small."""
+    stored = materialise(table)
+    return broadcast_if_small(stored, stored.count())
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan over all cores if its files give too few partitions for heavy per-row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -36,8 +36,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any origin that share a header, with every column as text."""
-    return spark.read.options(**DIALECT, multiLine=True).csv(path)
+    """Read CSV files of any origin with every column as text; a file with another header is an error."""
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
 
 def infer_types(cells: DataFrame, numbers: Iterable[str] = (), texts: Iterable[str] = ()) -> DataFrame:

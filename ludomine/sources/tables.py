@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludomine import catalogue
-from ludomine.errors import MissingColumnError, MissingInputError
+from ludomine.errors import InvalidInputError, MissingColumnError, MissingInputError
 from ludomine.functions.cells import to_number
 from ludomine.functions.names import column, find_header, snake_case, with_prefix
+from ludomine.runtime import spread
 from ludomine.sources.csv_files import infer_types, read_csv_cells
+from ludomine.sources.outputs import OutputFolder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,16 +35,26 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_parquet(spark, path) else read_csv_cells(spark, path)
 
 
-def read_catalogue(spark: SparkSession, path: str, id_column: str = catalogue.ID) -> DataFrame:
-    """A catalogue from Parquet or CSV, under the standard column names and with numbers as numbers."""
+def read_catalogue(spark: SparkSession, path: str, id_column: str | None = catalogue.ID) -> DataFrame:
+    """A catalogue from Parquet or CSV, under the standard column names and with numbers as numbers.
+
+    Without an `id_column`, rows are numbered as they are read, so splits depend on the files' layout.
+    """
     is_parquet = _is_parquet(spark, path)
-    table = conform_names(spark.read.parquet(path) if is_parquet else read_csv_cells(spark, path), id_column)
+    table = spark.read.parquet(path) if is_parquet else read_csv_cells(spark, path)
+    if id_column is None:
+        table = table.withColumn(catalogue.ID, F.monotonically_increasing_id().cast("string"))
+    table = conform_names(table, id_column or catalogue.ID)
+    if id_column is None or not is_parquet:
+        # Jobs scan their input many times, and a CSV file with line breaks in its fields cannot be split.
+        table = OutputFolder.at(spark, None, "input").store("games", spread(table, catalogue.ID))
+
     numbers = [*catalogue.NUMBERS, *with_prefix(table.columns, catalogue.CATEGORY_PREFIX)]
     if not is_parquet:
-        return infer_types(table, [catalogue.ID, *numbers], [*catalogue.DESCRIPTIVE_TEXT, catalogue.RATING])
+        table = infer_types(table, numbers, texts=[catalogue.ID, *catalogue.DESCRIPTIVE_TEXT, catalogue.RATING])
     typed = {name: to_number(column(name)) for name, kind in table.dtypes if kind == "string" and name in numbers}
     typed |= {name: column(name).cast("int") for name, kind in table.dtypes if kind == "boolean"}
-    return table.withColumns(typed | {catalogue.ID: column(catalogue.ID).cast("bigint")})
+    return _with_checked_ids(table.withColumns(typed))
 
 
 def conform_names(table: DataFrame, id_column: str = catalogue.ID) -> DataFrame:
@@ -68,6 +81,16 @@ def require_column(table: DataFrame, requested: str, purpose: str) -> str:
     return table.columns[position]
 
 
+def _with_checked_ids(games: DataFrame) -> DataFrame:
+    """Labels, splits and predictions are all joined by id, so an absent or repeated one is an error."""
+    games = games.withColumn(catalogue.ID, F.col(catalogue.ID).try_cast("bigint"))
+    flaw = games.groupBy(catalogue.ID).count().where(F.isnull(catalogue.ID) | (F.col("count") > 1)).first()
+    if flaw:
+        problem = "no whole number as id" if flaw[0] is None else f"the id {flaw[0]}"
+        raise InvalidInputError(f"Every game needs an id of its own, but {flaw[1]} of them have {problem}.")
+    return games
+
+
 def _is_parquet(spark: SparkSession, path: str) -> bool:
     try:
         files = spark.read.format("binaryFile").load(path).inputFiles()

@@ -14,7 +14,8 @@ from ludomine.sources.tables import table_path
 
 UPDATE_ID = "update_id"
 UPDATE_TYPES = {UPDATE_ID: "bigint", "sent_at": "timestamp", "received_at": "timestamp", **catalogue.COLUMN_TYPES}
-MAX_FILES_PER_BATCH = 1000
+# By default Spark would skip a file stamped over a week before the newest one it has seen.
+SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
 
 
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +23,7 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in UPDATE_TYPES.items())
     # The file source refuses the path of a single file, but a pattern may match a file or a folder.
     pattern = table_path(data_dir, "{game_updates}")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(pattern)
+    return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(pattern)
 
 
 def changed_at() -> Column:

@@ -70,15 +70,14 @@ def stream_cluster_assignment(spark: SparkSession, data_dir: str, output_dir: st
     """Assign arriving rows to the nearest centre of the catalogue's reproducible segmentation."""
 
     def fit() -> dict:
-        games = read_games(spark, data_dir)
-        fills = fit_fills(games)
-        fitted = GameSpace.fit(prepared(games, fills))
-        return {"fills": fills, "space": asdict(fitted.space), "centres": fitted.segmentation().means.tolist()}
+        fitted = GameSpace.of_raw(read_games(spark, data_dir))
+        return {"space": asdict(fitted.space), "centres": fitted.segmentation().means.tolist()}
 
     output = OutputFolder.at(spark, output_dir, "cluster-assignment")
     model = saved_parameters(output, "cluster_model", fit)
     point = FeatureSpace.from_dict(model["space"]).point()
-    points = once_each(prepared(read_updates(spark, data_dir), model["fills"]).select(*KEYS, point.alias("x")))
+    # The feature space holds the catalogue's medians, so cleaning need not fill anything.
+    points = once_each(prepared(read_updates(spark, data_dir), fills={}).select(*KEYS, point.alias("x")))
     assigned = KMeansModel.around(model["centres"]).assign(points)
     assignments = assigned.select(*KEYS, F.col("cluster").alias("cluster_id"), "distance")
     return append_to_table(assignments, output, "cluster_assignments")

@@ -41,7 +41,8 @@ class CurrentGames:
 
         def copy() -> dict:
             n_buckets = min(max(math.ceil(games.count() / BUCKET_ROWS), MIN_BUCKETS), MAX_BUCKETS)
-            rows = cls(output, n_buckets)._stored(games.withColumns({UPDATE_ID: F.lit(None), "changed_at": F.lit(None)}))
+            unrevised = games.withColumns({UPDATE_ID: F.lit(None), "changed_at": F.lit(None)})
+            rows = cls(output, n_buckets)._stored(unrevised)
             rows.repartition(n_buckets, "bucket").write.parquet(output.path(TABLE), "overwrite", "bucket")
             return {"n_buckets": n_buckets}
 

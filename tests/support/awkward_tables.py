@@ -15,7 +15,7 @@ ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(),
 GAME_SCHEMA = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in catalogue.COLUMN_TYPES.items()])
 
 ODD_TEXT = ["", " ", "NA", "null", 'a "quoted", word', '"', "back\\slash\\", "two\nlines", "dos\r\nline", "mac\rline"]
-ODD_TEXT += ["\ttab ", "#hash", "ünï 🎲 文字", "\\\"", 'long, "text" ' * 2000]
+ODD_TEXT += ["\ttab ", "#hash", "ünï 🎲 文字", '\\"', '""', "nul\x00", "\x00", "\ufeffmark", 'long, "text" ' * 2000]
 ODD_RATINGS = [None, "", " LOW ", "l", "M\xa0", "\tMed ", "mid", "middle", "below medium", "medium-high", "h", "7"]
 ODD_FAMILIES = ["", " ", "Saga", "saga", "Saga ", "Zoë", "～", "🎲"]
 ODD_CELLS = [None, "", " ", "NA", " NA", "#N/A", "None", " 3 ", "\t+3", "03", "3.", ".5", "3e0", "1E-2", "1e999", "1d"]

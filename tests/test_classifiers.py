@@ -1,4 +1,5 @@
 import hashlib
+import itertools
 
 import numpy as np
 import pytest
@@ -20,9 +21,8 @@ def fits(awkward):
 def test_logistic_model_reaches_the_optimum_of_the_best_setting(awkward):
     *folds, (x, y, queries, _) = fits_of(awkward, scale_flags=False)
     scores = {
-        (c, weighting): np.mean([macro_f1(f[3], most_probable(brute_force.logistic(*f[:3], c, weighting))) for f in folds])
-        for c in (0.3, 1.0, 3.0)
-        for weighting in ("none", "balanced")
+        setting: np.mean([macro_f1(truth, most_probable(brute_force.logistic(*f, *setting))) for *f, truth in folds])
+        for setting in itertools.product((0.3, 1.0, 3.0), ("none", "balanced"))
     }
     best = max(scores, key=scores.get)
     found = awkward.run(classifiers.logistic_classifier).sort_values("game_id")
@@ -63,6 +63,16 @@ def test_naive_bayes_grid(awkward, fits):
     assert set(grid.var_smoothing[grid.is_best]) == {grid.var_smoothing[grid.cv_f1_macro.round(12).idxmax()]}
 
 
+def test_naive_bayes_roc_areas_count_the_pairs_in_the_right_order(awkward):
+    predictions = awkward.run(classifiers.naive_bayes_predictions)
+    scores, truth = predictions[PROBABILITIES].values, predictions.rating_class.values[:, None] == brute_force.CLASSES
+    found = awkward.run(classifiers.naive_bayes_roc_auc).set_index("curve").auc
+    for curve, columns in {"high": [0], "low": [1], "medium": [2], "micro": [0, 1, 2]}.items():
+        chances, is_positive = scores[:, columns], truth[:, columns]
+        wins = np.sign(chances[is_positive][:, None] - chances[~is_positive])
+        assert found[curve] == pytest.approx((wins.mean() + 1) / 2)
+
+
 def test_permutation_importance(awkward, fits):
     x, y, queries, truth = fits[-1]
     ids = sorted(awkward.sql("stratified_split").query("split_name == 'test'").game_id)

@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from ludomine import catalogue
-from ludomine.errors import MissingColumnError, MissingInputError
+from ludomine.errors import InvalidInputError, MissingColumnError, MissingInputError
 from ludomine.functions.csv_fields import split_record
 from ludomine.functions.names import find_header
 from ludomine.plans import ingest
@@ -81,6 +81,7 @@ def test_ingest_types_sound_records_and_sets_the_rest_aside(spark, awkward, file
     rejected = spark.read.parquet(str(tmp_path / "rejected_records")).collect()
     assert sorted(row[:2] for row in rejected) == sorted((key, no) for key, file in files.items() for no in file[2])
     assert {row.reason for row in rejected} >= {"broken_quoting", "too_many_fields"}
+    assert sorted(ingest.csv_rejected_records(spark, awkward.path).collect()) == sorted(rejected)
 
 
 def test_column_types_follow_all_values_of_a_file(spark, awkward, files):
@@ -108,7 +109,7 @@ def test_file_check_names_label_and_target(spark, awkward, files):
 
 def test_a_foreign_csv_gets_standard_names_and_types(spark, tmp_path):
     lines = [
-        "﻿Key,Name, YearPublished ,NUM_OWNED,Cat:War,RatingClass,Box.Size,Remark",
+        "\ufeffKey,Name, YearPublished ,NUM_OWNED,Cat:War,RatingClass,Box.Size,Remark",
         '9007199254740993,"Two\nlines",1999,junk,1,Low,1.5,NA',
         "2,007, 2001 ,12,0,,2,fine",
     ]
@@ -125,6 +126,13 @@ def test_a_foreign_csv_gets_standard_names_and_types(spark, tmp_path):
         read_catalogue(spark, str(tmp_path / "nowhere"))
 
 
+def test_repeated_ids_are_refused_unless_rows_are_numbered_instead(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("game_id,rating\n7,Low\n7,High\n8,Low\n")
+    with pytest.raises(InvalidInputError, match="2 of them have the id 7"):
+        read_catalogue(spark, str(tmp_path))
+    assert read_catalogue(spark, str(tmp_path), id_column=None).select("game_id").distinct().count() == 3
+
+
 @pytest.mark.parametrize(
     ("headers", "position"),
     [(["RATING", "rating ", "rating"], 1), (["Rating", "RATING"], 1), (["rating_class", "RATING"], 1), (["x"], None)],

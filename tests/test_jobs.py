@@ -25,7 +25,8 @@ def outputs(folder):
 def narrow_csv(tmp_path):
     """An export with a few columns under headers such as ' NumOwned'."""
     games = as_games(make_games(300)).select(FEW_COLUMNS)
-    pyarrow.csv.write_csv(games.rename_columns([f" {n.title().replace('_', '')}" for n in FEW_COLUMNS]), tmp_path / "in")
+    headers = [" " + name.title().replace("_", "") for name in FEW_COLUMNS]
+    pyarrow.csv.write_csv(games.rename_columns(headers), tmp_path / "in")
     return tmp_path / "in"
 
 
