@@ -27,6 +27,7 @@ from ludomine.operators.distributed.passes import reduce_batches
 from ludomine.runtime import cached
 
 N_STARTS = 20
+OPTIONS_PER_CENTRE = 8
 MAX_ROUNDS = 300
 # A run ends when a round gains less than this share of its inertia,
 TOLERANCE = 1e-5
@@ -156,7 +157,7 @@ def _spread_out_start(summary: MicroClusters, k: int, random: np.random.Generato
     x, weights = summary.means, summary.weights
     chosen, nearest, odds = [], np.full(len(x), np.inf), weights
     for step in range(k):
-        options = random.choice(len(x), size=2 + int(math.log(k)) if step else 1, p=odds / odds.sum())
+        options = random.choice(len(x), size=OPTIONS_PER_CENTRE if step else 1, p=odds / odds.sum())
         outcomes = np.minimum(nearest, ((x - x[options, None]) ** 2).sum(axis=2))
         best = (outcomes @ weights).argmin()
         chosen.append(options[best])

@@ -6,16 +6,16 @@ slices; each slice is summed by its own window and then shifted by the totals of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomine.functions.draws import SEED, draw
-from ludomine.runtime import materialise
+from ludomine.runtime import materialise, shuffle_partitions
 
-# Draws are uniform, so their first three hexadecimal digits cut any table into 4,096 even slices.
-DRAW_SLICE_DIGITS = 3
+SLICES_PER_PARTITION = 4
 
 Order = Sequence[Column | str]
 
@@ -46,8 +46,10 @@ def with_shuffled_position(
     table: DataFrame, id_column: str, group: Sequence[str] = (), seed: int | Column = SEED
 ) -> DataFrame:
     """Add `position` and `position_total` for a repeatable shuffle of each group."""
+    # Draws are uniform, so their first hexadecimal digits cut any table evenly, without sampling it.
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(table.sparkSession)
     sliced = table.withColumn("_draw", draw(F.col(id_column), seed))
-    sliced = sliced.withColumn("_slice", F.substring("_draw", 1, DRAW_SLICE_DIGITS))
+    sliced = sliced.withColumn("_slice", F.substring("_draw", 1, math.ceil(math.log(n_slices, 16))))
     return _accumulate(sliced, ["_draw", id_column], {"position": F.lit(1)}, group).drop("_draw")
 
 

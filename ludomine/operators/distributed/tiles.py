@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ludomine.runtime import broadcast_if_small, materialise
+from ludomine.runtime import broadcast_if_small, materialise, shuffle_partitions
 
 PIECE_ROWS = 4096
 TASKS_PER_CORE = 2
@@ -40,9 +40,10 @@ def map_groups(
     """
     spark, struct = table.sparkSession, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_tasks = min(max(configured, TASKS_PER_CORE * spark.sparkContext.defaultParallelism), max(n_groups, 1))
-    task = F.pmod(F.col(keys[0]) + F.hash(F.lit(0), *keys[1:]).cast("bigint"), F.lit(n_tasks)).cast("int")
+    most_tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+    n_tasks = min(most_tasks, max(n_groups, 1))
+    first_task = F.hash(F.floor(F.col(keys[0]) / n_tasks), *keys[1:])
+    task = F.pmod(F.col(keys[0]) + first_task.cast("bigint"), F.lit(n_tasks)).cast("int")
 
     def run(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in kernel(rows)], arrow_schema)

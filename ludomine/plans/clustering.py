@@ -2,38 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
-from ludomine.errors import MissingColumnError
-from ludomine.functions.names import numeric_columns, present
+from ludomine.functions.names import numeric_columns
 from ludomine.functions.vectors import name_at
 from ludomine.operators import splits
-from ludomine.operators.cleaning import LOG_SUFFIX
 from ludomine.operators.clustering import grids, kmeans, silhouette, ward
 from ludomine.operators.clustering.dbscan import DensityGrid, Neighbourhoods, dbscan, k_distance_curves
 from ludomine.operators.clustering.micro_clusters import condense
-from ludomine.operators.clustering.points import NOISE, Points, number_clusters
-from ludomine.operators.clustering.space import FeatureSpace, principal_coordinates, profiles
+from ludomine.operators.clustering.points import NOISE, number_clusters
+from ludomine.operators.clustering.space import profiles
 from ludomine.operators.clustering.validity import Clusters, centroid_indices
-from ludomine.operators.distributed.batches import matrix
-from ludomine.operators.distributed.quantiles import Summary, summarise_columns
+from ludomine.operators.distributed.quantiles import summarise_columns
 from ludomine.operators.profiling import value_counts
 from ludomine.operators.scaling import scaled_by_index
+from ludomine.plans.game_space import N_SEGMENTS, GameSpace, verdict_by_name, verdict_by_values
 from ludomine.plans.labels import with_rating_class
 from ludomine.plans.preparation import prepared
 from ludomine.runtime import concurrently, small_table
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games
 
-MIN_FEATURE_VALUES = 50
 K_RANGE = range(2, 13)
-N_SEGMENTS = 8
 SAMPLE_SIZE = 1500
 DENSITY_GRID = DensityGrid(min_samples=(5, 10, 20), eps=tuple(tenths / 10 for tenths in range(3, 26, 2)))
 DENSITY_SETTING = DensityGrid(min_samples=(5,), eps=(1.5,))
@@ -42,79 +34,6 @@ DENSITY_SETTING = DensityGrid(min_samples=(5,), eps=(1.5,))
 REPORT_NAMES = {"id": catalogue.ID, "size": "n_games", "n_points": "n_games"}
 
 
-def verdict_by_name(name: str, columns: Sequence[str], include_ranks: bool = False) -> str | None:
-    """Why a column is no clustering feature whatever its values. Ranks are left out as they leak the rating."""
-    if name == catalogue.ID:
-        return "identifier"
-    if name == catalogue.RATING:
-        return "target"
-    if name + LOG_SUFFIX in columns:
-        return "has_log"
-    return "rank" if name.startswith(catalogue.RANK_PREFIX) and not include_ranks else None
-
-
-def verdict_by_values(summary: Summary) -> str:
-    """Whether a candidate's values make it a clustering feature."""
-    if summary.n_values < MIN_FEATURE_VALUES:
-        return "sparse"
-    return "constant" if summary.is_constant else "selected"
-
-
-def _summarise_candidates(games: DataFrame, include_ranks: bool = False) -> dict[str, Summary]:
-    names = [name for name in numeric_columns(games) if not verdict_by_name(name, games.columns, include_ranks)]
-    if not names:
-        raise MissingColumnError("The input has no numeric column to cluster on.")
-    return summarise_columns(games, names)
-
-
-def _select_features(summaries: Mapping[str, Summary]) -> FeatureSpace:
-    (n_rows,) = {summary.n_values + summary.n_missing for summary in summaries.values()}
-    selected = {name: summary for name, summary in summaries.items() if verdict_by_values(summary) == "selected"}
-    return FeatureSpace.of(selected, n_rows)
-
-
-@dataclass(frozen=True)
-class GameSpace:
-    """A prepared catalogue and the feature space fitted on it."""
-
-    games: DataFrame
-    space: FeatureSpace
-
-    @classmethod
-    def of_prepared(cls, games: DataFrame, include_ranks: bool = False) -> GameSpace:
-        return cls(games, _select_features(_summarise_candidates(games, include_ranks)))
-
-    @classmethod
-    def of_raw(cls, games: DataFrame) -> GameSpace:
-        """Prepare a raw catalogue on the way; cleaning and scaling get their medians from the same scans."""
-        summaries = _summarise_candidates(prepared(games, fills={}))
-        fills = {name: summaries[name].median for name in present(games, catalogue.MEDIAN_FILLED)}
-        summaries |= {name: summaries[name].after_filling() for name in fills}
-        return cls(prepared(games, fills), _select_features(summaries))
-
-    @property
-    def rows(self) -> DataFrame:
-        """The games with their `id` and point `x`."""
-        return self.games.withColumns({"id": F.col(catalogue.ID), "x": self.space.point()})
-
-    @cached_property
-    def points(self) -> Points:
-        return Points.of(self.rows, len(self.space.features), self.space.n_rows)
-
-    def segmentation(self) -> kmeans.KMeansModel:
-        """K-means run to convergence from the first games of the seeded sample; anyone can reproduce it."""
-        starts = splits.sample(self.points.rows, "id", N_SEGMENTS).toArrow().sort_by("sample_no")
-        return kmeans.fit_from_centres(self.points, matrix(starts))
-
-    def projection(self) -> DataFrame:
-        """Each game's coordinates on the two main axes."""
-        return self.games.select(catalogue.ID, *principal_coordinates(self.games, self.space))
-
-    def with_labels(self, labels: DataFrame, name: str = "cluster_id") -> DataFrame:
-        """The prepared table with the `cluster_id` of (`id`, `cluster_id`) rows added under `name`."""
-        return self.games.join(labels.select("id", "cluster_id").toDF(catalogue.ID, name), catalogue.ID)
-
-
 def _game_space(spark: SparkSession, data_dir: str) -> GameSpace:
     return GameSpace.of_raw(read_games(spark, data_dir))
 

@@ -25,6 +25,8 @@ from ludomine.sources.tables import read_games
 
 logger = logging.getLogger(__name__)
 
+# Binned by default, as far as the catalogue has them.
+BINNED_COLUMNS = ("weight_average", "mfg_playtime", "num_owned", "year_published", "avg_rating", "num_user_ratings")
 MODERATE_CONFIDENCE = 0.4
 RULE_HISTOGRAM_BINS = 30
 MIN_RATED_GAMES = 50
@@ -35,7 +37,7 @@ class MiningSettings:
     """What to mine and at which thresholds."""
 
     rating_column: str = catalogue.RATING
-    binned_columns: Sequence[str] = ("mfg_playtime", "num_owned", "year_published", "num_user_ratings")
+    binned_columns: Sequence[str] = BINNED_COLUMNS
     n_bins: int = 4
     max_length: int = 3
     supports: Sequence[float] = (0.01, 0.02, 0.03)

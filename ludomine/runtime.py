@@ -111,6 +111,11 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return broadcast_if_small(stored, stored.count())
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's owner has chosen for the size of their data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a scan over all cores if its files give too few partitions for heavy per-row work."""
     cores = table.sparkSession.sparkContext.defaultParallelism

@@ -20,8 +20,8 @@ from ludomine.operators.learning.task import FINAL
 from ludomine.operators.learning.tuning import predicted_class
 from ludomine.operators.scaling import scale_table, standardise
 from ludomine.plans.classifiers import standard_bayes
-from ludomine.plans.clustering import GameSpace
 from ludomine.plans.features import FeatureRoles, modelling_data
+from ludomine.plans.game_space import GameSpace
 from ludomine.plans.preparation import fit_fills, prepared, repaired
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games

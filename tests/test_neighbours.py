@@ -1,13 +1,15 @@
 import numpy as np
 import pytest
 
+from ludomine.operators.spatial import cells
 from ludomine.operators.spatial.neighbours import NeighbourIndex
 from ludomine.plans import classifiers, clustering
 from tests.support import brute_force
 
 
-@pytest.mark.parametrize("p", [1, 2])
-def test_search_is_exact_on_a_lattice_full_of_ties(spark, tiny_tasks, p):
+@pytest.mark.parametrize(("p", "tree_cells", "n_lower_levels"), [(1, 100, 0), (2, 2, 2)])
+def test_search_is_exact_on_a_lattice_full_of_ties(spark, tiny_tasks, monkeypatch, p, tree_cells, n_lower_levels):
+    monkeypatch.setattr(cells, "TREE_CELLS", tree_cells)
     random = np.random.default_rng(0)
     members = np.vstack([random.integers(0, 6, (400, 4)), np.zeros((200, 4)), [[1e6, 0, 0, 0]]])
     probes = np.vstack([random.integers(-1, 7, (150, 4)), np.zeros((60, 4)), [[0, -1e6, 0, 0]]])
@@ -19,7 +21,7 @@ def test_search_is_exact_on_a_lattice_full_of_ties(spark, tiny_tasks, p):
     index = NeighbourIndex.build(table(members), width=4, k=7)
     found = index.search(table(probes), p).toPandas().pivot(index="id", columns="neighbour_no")
     pairwise = brute_force.distances(probes, members, p)
-    assert index.cells.depth > 1
+    assert len(index.cells.lower_levels) == n_lower_levels and index.members.select("cell").distinct().count() > 4
     np.testing.assert_array_equal(found.neighbour_id, pairwise.argsort(axis=1, kind="stable")[:, :7])
     np.testing.assert_allclose(found.distance, np.sort(pairwise, axis=1)[:, :7])
 
