@@ -3,8 +3,8 @@
 Spark's exact `percentile` gathers every distinct value of a series in one task. Instead, one scan
 counts each series in buckets about 3% wide, with each bucket's smallest and largest value. That
 settles every wanted rank that falls on a bucket's end or in a bucket of equal values. For the other
-ranks, the next scan cuts just their bucket into 1,024 finer ones, and so on: two scans serve a
-million distinct values and four a hundred billion.
+ranks, the next scan cuts just their bucket into 1,024 finer ones, and so on: three scans serve tens of
+millions of distinct values, and five serve any table.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 
@@ -28,6 +28,8 @@ BUCKETS_PER_E_FOLD = 32
 FINER_BUCKETS = 1024
 MOMENTS = ("avg", "var_pop", "skewness")
 
+Pools = Mapping[Hashable, Sequence[int]]
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -64,51 +66,48 @@ def summarise_columns(
     table: DataFrame, names: Sequence[str], shares: Iterable[Fraction] = (HALF,)
 ) -> dict[str, Summary]:
     """Summarise numeric columns; NaN and infinities count as missing."""
-    summaries = summarise_series(table.select(F.posexplode(assemble(names)).alias("series", "value")), shares)
-    return {name: summaries.get(series, Summary()) for series, name in enumerate(names)}
+    values = table.select(F.posexplode(assemble(names)).alias("series", "value"))
+    return summarise_pools(values, {name: [series] for series, name in enumerate(names)}, shares)
 
 
-def summarise_series(values: DataFrame, shares: Iterable[Fraction] = (HALF,)) -> dict[int, Summary]:
-    """Summarise rows of (`series`, `value`). Series stand for columns: they are few, and numbered from 0.
+def summarise_pools(values: DataFrame, pools: Pools, shares: Iterable[Fraction] = (HALF,)) -> dict[Hashable, Summary]:
+    """Summarise each pool of series from rows of (`series`, `value`).
 
-    The quantile at a share lies at position share * (n - 1) of the sorted values, interpolated linearly.
+    Series stand for columns, or for a column within one fold: they are few, and numbered from 0. Pools
+    may overlap at no extra cost. The quantile at a share lies at position share * (n - 1) of the
+    sorted values, interpolated linearly.
     """
     value = F.col("value")
     values = values.select("series", finite(value).alias("value"))
     bucket = (F.signum(value) * F.ln(1 + F.abs(value)) * BUCKETS_PER_E_FOLD).cast("int")
-    counted = _count_buckets(values.withColumn("bucket", bucket), "series", MOMENTS)
-    known = {series: buckets[~np.isnan(buckets.low)] for series, buckets in counted.items()}
-
-    positions = {
-        (series, share): share * (int(buckets.n.sum()) - 1)
-        for share in shares
-        for series, buckets in known.items()
-        if len(buckets)
-    }
-    wanted = {(series, whole(at)) for (series, _), at in positions.items() for whole in (math.floor, math.ceil)}
-    found, quantiles = _values_at(values, known, wanted), defaultdict(dict)
-    for (series, share), at in positions.items():
-        below, above, part = found[series, math.floor(at)], found[series, math.ceil(at)], float(at % 1)
-        quantiles[series][share] = below if below == above else below * (1 - part) + above * part
+    buckets = _count_buckets(values.withColumn("bucket", bucket), "series", MOMENTS)
+    counted = {pool: buckets[np.isin(buckets.series, members)] for pool, members in pools.items()}
+    known = {pool: of_pool[~np.isnan(of_pool.low)] for pool, of_pool in counted.items()}
+    sizes = {pool: int(of_pool.n.sum()) for pool, of_pool in known.items()}
+
+    positions = {(pool, share): share * (size - 1) for share in shares for pool, size in sizes.items() if size}
+    wanted = {(pool, whole(at)) for (pool, _), at in positions.items() for whole in (math.floor, math.ceil)}
+    found, quantiles = _values_at(values, pools, known, wanted), defaultdict(dict)
+    for (pool, share), at in positions.items():
+        below, above, part = found[pool, math.floor(at)], found[pool, math.ceil(at)], float(at % 1)
+        quantiles[pool][share] = below if below == above else below * (1 - part) + above * part
 
     summaries = {}
-    for series, buckets in known.items():
-        n_values, n_rows = int(buckets.n.sum()), int(counted[series].n.sum())
-        moments = _pooled_moments(buckets) if n_values else ()
-        summaries[series] = Summary(n_values, n_rows - n_values, *moments, quantiles=quantiles[series])
+    for pool, size in sizes.items():
+        moments = _pooled_moments(known[pool]) if size else ()
+        summaries[pool] = Summary(size, int(counted[pool].n.sum()) - size, *moments, quantiles=quantiles[pool])
     return summaries
 
 
-def _count_buckets(values: DataFrame, key: str, moments: Sequence[str] = ()) -> dict[int, np.recarray]:
-    """Per key, its buckets in ascending order with `n`, `low`, `high` and the named aggregates."""
+def _count_buckets(values: DataFrame, key: str, moments: Sequence[str] = ()) -> np.recarray:
+    """Each key's buckets, all in ascending order, with `n`, `low`, `high` and the named aggregates."""
     counted = values.groupBy(key, "bucket").agg(
         F.count("*").alias("n"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
         *(F.call_function(name, "value").alias(name) for name in moments),
     )
-    buckets = counted.toArrow().sort_by("low").to_pandas().to_records()
-    return {int(number): buckets[buckets[key] == number] for number in np.unique(buckets[key])}
+    return counted.toArrow().to_pandas().sort_values(["low", key]).to_records()
 
 
 def _pooled_moments(buckets: np.recarray) -> tuple[float, float, float | None, float, float]:
@@ -124,32 +123,36 @@ def _pooled_moments(buckets: np.recarray) -> tuple[float, float, float | None, f
 
 
 def _values_at(
-    values: DataFrame, known: Mapping[int, np.recarray], wanted: Iterable[tuple[int, int]]
-) -> dict[tuple[int, int], float]:
-    """The value at each wanted (series, rank), with ranks counted from 0."""
-    found, open_ranks = {}, {(series, rank): (known[series], rank) for series, rank in wanted}
-    while open_ranks:
+    values: DataFrame, pools: Pools, known: Mapping[Hashable, np.recarray], wanted: Iterable[tuple[Hashable, int]]
+) -> dict[tuple[Hashable, int], float]:
+    """The value at each wanted (pool, rank), with ranks counted from 0."""
+    found, open_ranks = {}, {(pool, rank): (known[pool], rank) for pool, rank in wanted}
+    while True:
         spans = defaultdict(dict)
-        for (series, rank), (buckets, offset) in open_ranks.items():
-            ends = buckets.n.cumsum()
-            index = np.searchsorted(ends, offset, side="right")
-            bucket, offset = buckets[index], offset - ends[index] + buckets.n[index]
-            if bucket.low == bucket.high or offset in (0, bucket.n - 1):
-                found[series, rank] = float(bucket.high if offset else bucket.low)
+        for (pool, rank), (buckets, offset) in open_ranks.items():
+            number = buckets.bucket[np.searchsorted(buckets.n.cumsum(), offset, side="right")]
+            parts, offset = buckets[buckets.bucket == number], offset - buckets.n[buckets.bucket < number].sum()
+            low, high = float(parts.low.min()), float(parts.high.max())
+            if low == high or offset in (0, parts.n.sum() - 1):
+                found[pool, rank] = high if offset else low
             else:
-                spans[series, float(bucket.low), float(bucket.high)][series, rank] = offset
-        finer = _count_buckets(_within_spans(values, list(spans)), "span") if spans else {}
+                spans[pool, low, high][pool, rank] = offset
+        if not spans:
+            return found
+        finer = _count_buckets(_within_spans(values, [(pools[pool], *ends) for pool, *ends in spans]), "span")
         open_ranks = {
-            place: (finer[span], offset) for span, ranks in enumerate(spans.values()) for place, offset in ranks.items()
+            place: (finer[finer.span == span], offset)
+            for span, ranks in enumerate(spans.values())
+            for place, offset in ranks.items()
         }
-    return found
 
 
-def _within_spans(values: DataFrame, spans: Sequence[tuple[int, float, float]]) -> DataFrame:
-    """The values inside each (series, low, high), with the `span`'s number and their finer `bucket`."""
-    by_series = [[] for _ in range(max(spans)[0] + 1)]
-    for span, (series, low, high) in enumerate(spans):
-        by_series[series].append({"span": span, "low": low, "high": high})
+def _within_spans(values: DataFrame, spans: Sequence[tuple[Sequence[int], float, float]]) -> DataFrame:
+    """The values inside each (some series, low, high), with the `span`'s number and their finer `bucket`."""
+    by_series = [[] for _ in range(1 + max(max(members) for members, _, _ in spans))]
+    for span, (members, low, high) in enumerate(spans):
+        for series in members:
+            by_series[series].append({"span": span, "low": low, "high": high})
     own_spans = F.from_json(F.lit(json.dumps(by_series)), "array<array<struct<span: int, low: double, high: double>>>")
     value, low, high = F.col("value"), F.col("low"), F.col("high")
     inside = values.select(value, F.inline(F.get(own_spans, "series"))).where(value.between(low, high))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ludomine.operators.distributed.batches import matrix, vector, vectorised
 from ludomine.operators.distributed.passes import arrange_for_passes
-from ludomine.operators.distributed.quantiles import Summary, summarise_series
+from ludomine.operators.distributed.quantiles import summarise_pools
 from ludomine.operators.scaling import Scale, scale_table, standardise
 from ludomine.operators.splits import N_FOLDS
 from ludomine.runtime import concurrently, materialise
@@ -39,31 +39,20 @@ class Task:
 
     @classmethod
     def of(
-        cls,
-        split: DataFrame,
-        features: Sequence[str],
-        flags: Sequence[str] = (),
-        classes: Sequence[str] = (),
-        fits: Sequence[int] = ALL_FITS,
+        cls, split: DataFrame, features: Sequence[str], flags: Sequence[str] = (), classes: Sequence[str] = ()
     ) -> Task:
-        """From (`id`, `y`, `raw`, `fold`), where `fold` is null for test rows. Only `fits` get scales."""
+        """From (`id`, `y`, `raw`, `fold`), where `fold` is null for test rows and `raw` may have nulls."""
         classes = sorted(classes)
         y = F.array_position(F.lit(classes), F.col("y")) - 1 if classes else F.col("y")
         rows = split.select("id", F.coalesce("fold", F.lit(FINAL)).alias("fold"), y.cast("double").alias("y"), "raw")
         rows = materialise(rows)
 
-        cells = _training_copies(rows, fits).select("fit", F.posexplode("raw").alias("feature", "value"))
-        values = cells.select((F.col("fit") * len(features) + F.col("feature")).alias("series"), "value")
         counted = rows.groupBy("fold", (F.col("y") if classes else F.lit(0.0)).cast("int")).count()
-        summaries, counts = concurrently(rows.sparkSession, lambda: summarise_series(values), counted.collect)
+        scales, counts = concurrently(rows.sparkSession, lambda: _fit_scales(rows, len(features)), counted.collect)
 
         fold_sizes = np.zeros((len(ALL_FITS), max(len(classes), 1)), dtype=np.int64)
         for fold, label, count in counts:
             fold_sizes[fold, label] = count
-        scales = [
-            [Scale.standard(summaries.get(fit * len(features) + index, Summary())) for index in range(len(features))]
-            for fit in ALL_FITS
-        ]
         return cls(rows, list(features), list(flags), classes, fold_sizes, scales)
 
     def with_scaled_flags(self) -> Task:
@@ -94,7 +83,7 @@ class Task:
 
     def class_sizes(self, fit: int) -> np.ndarray:
         """The fit's training rows per class."""
-        return self.fold_sizes[[fold for fold in range(N_FOLDS) if fold != fit]].sum(axis=0)
+        return self.fold_sizes[_training_folds(fit)].sum(axis=0)
 
     def class_weights(self, fit: int, weighting: str) -> np.ndarray:
         """1 for 'none'. 'balanced' gives all classes the same total; either way weights add up to the rows."""
@@ -130,6 +119,23 @@ class Task:
         return rows.select("fit", "id", "y", scaled("fit", "raw").alias("x"))
 
 
+def _training_folds(fit: int) -> list[int]:
+    return [fold for fold in range(N_FOLDS) if fold != fit]
+
+
+def _fit_scales(rows: DataFrame, width: int) -> list[list[Scale]]:
+    """Every fit's scales. Each value is counted once, in its fold, and a fit pools its training folds."""
+    cells = rows.where(F.col("fold") != FINAL).select("fold", F.posexplode("raw").alias("feature", "value"))
+    values = cells.select((F.col("fold") * width + F.col("feature")).alias("series"), "value")
+    pools = {
+        (fit, feature): [fold * width + feature for fold in _training_folds(fit)]
+        for fit in ALL_FITS
+        for feature in range(width)
+    }
+    summaries = summarise_pools(values, pools)
+    return [[Scale.standard(summaries[fit, feature]) for feature in range(width)] for fit in ALL_FITS]
+
+
 def _training_copies(rows: DataFrame, fits: Sequence[int]) -> DataFrame:
     copies = rows.where(F.col("fold") != FINAL).withColumn("fit", F.explode(F.lit(list(fits)).cast("array<int>")))
     return copies.where(F.col("fit") != F.col("fold"))

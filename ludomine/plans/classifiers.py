@@ -47,7 +47,7 @@ def choice_columns(model: Tuned, score_name: str) -> list[Column]:
 
 def standard_bayes(data: ModellingData) -> BayesModels:
     """Naive Bayes with the least smoothing, fitted on all training games."""
-    return fit_bayes(data.rating_task([FINAL]).with_scaled_flags(), BAYES_GRID[:1], [FINAL])
+    return fit_bayes(data.rating_task().with_scaled_flags(), BAYES_GRID[:1], [FINAL])
 
 
 def _task(spark: SparkSession, data_dir: str) -> Task:
@@ -80,7 +80,7 @@ def tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the held-out games from their 15 nearest training games, weighted by closeness."""
-    task = modelling_data(spark, data_dir).rating_task([FINAL]).with_scaled_flags()
+    task = _task(spark, data_dir).with_scaled_flags()
     return rating_predictions(untuned(knn.NearestNeighbours(task, [STANDARD_NEIGHBOURS])))
 
 
@@ -96,7 +96,7 @@ def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find most of each held-out game's 15 nearest training games while searching far fewer cells."""
-    task = modelling_data(spark, data_dir).rating_task([FINAL]).with_scaled_flags()
+    task = _task(spark, data_dir).with_scaled_flags()
     index, probes = knn.training_index(task, [FINAL], STANDARD_NEIGHBOURS.k), knn.as_probes(task.held_out([FINAL]))
     reach = index.reach_for_recall(probes, task.n_held_out(FINAL), TARGET_RECALL)
     return index.search(probes, reach=reach).select(

@@ -15,7 +15,7 @@ from ludomine.functions.labels import RATING_CLASSES
 from ludomine.functions.names import column, numeric_columns, present
 from ludomine.functions.vectors import assemble, name_at
 from ludomine.operators import splits
-from ludomine.operators.learning.task import ALL_FITS, FINAL, Task
+from ludomine.operators.learning.task import FINAL, Task
 from ludomine.operators.scaling import scaled_by_index
 from ludomine.plans.labels import labelled
 from ludomine.plans.preparation import repaired
@@ -84,16 +84,16 @@ class ModellingData:
         values = [self.roles.value(name).alias(name) for name in self.games.columns if name in kept]
         return self.games.select(catalogue.ID, "rating_class", *values)
 
-    def rating_task(self, fits: Sequence[int] = ALL_FITS) -> Task:
+    def rating_task(self) -> Task:
         """Predicting the rating class, on a stratified split."""
         split = splits.stratified_split(self._examples(F.col("rating_class"), self.roles), "id", "y")
-        return Task.of(split, self.roles.features, self.roles.binary, RATING_CLASSES, fits)
+        return Task.of(split, self.roles.features, self.roles.binary, RATING_CLASSES)
 
-    def regression_task(self, target: str, fits: Sequence[int] = ALL_FITS) -> Task:
+    def regression_task(self, target: str) -> Task:
         """Predicting a numeric column, on the games that have it."""
         roles = replace(self.roles, features=[name for name in self.roles.features if name != target])
         split = splits.random_split(self._examples(target_value(target), roles).where(F.isnotnull("y")), "id")
-        return Task.of(split, roles.features, roles.binary, fits=fits)
+        return Task.of(split, roles.features, roles.binary)
 
     def _examples(self, target: Column, roles: FeatureRoles) -> DataFrame:
         if not roles.features:
@@ -126,7 +126,7 @@ def regression_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill and scale the features by the training games alone, with flags both as they are and scaled."""
-    task = modelling_data(spark, data_dir).rating_task([FINAL])
+    task = modelling_data(spark, data_dir).rating_task()
     index, value = F.col("index"), F.col("value")
     return task.rows.select("id", "fold", F.posexplode("raw").alias("index", "value")).select(
         F.col("id").alias(catalogue.ID),

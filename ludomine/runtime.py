@@ -123,10 +123,10 @@ def spread(table: DataFrame, *keys: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A table of settings or per-column figures that the application already holds."""
+    """A table of settings or per-column figures that the application already holds; it is written as one file."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
 
 
 def concurrently(spark: SparkSession, *calls: Callable[[], Any]) -> list:

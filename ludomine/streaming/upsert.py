@@ -76,7 +76,10 @@ def _newest(versions: DataFrame) -> DataFrame:
 
 
 def stream_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the feed to a stored copy of the catalogue and return it; `update_id` is null for unrevised games."""
+    """Keep a stored copy of the catalogue at one current row per game.
+
+    Returns that copy, in which `update_id` is null for games that were never revised.
+    """
     output = OutputFolder.at(spark, output_dir, "current-games")
     current = CurrentGames.open(output, read_games(spark, data_dir))
     catch_up(read_updates(spark, data_dir).writeStream.foreachBatch(current.apply), output, TABLE)
