@@ -14,15 +14,21 @@ from ludomine.operators.distributed.batches import slices
 
 MANHATTAN, EUCLIDEAN = 1, 2
 STRIP_CELLS = 2**16
+DISTANCE_DECIMALS = 11
 
 
 def norms(differences: np.ndarray, p: int = EUCLIDEAN) -> np.ndarray:
-    """The exact length of each row."""
+    """The length of each row."""
     if p == MANHATTAN:
         return np.abs(differences).sum(axis=1)
     return np.sqrt((differences * differences).sum(axis=1))
 
 
+def exact_distances(a: np.ndarray, b: np.ndarray, p: int = EUCLIDEAN) -> np.ndarray:
+    """The distances between matching rows, less the last digits, so that ties are ties in floating point too."""
+    return norms(a - b, p).round(DISTANCE_DECIMALS)
+
+
 def rough_distances(
     probes: np.ndarray, members: np.ndarray, p: int = EUCLIDEAN
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

@@ -77,7 +77,7 @@ def ward_merges(x):
     squares, sizes, merges = distances(x, x) ** 2, np.ones(len(x)), []
     np.fill_diagonal(squares, np.inf)
     for _ in range(len(x) - 1):
-        a, b = divmod(int(squares.argmin()), len(x))
+        a, b = divmod(int((squares <= squares.min() + 1e-12).argmax()), len(x))
         merges.append((a, b, squares[a, b] ** 0.5, sizes[a] + sizes[b]))
         joined = (sizes + sizes[a]) * squares[a] + (sizes + sizes[b]) * squares[b] - sizes * squares[a, b]
         sizes[a] += sizes[b]
@@ -135,7 +135,7 @@ def naive_bayes(x, y, queries, smoothing=1e-9):
 
 
 def neighbour_votes(pairwise, y, k, weighting):
-    nearest = pairwise.argsort(axis=1, kind="stable")[:, :k]
+    nearest = pairwise.round(11).argsort(axis=1, kind="stable")[:, :k]
     gaps, weights = np.take_along_axis(pairwise, nearest, axis=1), np.ones(nearest.shape)
     if weighting == "distance":
         weights = np.where(gaps[:, :1] == 0, gaps == 0, 1 / np.maximum(gaps, 1e-300))
