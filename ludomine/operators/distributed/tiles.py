@@ -31,25 +31,26 @@ def map_groups(
     kernel: Callable[[pa.Table], Batches],
     schema: str,
     n_groups: float = math.inf,
+    part: Column | int = 0,
 ) -> DataFrame:
-    """Run `kernel` on each group; the caller vouches that groups are bounded.
+    """Run `kernel` on each group, or each numbered `part` of one; the caller vouches that these are bounded.
 
     Kernels cost far more than their input's bytes suggest, so the number of tasks is fixed and not
-    left to adaptive execution. The first key must be a number such as a fold's: groups are dealt to
-    tasks in its order, since plain hashing would pile a few slow groups into one task.
+    left to adaptive execution. The first key must be a number such as a fold's: groups and parts are
+    dealt to tasks in turn, since plain hashing would pile a few slow ones into one task.
     """
     spark, struct = table.sparkSession, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
     most_tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
     n_tasks = min(most_tasks, max(n_groups, 1))
     first_task = F.hash(F.floor(F.col(keys[0]) / n_tasks), *keys[1:])
-    task = F.pmod(F.col(keys[0]) + first_task.cast("bigint"), F.lit(n_tasks)).cast("int")
+    task = F.pmod(first_task.cast("bigint") + F.col(keys[0]) + part, F.lit(n_tasks)).cast("int")
 
     def run(rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches([batch.cast(arrow_schema) for batch in kernel(rows)], arrow_schema)
 
-    dealt = table.withColumn("_task", task).repartitionById(n_tasks, "_task")
-    return dealt.groupBy("_task", *keys).applyInArrow(run, struct)
+    dealt = table.withColumns({"_task": task, "_part": F.lit(part)}).repartitionById(n_tasks, "_task")
+    return dealt.groupBy("_task", *keys, "_part").applyInArrow(run, struct)
 
 
 def map_pieces(table: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], Batches], schema: str) -> DataFrame:
@@ -81,19 +82,23 @@ def map_tiles(
             _pieces(F.count_if(~is_probe), member_rows or PIECE_ROWS).alias("_member_pieces"),
         )
     )
-    n_keys, n_tiles = sizes.agg(F.count("*"), F.sum(F.col("_probe_pieces") * F.col("_member_pieces"))).first()
-    salted = (
-        rows.join(broadcast_if_small(sizes, n_keys), list(keys))
-        .withColumn("_probe_piece", _own_or_every_piece(is_probe, "_probe_pieces"))
-        .withColumn("_member_piece", _own_or_every_piece(~is_probe, "_member_pieces"))
-        .drop("_probe_pieces", "_member_pieces")
-    )
+    tiles_of_key = F.col("_probe_pieces") * F.col("_member_pieces")
+    n_hot_keys, n_tiles = sizes.agg(F.count_if(tiles_of_key > 1), F.zeroifnull(F.sum(tiles_of_key))).first()
+    tile_no = 0
+    if n_hot_keys:
+        rows = (
+            rows.join(broadcast_if_small(sizes.where(tiles_of_key > 1), n_hot_keys), list(keys), "left")
+            .fillna(1, ["_probe_pieces", "_member_pieces"])
+            .withColumn("_probe_piece", _own_or_every_piece(is_probe, "_probe_pieces"))
+            .withColumn("_member_piece", _own_or_every_piece(~is_probe, "_member_pieces"))
+        )
+        tile_no = F.col("_probe_piece") * F.col("_member_pieces") + F.col("_member_piece")
 
     def run(tile: pa.Table) -> Batches:
         tile_members = tile.filter(pc.invert(tile["_is_probe"]))
         return kernel(tile.filter(tile["_is_probe"]), tile_members) if tile_members.num_rows else ()
 
-    return map_groups(salted, [*keys, "_probe_piece", "_member_piece"], run, schema, n_tiles or 0)
+    return map_groups(rows, keys, run, schema, n_tiles, tile_no)
 
 
 def _pieces(n_rows: Column, piece_rows: int) -> Column:

@@ -1 +1 @@
-"""Measures of predictions, computed per group so that many models are judged in one scan."""
+"""Measures of predictions, computed per group so that many models are scored in one scan."""

@@ -1,4 +1,4 @@
-"""Predicting a game's rating class. Every model is tuned on the folds and judged on the held-out games."""
+"""Predicting a game's rating class. Every model is tuned on the folds and tested on the held-out games."""
 
 from __future__ import annotations
 

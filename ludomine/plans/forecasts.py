@@ -1,4 +1,4 @@
-"""Judging outside forecasters against the catalogue's true ratings, ownership and complexity.
+"""Scoring outside forecasters against the catalogue's true ratings, ownership and complexity.
 
 Both tables are large, so they meet in a shuffled join, where adaptive execution splits a game that
 draws a great share of the forecasts. Everything after it aggregates partially before it shuffles.

@@ -11,7 +11,7 @@ from ludomine.functions.names import column
 from ludomine.functions.vectors import name_at
 from ludomine.runtime import concurrently, small_table
 from ludomine.sources import csv_records
-from ludomine.sources.csv_files import read_csv, write_csv
+from ludomine.sources.csv_files import read_csv
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games, read_table
 
@@ -69,9 +69,9 @@ def csv_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the catalogue as CSV and return what the next job would read from those files."""
     games = read_games(spark, data_dir)
-    path = OutputFolder.at(spark, output_dir, "csv-export").path("games")
-    write_csv(games, path)
-    return read_csv(spark, path, games.schema)
+    output = OutputFolder.at(spark, output_dir, "csv-export")
+    output.write_reports({"games": games})
+    return read_csv(spark, output.path("games"), games.schema)
 
 
 def coerce_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,10 +23,10 @@ DIALECT = {
 LINE_END = "\n"
 
 
-def write_csv(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a CSV folder with a header, replacing an earlier one. Missing values become empty fields."""
+def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write a CSV folder with a header. Missing values become empty fields."""
     values = table.select(*(known_value(field).alias(field.name) for field in table.schema))
-    writer = values.write.mode("overwrite").options(**DIALECT, lineSep=LINE_END, partitionOverwriteMode="static")
+    writer = values.write.mode(mode).options(**DIALECT, lineSep=LINE_END, partitionOverwriteMode="static")
     writer.partitionBy(*partition_by).csv(path)
 
 

@@ -7,18 +7,23 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomine.errors import SettingError
 from ludomine.runtime import concurrently, new_shared_folder, small_table
 from ludomine.sources.csv_files import write_csv
 
+# Holds an empty file for each result that this library has written to the folder.
+OWN_RESULTS = "_ludomine"
+
 # A table, or a function that builds one and needs Spark actions of its own for that.
 Report = DataFrame | Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
 class OutputFolder:
-    """Each result is a named subfolder. Writing a result again replaces it and touches nothing else."""
+    """Each result is a named subfolder. Writing a result again replaces it, but never anything of another origin."""
 
     spark: SparkSession
     root: str
@@ -31,39 +36,52 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path to write a result to; it must be free or hold an earlier version of that result."""
+        file_system, record = self._locate(f"{OWN_RESULTS}/{name}")
+        if not file_system.exists(record):
+            if self._exists(name):
+                raise SettingError(f"{self.path(name)} is not an earlier result; choose another output folder.")
+            file_system.createNewFile(record)
+        return self.path(name)
+
     def write_reports(self, reports: Mapping[str, Report]) -> None:
         """Build and write the reports as CSV, side by side."""
 
         def write(name: str, report: Report) -> None:
-            write_csv(report if isinstance(report, DataFrame) else report(), self.path(name))
+            write_csv(report if isinstance(report, DataFrame) else report(), self.claim(name), "overwrite")
 
         concurrently(self.spark, *(partial(write, *named) for named in reports.items()))
 
     def write_report_per(self, setting: str, name: str, table: DataFrame) -> None:
         """Write one CSV output per value of a column, in subfolders named `<setting>=<value>`."""
-        write_csv(table, self.path(name), partition_by=[setting])
+        write_csv(table, self.claim(name), "overwrite", partition_by=[setting])
 
-    def store(self, name: str, table: DataFrame) -> DataFrame:
+    def store(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table as Parquet and return the stored table."""
-        table.write.mode("overwrite").parquet(self.path(name))
+        table.write.parquet(self.claim(name), "overwrite", partition_by)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
     def replace_partitions(self, name: str, rows: DataFrame, key: str) -> None:
         """In a Parquet table partitioned by `key`, replace the partitions that `rows` has and keep the others."""
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.path(name), "overwrite", key)
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.claim(name), "overwrite", key)
 
     def save_parameters(self, name: str, parameters: dict) -> None:
         """Save a fitted model's parameters as one line of JSON."""
         line = small_table(self.spark, [(json.dumps(parameters),)], "value string")
-        line.write.mode("overwrite").text(self.path(name))
+        line.write.mode("overwrite").text(self.claim(name))
 
     def load_parameters(self, name: str) -> dict | None:
         """What `save_parameters` saved, or None if it has not completed."""
-        if not self.is_complete(name):
+        if not self._exists(f"{name}/_SUCCESS"):
             return None
         return json.loads(self.spark.read.text(self.path(name)).first().value)
 
-    def is_complete(self, name: str) -> bool:
-        """Whether a write to this name has been committed."""
-        marker = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name), "_SUCCESS")
-        return marker.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(marker)
+    def _exists(self, name: str) -> bool:
+        file_system, path = self._locate(name)
+        return file_system.exists(path)
+
+    def _locate(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's file system and path; PySpark has no public way to ask about a path on any storage."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

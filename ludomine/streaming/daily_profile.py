@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ludomine import catalogue
 from ludomine.functions.cells import finite
 from ludomine.functions.vectors import assemble, name_at
+from ludomine.runtime import small_table
 from ludomine.sources.outputs import OutputFolder
 from ludomine.streaming.feed import UPDATE_ID, catch_up, changed_at, once_each, read_updates
 
@@ -39,9 +40,8 @@ def stream_daily_profile(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     output = OutputFolder.at(spark, output_dir, "daily-profile")
     statistics = daily_statistics(read_updates(spark, data_dir))
-    spark.createDataFrame([], statistics.schema).limit(0).write.partitionBy("sent_day").parquet(
-        output.path(TABLE), mode="ignore"
-    )
+    no_days_yet = small_table(spark, [], statistics.schema.simpleString())
+    no_days_yet.write.parquet(output.claim(TABLE), mode="ignore", partitionBy="sent_day")
     writer = statistics.writeStream.outputMode("update")
     catch_up(writer.foreachBatch(lambda days, _: output.replace_partitions(TABLE, days, "sent_day")), output, TABLE)
     return spark.read.schema(statistics.schema).parquet(output.path(TABLE)).select(statistics.columns)

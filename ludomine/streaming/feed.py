@@ -38,18 +38,18 @@ def once_each(updates: DataFrame) -> DataFrame:
 
 def saved_parameters(output: OutputFolder, name: str, fit: Callable[[], dict]) -> dict:
     """Load a stream's parameters, fitting and saving them first if this is its first run."""
-    if not output.is_complete(name):
+    if output.load_parameters(name) is None:
         output.save_parameters(name, fit())
     return output.load_parameters(name)
 
 
 def catch_up(writer: DataStreamWriter, output: OutputFolder, name: str) -> None:
     """Process everything that has arrived since the stream of this name last ran."""
-    writer = writer.option("checkpointLocation", output.path(f"{name}_checkpoint"))
+    writer = writer.option("checkpointLocation", output.claim(f"{name}_checkpoint"))
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
 def append_to_table(rows: DataFrame, output: OutputFolder, name: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and return the table."""
-    catch_up(rows.writeStream.format("parquet").option("path", output.path(name)), output, name)
+    catch_up(rows.writeStream.format("parquet").option("path", output.claim(name)), output, name)
     return output.spark.read.schema(rows.schema).parquet(output.path(name))

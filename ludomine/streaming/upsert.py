@@ -43,7 +43,7 @@ class CurrentGames:
             n_buckets = min(max(math.ceil(games.count() / BUCKET_ROWS), MIN_BUCKETS), MAX_BUCKETS)
             unrevised = games.withColumns({UPDATE_ID: F.lit(None), "changed_at": F.lit(None)})
             rows = cls(output, n_buckets)._stored(unrevised)
-            rows.repartition(n_buckets, "bucket").write.parquet(output.path(TABLE), "overwrite", "bucket")
+            output.store(TABLE, rows.repartitionById(n_buckets, "bucket"), partition_by="bucket")
             return {"n_buckets": n_buckets}
 
         return cls(output, **saved_parameters(output, "games_layout", copy))
@@ -59,7 +59,7 @@ class CurrentGames:
             revisions = materialise(_newest(revisions))
             touched = [bucket for (bucket,) in revisions.select("bucket").distinct().collect()]
             versions = self.read().where(F.col("bucket").isin(touched)).unionByName(revisions)
-            self.output.store(STAGED_ROWS, _newest(versions.repartition(max(len(touched), 1), "bucket")))
+            self.output.store(STAGED_ROWS, _newest(versions.repartitionById(self.n_buckets, "bucket")))
             self.output.save_parameters(STAGED_BATCH, {"batch_id": batch_id})
         staged = self.output.spark.read.schema(revisions.schema).parquet(self.output.path(STAGED_ROWS))
         self.output.replace_partitions(TABLE, staged, "bucket")

@@ -30,7 +30,7 @@ def awkward(spark, tmp_path_factory, pytestconfig):
 
 @pytest.fixture(scope="session")
 def sample(spark, pytestconfig):
-    """A realistic catalogue of 2,500 games, large enough to judge the quality of a model."""
+    """A realistic catalogue of 2,500 games, large enough to show the quality of a model."""
     return Tables(spark, pytestconfig.getoption("tables") or Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

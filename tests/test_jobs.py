@@ -6,6 +6,7 @@ import pytest
 from ludomine import cli
 from ludomine.errors import MissingColumnError
 from ludomine.jobs import basic_models, ensemble_models
+from ludomine.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.awkward_tables import as_games, make_games
 from tests.support.tables import Tables, read_report, write_table
@@ -32,8 +33,7 @@ def narrow_csv(tmp_path):
 
 def test_preparation_skips_absent_columns_and_replaces_only_its_own_output(spark, narrow_csv, tmp_path):
     output = tmp_path / "output"
-    (output / "cleaned_games").mkdir(parents=True)
-    (output / "cleaned_games" / "earlier.csv").write_text("game_id\n0\n")
+    OutputFolder.at(spark, output, "earlier run").write_reports({"cleaned_games": spark.range(5)})
     (output / "remarks.txt").write_text("not the job's")
     assert run_command("prepare", "--input", narrow_csv, "--output", output, "--correlation-threshold", 1) == 0
 
@@ -131,6 +131,12 @@ def test_pattern_mining_follows_its_options_and_leaves_nothing_stale(spark, narr
     assert read_report(output, "rule_classifier_metrics").empty
 
 
+def test_a_stream_runs_from_the_command_line(spark, awkward, tmp_path):
+    assert run_command("stream-clean", "--data", awkward.path, "--output", tmp_path) == 0
+    n_updates = len(awkward.table("game_updates")["update_id"].unique())
+    assert spark.read.parquet(str(tmp_path / "cleaned_updates")).count() == n_updates
+
+
 def test_a_missing_input_is_a_message_and_not_a_traceback(spark, tmp_path, capsys):
     assert run_command("cluster", "--input", tmp_path / "absent", "--output", tmp_path / "output") == 1
     assert "There is no input at" in capsys.readouterr().err and not (tmp_path / "output").exists()
