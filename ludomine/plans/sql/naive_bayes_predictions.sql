@@ -7,7 +7,7 @@ model AS (
         var_pop(x_scaled) + 1e-9 * (SELECT max(v) FROM variances) AS v
     FROM training GROUP BY rating_class, feature),
 scores AS (
-    SELECT game_id, candidate, ln(size) - fsum(ln(v) + (x_scaled - m) ** 2 / v) / 2 AS score
+    SELECT game_id, candidate, ln(size) - fsum(if(v = 0, 0, ln(v) + (x_scaled - m) ** 2 / v)) / 2 AS score
     FROM scaled_features JOIN model USING (feature) WHERE split_name = 'test' GROUP BY game_id, candidate, size),
 odds AS (SELECT *, exp(score - max(score) OVER (PARTITION BY game_id)) AS odds FROM scores),
 chances AS (SELECT *, odds.odds / sum(odds.odds) OVER (PARTITION BY game_id) AS p FROM odds)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ludomine.functions.cells import known_text, known_value, to_number
 from ludomine.functions.names import column
@@ -21,6 +21,8 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 LINE_END = "\n"
+MISFIT = "_misfit_record"
+TRUE_WORDS, FALSE_WORDS = ("True", "TRUE", "true"), ("False", "FALSE", "false")
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
@@ -36,28 +38,40 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any origin with every column as text; a file with another header is an error."""
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    """Read CSV files of any origin with every column as text.
+
+    A short record is padded with nulls. A record that runs on after a filled last column, and a
+    file with another header, are errors when they are read.
+    """
+    options = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": MISFIT}
+    header = spark.read.options(**options).csv(path).schema
+    cells = spark.read.options(**options).schema(StructType([*header, StructField(MISFIT, StringType())])).csv(path)
+    complaint = F.concat(F.lit("A CSV record has more fields than the header: "), MISFIT)
+    fits = F.assert_true(F.isnull(MISFIT) | column(header.names[-1]).isNull(), complaint)
+    return cells.where(fits.isNull()).drop(MISFIT)
 
 
-def infer_types(cells: DataFrame, numbers: Iterable[str] = (), texts: Iterable[str] = ()) -> DataFrame:
+def infer_types(cells: DataFrame, numbers: Collection[str] = (), texts: Collection[str] = ()) -> DataFrame:
     """Type a table of text from all of its values, with markers such as NA as null.
 
-    A column becomes bigint or double if all its values are numbers. Columns listed in `numbers` do
-    so regardless and lose the cells that cannot be read; those in `texts` always stay text.
+    A column becomes bigint or double if all its values are numbers, and 1 or 0 if all are True or
+    False. Columns in `numbers` become numeric regardless and lose the cells that cannot be read;
+    those in `texts` always stay text.
     """
-    numbers, texts = set(numbers), set(texts)
     typed = {name: known_text(column(name)) for name in cells.columns}
     tests = {
         name: {
+            "is_boolean": F.bool_and(cell.isin(*TRUE_WORDS, *FALSE_WORDS)),
             "has_text": F.bool_or(cell.isNotNull() & to_number(cell).isNull()),
             "has_fraction": F.bool_or(to_number(cell).isNotNull() & cell.try_cast("bigint").isNull()),
         }
         for name, cell in typed.items()
         if name not in texts
     }
-    for name, has_text, has_fraction in per_column(cells, "name", tests).collect() if tests else ():
-        if name in numbers or not has_text:
+    for name, is_boolean, has_text, has_fraction in per_column(cells, "name", tests).collect() if tests else ():
+        if is_boolean:
+            typed[name] = typed[name].isin(*TRUE_WORDS).cast("int")
+        elif name in numbers or not has_text:
             number = to_number(column(name))
             typed[name] = number if has_fraction else F.when(number.isNotNull(), column(name).try_cast("bigint"))
     return cells.select(*(value.alias(name) for name, value in typed.items()))

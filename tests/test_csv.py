@@ -110,8 +110,8 @@ def test_file_check_names_label_and_target(spark, awkward, files):
 def test_a_foreign_csv_gets_standard_names_and_types(spark, tmp_path):
     lines = [
         "\ufeffKey,Name, YearPublished ,NUM_OWNED,Cat:War,RatingClass,Box.Size,Remark",
-        '9007199254740993,"Two\nlines",1999,junk,1,Low,1.5,NA',
-        "2,007, 2001 ,12,0,,2,fine",
+        '9007199254740993,"Two\nlines",1999,junk,True,Low,1.5,NA',
+        "2,007, 2001 ,12,FALSE,,2,fine",
     ]
     (tmp_path / "export.csv").write_bytes("\r\n".join(lines).encode())
     games = read_catalogue(spark, str(tmp_path / "export.csv"), id_column="key")
@@ -126,6 +126,14 @@ def test_a_foreign_csv_gets_standard_names_and_types(spark, tmp_path):
         read_catalogue(spark, str(tmp_path / "nowhere"))
 
 
+def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path):
+    (tmp_path / "short.csv").write_text("game_id,game_name,rating\n1,Go\n\n2,Hex,Low\n")
+    assert sorted(read_catalogue(spark, str(tmp_path / "short.csv")).collect()) == [(1, "Go", None), (2, "Hex", "Low")]
+    (tmp_path / "long.csv").write_text("game_id,game_name,rating\n1,Go, Go,Low\n")
+    with pytest.raises(Exception, match="more fields than the header: 1,Go, Go,Low"):
+        read_catalogue(spark, str(tmp_path / "long.csv"))
+
+
 def test_repeated_ids_are_refused_unless_rows_are_numbered_instead(spark, tmp_path):
     (tmp_path / "export.csv").write_text("game_id,rating\n7,Low\n7,High\n8,Low\n")
     with pytest.raises(InvalidInputError, match="2 of them have the id 7"):

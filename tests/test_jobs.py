@@ -35,7 +35,9 @@ def test_preparation_skips_absent_columns_and_replaces_only_its_own_output(spark
     output = tmp_path / "output"
     OutputFolder.at(spark, output, "earlier run").write_reports({"cleaned_games": spark.range(5)})
     (output / "remarks.txt").write_text("not the job's")
-    assert run_command("prepare", "--input", narrow_csv, "--output", output, "--correlation-threshold", 1) == 0
+    (tmp_path / "notes.csv").write_text("variable_name,decision,justification,author\nrating,keep,The label.,me\n")
+    options = ("--correlation-threshold", 1, "--notes", tmp_path / "notes.csv")
+    assert run_command("prepare", "--input", narrow_csv, "--output", output, *options) == 0
 
     assert outputs(output) == {
         *("cleaned_games", "reduced_games", "prepared_games", "dataset_summary", "missingness_report"),
@@ -46,6 +48,7 @@ def test_preparation_skips_absent_columns_and_replaces_only_its_own_output(spark
     assert list(read_report(output, "reduced_games")) == [name for name in FEW_COLUMNS if name != "com_weight"]
     assert list(read_report(output, "descriptive_stats").variable_name) == ["num_owned", "num_wish"]
     assert read_report(output, "high_correlation_pairs").empty
+    assert list(read_report(output, "missingness_report").decision.dropna()) == ["keep"]
 
 
 def test_clustering_describes_the_labels_it_writes(spark, tmp_path):
