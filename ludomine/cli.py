@@ -1,19 +1,24 @@
-"""The command line: one subcommand per job and per stream."""
+"""The command line: one subcommand per job and per stream, and one for single queries."""
 
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import logging
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ludomine import plans
 from ludomine.errors import LudomineError
 from ludomine.jobs import basic_models, clustering, ensemble_models, pattern_mining, preparation
 from ludomine.plans.patterns import MiningSettings
 from ludomine.runtime import build_local_session, build_session
+from ludomine.sources.outputs import OutputFolder
 from ludomine.streaming import daily_profile, scoring, upsert
 
 PREVIEW_ROWS = 10
@@ -74,9 +79,33 @@ def build_parser() -> argparse.ArgumentParser:
     for name, stream in STREAMS.items():
         options = command(name, stream, stream.__doc__.splitlines()[0])
         options.add_argument("--data", dest="data_dir", required=True, help="folder with games and game_updates")
+
+    options = command("query", _run_query, "Run one query over a data folder and store its result as Parquet.")
+    options.add_argument("name", choices=queries(), metavar="name", help="one of the queries below")
+    options.add_argument("--data", dest="data_dir", required=True, help="folder of Parquet tables")
+    options.formatter_class = argparse.RawDescriptionHelpFormatter
+    options.epilog = "\n".join(f"{name:27}{query.__doc__}" for name, query in queries().items())
     return parser
 
 
+def queries() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions in `ludomine.plans` that turn a data folder into a DataFrame, by name."""
+    found = {}
+    for module in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
+        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+            is_public = function.__module__ == module.name and not name.startswith("_")
+            hints = function.__annotations__
+            if is_public and "data_dir" in hints and hints["return"] == "DataFrame":
+                found[name] = function
+    return found
+
+
+def _run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
+    query = queries()[name]
+    own_outputs = {"output_dir": output_dir} if "output_dir" in query.__annotations__ else {}
+    return OutputFolder.at(spark, output_dir, name).store(f"{name}.parquet", query(spark, data_dir, **own_outputs))
+
+
 def _mine_patterns(spark: SparkSession, **options: object) -> DataFrame:
     given = {field.name: options.pop(field.name) for field in fields(MiningSettings) if field.name in options}
     return pattern_mining.run(spark, settings=MiningSettings(**given), **options)

@@ -36,15 +36,18 @@ class ColumnRule:
     marked: bool = False
 
     def raw(self) -> Column:
+        """The column as a double, with NaN and infinities as null."""
         return finite(column(self.name).cast("double"))
 
     def is_unknown(self) -> Column:
         return F.lit(False) if self.unknown is None else self.raw() == self.unknown
 
     def marker(self) -> Column:
+        """The 0/1 companion of a `marked` column."""
         return indicator(self.raw().isNull() if self.unknown is None else self.is_unknown())
 
     def repaired(self, fill: float | None = None) -> Column:
+        """The column after this rule, with `fill` wherever it is missing or unknown."""
         value, fill = column(self.name).cast("double"), F.lit(fill).cast("double")
         cases = F.when(value.isNull() | (F.abs(value) >= math.inf), fill)
         if self.unknown is not None:

@@ -52,6 +52,7 @@ class KMeansModel:
         return cls(np.asarray(centres), np.asarray(centres))
 
     def cluster_of(self, point: Column) -> Column:
+        """The number of a point's cluster."""
         return nearest_centre(point, self.centres)
 
     def assign(self, rows: DataFrame) -> DataFrame:

@@ -34,6 +34,7 @@ class Points:
 
     @classmethod
     def of(cls, rows: DataFrame, width: int, n_rows: int) -> Points:
+        """Store `n_rows` rows of (`id`, `x`), where `x` has `width` finite elements."""
         rows = materialise(spread(rows.select("id", "x"), "id"))
         distinct = rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").cast("double").alias("w"))
         return cls(rows, materialise(arrange_for_passes(distinct, n_rows)), width, n_rows)

@@ -30,6 +30,7 @@ class FeatureSpace:
 
     @classmethod
     def of(cls, summaries: Mapping[str, Summary], n_rows: int) -> FeatureSpace:
+        """Median filling and standardisation for every summarised column."""
         return cls(list(summaries), [Scale.standard(summary) for summary in summaries.values()], n_rows)
 
     @classmethod

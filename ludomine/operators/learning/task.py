@@ -93,6 +93,7 @@ class Task:
         return sizes.sum() / (np.count_nonzero(sizes) * np.maximum(sizes, 1))
 
     def scales(self, fit: int) -> list[Scale]:
+        """How each feature is filled and scaled for this fit."""
         return [
             scale.for_flag(self.scale_flags) if name in self.flags else scale
             for name, scale in zip(self.features, self.standard_scales[fit])

@@ -31,6 +31,7 @@ class Itemsets:
         return Itemsets(self.counts.where(is_frequent), self.n_transactions)
 
     def table(self) -> DataFrame:
+        """The sets with their length `n_items` and their `support` as a share of the transactions."""
         return self.counts.select(
             "item_list",
             F.size("item_list").alias("n_items"),

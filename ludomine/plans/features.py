@@ -75,6 +75,7 @@ class ModellingData:
 
     @classmethod
     def of(cls, games: DataFrame) -> ModellingData:
+        """From a raw catalogue."""
         games = repaired(labelled(games))
         return cls(games, FeatureRoles.fit(games))
 
@@ -102,6 +103,7 @@ class ModellingData:
 
 
 def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
+    """From a data folder's catalogue."""
     return ModellingData.of(read_games(spark, data_dir))
 
 

@@ -65,6 +65,7 @@ class GameSpace:
 
     @classmethod
     def of_prepared(cls, games: DataFrame, include_ranks: bool = False) -> GameSpace:
+        """Fit the space on a table that the preparation job has written."""
         return cls(games, _select_features(_summarise_candidates(games, include_ranks)))
 
     @classmethod

@@ -136,12 +136,14 @@ class RuleTrial:
 
     @classmethod
     def split(cls, transactions: DataFrame, label: str = catalogue.RATING) -> RuleTrial:
+        """Hold out a fifth of the games that have a `<label>=` item; `rating` is that item's value."""
         prefix = f"{label}="
         items = transactions.withColumn("item", F.explode("item_list")).where(F.col("item").startswith(prefix))
         rated = items.select(catalogue.ID, "item_list", F.substr("item", F.lit(len(prefix) + 1)).alias("rating"))
         return cls(materialise(splits.random_split(rated, catalogue.ID)), label)
 
     def part(self, split_name: str) -> DataFrame:
+        """The 'train' or the 'test' games."""
         return self.games.where(F.col("split_name") == split_name).select(catalogue.ID, "rating", "item_list")
 
     def predict(self, rules: DataFrame) -> DataFrame:

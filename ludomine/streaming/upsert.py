@@ -49,6 +49,7 @@ class CurrentGames:
         return cls(output, **saved_parameters(output, "games_layout", copy))
 
     def read(self) -> DataFrame:
+        """The stored rows, with their version and bucket."""
         schema = ", ".join(f"{name} {kind}" for name, kind in STORED_TYPES.items())
         return self.output.spark.read.schema(schema).parquet(self.output.path(TABLE))
 

@@ -9,7 +9,7 @@ from ludomine.jobs import basic_models, ensemble_models
 from ludomine.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.awkward_tables import as_games, make_games
-from tests.support.tables import Tables, read_report, write_table
+from tests.support.tables import Tables, assert_same_rows, read_report, write_table
 
 FEW_COLUMNS = ["game_id", "com_weight", "num_owned", "num_wish", "num_comments", "cat_family", "rating"]
 
@@ -140,6 +140,12 @@ def test_a_stream_runs_from_the_command_line(spark, awkward, tmp_path):
     assert spark.read.parquet(str(tmp_path / "cleaned_updates")).count() == n_updates
 
 
+def test_a_single_query_runs_from_the_command_line(spark, awkward, tmp_path):
+    assert run_command("query", "rating_label_audit", "--data", awkward.path, "--output", tmp_path) == 0
+    stored = spark.read.parquet(str(tmp_path / "rating_label_audit.parquet"))
+    assert_same_rows(stored.toArrow(), awkward.sql_table("rating_label_audit"))
+
+
 def test_a_missing_input_is_a_message_and_not_a_traceback(spark, tmp_path, capsys):
     assert run_command("cluster", "--input", tmp_path / "absent", "--output", tmp_path / "output") == 1
     assert "There is no input at" in capsys.readouterr().err and not (tmp_path / "output").exists()
