@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import urlsplit
+from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
@@ -31,11 +32,12 @@ def store(table: DataFrame, purpose: str) -> DataFrame:
 
 
 def locate(path: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a URI or a local path, as Spark spells them."""
-    parts = urlsplit(str(path))
-    if not parts.scheme:
+    """Arrow's file system and path for a path as Spark spells it, which has no percent escapes."""
+    parts = re.fullmatch(r"(\w+):(//[^/]*)?(/.*)", str(path))
+    if not parts:
         return FileSystem.from_uri(os.path.abspath(path))
-    return FileSystem.from_uri(parts._replace(scheme="s3" if parts.scheme == "s3a" else parts.scheme).geturl())
+    scheme, authority, name = parts.groups(default="//")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}{quote(name)}")
 
 
 @contextmanager
