@@ -4,6 +4,9 @@ Documents are tokenised once into compressed blocks. Each block sends its distin
 the owners of their hash ranges. An owner adds them up and answers each block with counts alone, in the order it was
 asked. So the commonest word reaches its owner once per block, no row is shuffled per token, and no table of n-grams is
 ever gathered or broadcast. N-grams are identified by 64-bit hashes.
+
+With millions of blocks and owners, parcels would shrink to single n-grams, and an owner would hear from every block.
+Relays then stand in between: each merges some blocks' parcels for a wide range, and asks the owners like one block.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 
 from ludomine.llm.hashing import scramble
 from ludomine.llm.storage import checkpoint, store
-from ludomine.llm.texts import binary_column, flat_bytes, lower_case_words, text_slices
+from ludomine.llm.texts import binary_column, byte_lengths, flat_bytes, lower_case_words, text_slices
 from ludomine.operators.distributed.batches import batch_of, vector
 from ludomine.operators.distributed.tiles import map_groups
 
@@ -34,8 +37,10 @@ UNSEEN, KEPT, DELETED = 0, 1, 2
 
 BLOCK_BYTES = 6 << 20
 OWNER_TOKENS = 1_200_000
+MAX_DIRECT_OWNERS = 8192
 
 _END_HASH, _START_HASH = np.uint64(1), np.uint64(2)
+_SENDER = ("partition", "block", "role")
 _BLOCK_KEY = "partition int, block int, role int"
 _BLOCKS = f"{_BLOCK_KEY}, n_tokens bigint, doc_ids array<bigint>, lengths array<bigint>, words binary, codes binary"
 _REQUESTS = f"owner bigint, {_BLOCK_KEY}, keys binary, counts binary"
@@ -93,13 +98,27 @@ def count_ngrams(documents: DataFrame, order: int) -> CountedCorpus:
     replies = []
     # One length at a time, so that the disks hold only one of the large shuffles.
     for length in range(1, order + 1):
-        requests = blocks.drop("doc_ids").mapInArrow(partial(_requests, length=length, n_owners=n_owners), _REQUESTS)
-        answered = map_groups(requests, ["owner"], _replies, _REPLIES, n_owners)
+        answered = _answered(blocks.drop("doc_ids"), length, n_owners)
         replies.append(store(answered, "ngram-counts").withColumn("length", F.lit(length)))
     n_distinct = replies[0].agg(F.zeroifnull(F.sum("n_distinct"))).first()[0]
     return CountedCorpus(blocks, reduce(DataFrame.union, replies), order, n_documents, n_tokens, n_distinct)
 
 
+def _answered(blocks: DataFrame, length: int, n_owners: int) -> DataFrame:
+    """The replies to every block about its n-grams of one length."""
+    n_ranges = n_owners if n_owners <= MAX_DIRECT_OWNERS else math.isqrt(n_owners) + 1
+    requests = blocks.mapInArrow(partial(_requests, length=length, n_owners=n_ranges), _REQUESTS)
+    if n_owners <= MAX_DIRECT_OWNERS:
+        return map_groups(requests, ["owner"], _replies, _REPLIES, n_owners)
+
+    relay = ["owner", "relay", "role"]
+    requests = checkpoint(requests.withColumn("relay", F.pmod(F.hash("partition", "block"), F.lit(n_ranges))))
+    merged = map_groups(requests, relay, partial(_relayed_requests, n_owners=n_ranges**2), _REQUESTS)
+    replies = map_groups(merged, ["owner"], _replies, _REPLIES).withColumnRenamed("owner", "answered_by")
+    replies = replies.withColumnsRenamed({"partition": "owner", "block": "relay"})
+    return map_groups(requests.unionByName(replies, allowMissingColumns=True), relay, _relayed_replies, _REPLIES)
+
+
 def _tokenised(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for number, (role, documents) in enumerate(_gathered_by_role(batches, block_bytes)):
         words, n_words = lower_case_words(documents["text"])
@@ -151,37 +170,66 @@ def _requests(batches: Iterable[pa.RecordBatch], length: int, n_owners: int) ->
     for batch in batches:
         for block in (batch.slice(row, 1) for row in range(batch.num_rows)):
             *_, grams = _gram_hashes(block, length)
-            keys, counts = np.unique(grams, return_counts=True)
-            owners = ((keys >> 32) * np.uint64(n_owners) >> 32).astype(np.int64)
-            offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
-            sender = {name: np.repeat(vector(block, name), len(offsets) - 1) for name in ("partition", "block", "role")}
-            parcels = {"keys": binary_column(keys, offsets), "counts": binary_column(counts.astype("<i4"), offsets)}
-            yield batch_of(owner=owners[offsets[:-1]], **sender, **parcels)
+            sender = [block[name][0].as_py() for name in _SENDER]
+            yield _parcels(*np.unique(grams, return_counts=True), n_owners, sender)
+
+
+def _relayed_requests(requests: pa.Table, n_owners: int) -> Iterator[pa.RecordBatch]:
+    keys, gram_ids = np.unique(_numbers(requests, "keys", np.uint64), return_inverse=True)
+    counts = np.bincount(gram_ids, _numbers(requests, "counts"))
+    yield _parcels(keys, counts, n_owners, [requests[name][0].as_py() for name in ("owner", "relay", "role")])
+
+
+def _parcels(keys: np.ndarray, counts: np.ndarray, n_owners: int, sender: list[int]) -> pa.RecordBatch:
+    """Sorted n-grams and their counts, cut into one row per owner."""
+    owners = ((keys >> 32) * np.uint64(n_owners) >> 32).astype(np.int64)
+    offsets = np.append(np.flatnonzero(np.diff(owners, prepend=-1)), len(keys))
+    address = {name: np.full(len(offsets) - 1, part, np.int32) for name, part in zip(_SENDER, sender)}
+    content = {"keys": binary_column(keys, offsets), "counts": binary_column(counts.astype(np.int64), offsets)}
+    return batch_of(owner=owners[offsets[:-1]], **address, **content)
 
 
 def _replies(requests: pa.Table) -> Iterator[pa.RecordBatch]:
-    keys, offsets = flat_bytes(requests["keys"])
-    offsets, roles = offsets // 8, vector(requests, "role")
-    gram_ids = pa.array(keys.view(np.uint64)).dictionary_encode().indices.to_numpy()
-    counts, entry_roles = flat_bytes(requests["counts"])[0].view("<i4"), np.repeat(roles, np.diff(offsets))
-    in_all = np.bincount(gram_ids, counts * (entry_roles != UNSEEN)).astype(np.int64)
-    in_kept = np.bincount(gram_ids, counts * (entry_roles == KEPT)).astype(np.int64)
-
-    deleted_offsets = np.append(0, np.cumsum(np.diff(offsets) * (roles == DELETED)))
-    yield batch_of(
-        **{name: vector(requests, name) for name in ("owner", "partition", "block", "role")},
-        all_counts=binary_column(in_all[gram_ids], offsets),
-        kept_counts=binary_column(in_kept[gram_ids[entry_roles == DELETED]], deleted_offsets),
-        n_distinct=(np.arange(len(roles)) == 0) * np.count_nonzero(in_all),
+    gram_ids = pa.array(_numbers(requests, "keys")).dictionary_encode().indices.to_numpy()
+    counts, roles = _numbers(requests, "counts"), vector(requests, "role").repeat(_parcel_sizes(requests))
+    in_all, in_kept = (np.bincount(gram_ids, counts * own).astype(np.int64) for own in (roles != UNSEEN, roles == KEPT))
+    yield _reply_batch(requests, in_all[gram_ids], in_kept[gram_ids[roles == DELETED]], np.count_nonzero(in_all))
+
+
+def _relayed_replies(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    requests, replies = rows.filter(rows["keys"].is_valid()), rows.filter(rows["keys"].is_null()).sort_by("answered_by")
+    _, gram_ids = np.unique(_numbers(requests, "keys", np.uint64), return_inverse=True)
+    of_deleted = gram_ids if rows["role"][0].as_py() == DELETED else gram_ids[:0]
+    in_all, in_kept = _numbers(replies, "all_counts")[gram_ids], _numbers(replies, "kept_counts")[of_deleted]
+    yield _reply_batch(requests, in_all, in_kept, vector(replies, "n_distinct").sum())
+
+
+def _reply_batch(requests: pa.Table, in_all: np.ndarray, in_kept: np.ndarray, n_distinct: int) -> pa.RecordBatch:
+    """One reply per request. Only deleted blocks are told the kept ones' counts, and one row carries `n_distinct`."""
+    sizes = _parcel_sizes(requests)
+    return batch_of(
+        **{name: vector(requests, name) for name in ("owner", *_SENDER)},
+        all_counts=binary_column(in_all, np.append(0, np.cumsum(sizes))),
+        kept_counts=binary_column(in_kept, np.append(0, np.cumsum(sizes * (vector(requests, "role") == DELETED)))),
+        n_distinct=(np.arange(len(sizes)) == 0) * n_distinct,
     )
 
 
+def _parcel_sizes(requests: pa.Table) -> np.ndarray:
+    return byte_lengths(requests["keys"]) // 8
+
+
+def _numbers(parcels: pa.Table, name: str, kind: type = np.int64) -> np.ndarray:
+    """The 64-bit numbers in all rows of a binary column, end to end."""
+    return flat_bytes(parcels[name])[0].view(kind)
+
+
 def _counted_block(rows: pa.Table, order: int) -> CountedBlock:
     """Owners hold ascending hash ranges, so their replies in a row follow the block's sorted n-grams."""
     block, counts = rows.filter(rows["length"].is_null()), []
     for length, grams in enumerate(_gram_hashes(block, order), 1):
         replies = rows.select(["owner", "counts"]).filter(pc.equal(rows["length"], length)).sort_by("owner")
         _, gram_ids = np.unique(grams, return_inverse=True)
-        counts.append(flat_bytes(replies["counts"])[0].view(np.int64)[gram_ids])
+        counts.append(_numbers(replies, "counts")[gram_ids])
     lengths = block["lengths"][0].values.to_numpy()
     return CountedBlock(block["role"][0].as_py(), block["doc_ids"][0].values, lengths, counts, gram_ids)

@@ -41,8 +41,9 @@ class Counts:
         return (len(seen) - 1, int(math.log2(seen[-1])) if len(seen) > 1 else 0), [1 / (n_distinct + 1), *likelihoods]
 
 
-@pytest.mark.parametrize("order", [1, 3])
-def test_weights_and_scores_equal_the_textbook_model(spark, monkeypatch, order):
+@pytest.mark.parametrize(("order", "direct_owners"), [(1, 1000), (3, 1000), (3, 0)], ids=["1", "3", "3 by relays"])
+def test_weights_and_scores_equal_the_textbook_model(spark, monkeypatch, order, direct_owners):
+    monkeypatch.setattr(ngram_counts, "MAX_DIRECT_OWNERS", direct_owners)
     monkeypatch.setattr(ngram_counts, "OWNER_TOKENS", 1500)
     monkeypatch.setattr(language_model, "MAX_STEPS", 3)
     monkeypatch.setattr(language_model, "TOLERANCE", 0)
