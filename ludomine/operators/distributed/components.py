@@ -17,22 +17,19 @@ from pyspark.sql import functions as F
 
 from ludomine.operators.distributed.batches import batch_of, vector
 from ludomine.operators.distributed.tiles import map_groups
-from ludomine.runtime import materialise
+from ludomine.runtime import lookup_table, materialise, measured
 
 MAX_LOCAL_EDGES = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From (`graph`, `a`, `b`) to (`graph`, `node`, `component`); a component is named by its smallest node."""
-    edges, renamings = materialise(edges), []
-    while True:
-        n_graphs, most_edges = edges.groupBy("graph").count().agg(F.count("*"), F.zeroifnull(F.max("count"))).first()
-        if most_edges <= MAX_LOCAL_EDGES:
-            break
+    (edges, (n_edges,)), renamings = measured(edges, F.count("*")), []
+    while n_edges > MAX_LOCAL_EDGES and edges.groupBy("graph").count().agg(F.max("count")).first()[0] > MAX_LOCAL_EDGES:
         renamings.append(materialise(_new_names(edges, step=len(renamings))))
-        edges = materialise(_contract(edges, renamings[-1]))
+        edges, (n_edges,) = measured(_contract(edges, renamings[-1]), F.count("*"))
 
-    components = map_groups(edges, ["graph"], _finish, "graph int, node bigint, component bigint", n_graphs)
+    components = map_groups(edges, ["graph"], _finish, "graph int, node bigint, component bigint")
     if not renamings:
         return components
     for names in reversed(renamings):
@@ -42,7 +39,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
     smallest = components.groupBy("graph", "component").agg(F.min("node").alias("smallest"))
-    renamed = components.join(smallest, ["graph", "component"])
+    renamed = components.join(lookup_table(smallest), ["graph", "component"])
     return renamed.select("graph", "node", F.col("smallest").alias("component"))
 
 

@@ -65,12 +65,14 @@ def reduce_batches(
     return fold_stored(summaries.toArrow())
 
 
-def arrange_for_passes(table: DataFrame, n_rows: int, group: Column | int = 0, n_groups: int = 1) -> DataFrame:
+def arrange_for_passes(
+    table: DataFrame, n_rows: int, group: Column | int = 0, n_groups: int = 1, min_pieces: int = 1
+) -> DataFrame:
     """Partitions of a size worth a task each, in a row order that does not depend on the input's.
 
     With groups, numbered from 0 and of up to `n_rows` rows each, no partition mixes two of them.
     """
     cores = math.ceil(table.sparkSession.sparkContext.defaultParallelism / n_groups)
-    pieces = max(1, min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
+    pieces = max(min_pieces, min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
     partition = (F.lit(group) * pieces + F.pmod(F.xxhash64("id"), F.lit(pieces))).cast("int")
     return table.repartitionById(n_groups * pieces, partition).sortWithinPartitions("id")

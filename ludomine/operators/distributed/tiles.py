@@ -12,12 +12,12 @@ from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ludomine.runtime import broadcast_if_small, materialise, shuffle_partitions
+from ludomine.runtime import broadcast_if_small, measured, shuffle_partitions
 
 PIECE_ROWS = 4096
 TASKS_PER_CORE = 2
@@ -25,6 +25,11 @@ TASKS_PER_CORE = 2
 Batches = Iterable[pa.RecordBatch]
 
 
+def most_tasks(spark: SparkSession) -> int:
+    """How many tasks to deal heavy kernels to."""
+    return max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def map_groups(
     table: DataFrame,
     keys: Sequence[str],
@@ -41,8 +46,7 @@ def map_groups(
     """
     spark, struct = table.sparkSession, StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
-    most_tasks = max(shuffle_partitions(spark), TASKS_PER_CORE * spark.sparkContext.defaultParallelism)
-    n_tasks = min(most_tasks, max(n_groups, 1))
+    n_tasks = min(most_tasks(spark), max(n_groups, 1))
     first_task = F.hash(F.floor(F.col(keys[0]) / n_tasks), *keys[1:])
     task = F.pmod(first_task.cast("bigint") + F.col(keys[0]) + part, F.lit(n_tasks)).cast("int")
 
@@ -76,14 +80,12 @@ def map_tiles(
     rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(
         members.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
     )
-    sizes = materialise(
-        rows.groupBy(*keys).agg(
-            _pieces(F.count_if(is_probe), probe_rows or PIECE_ROWS).alias("_probe_pieces"),
-            _pieces(F.count_if(~is_probe), member_rows or PIECE_ROWS).alias("_member_pieces"),
-        )
+    sizes = rows.groupBy(*keys).agg(
+        _pieces(F.count_if(is_probe), probe_rows or PIECE_ROWS).alias("_probe_pieces"),
+        _pieces(F.count_if(~is_probe), member_rows or PIECE_ROWS).alias("_member_pieces"),
     )
     tiles_of_key = F.col("_probe_pieces") * F.col("_member_pieces")
-    n_hot_keys, n_tiles = sizes.agg(F.count_if(tiles_of_key > 1), F.zeroifnull(F.sum(tiles_of_key))).first()
+    sizes, (n_hot_keys, n_tiles) = measured(sizes, F.count_if(tiles_of_key > 1), F.zeroifnull(F.sum(tiles_of_key)))
     tile_no = 0
     if n_hot_keys:
         rows = (

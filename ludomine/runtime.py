@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -87,6 +87,15 @@ def materialise(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def measured(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """`materialise` a table, and take numeric aggregates of it on the way instead of in further jobs."""
+    observed = table.observe("figures", *(aggregate.alias(str(number)) for number, aggregate in enumerate(aggregates)))
+    stored = materialise(observed)
+    # An `Observation` would wait for a listener event, which a busy application may drop.
+    figures = observed._jdf.queryExecution().observedMetrics().apply("figures")
+    return stored, [figures.get(number) for number in range(len(aggregates))]
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table in executor memory for the length of an iterative fit."""
@@ -107,8 +116,8 @@ def broadcast_if_small(table: DataFrame, n_rows: int) -> DataFrame:
 
 def lookup_table(table: DataFrame) -> DataFrame:
     """Compute and count a table with one row per key, so that joins to it are broadcast only if it is small."""
-    stored = materialise(table)
-    return broadcast_if_small(stored, stored.count())
+    stored, (n_rows,) = measured(table, F.count("*"))
+    return broadcast_if_small(stored, n_rows)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludomine import runtime
+from ludomine.operators.distributed import components
 from ludomine.operators.patterns.transactions import gather
 from ludomine.plans import features, forecasts, ingest, patterns
 from tests.support.tables import assert_same_rows
@@ -43,18 +44,32 @@ def test_a_game_with_countless_tags_is_cut_before_the_shuffle(spark, plan_of):
     assert re.search(r"WindowGroupLimit .* 60, Partial", plan_of(gather(pairs, "game", "tag")))
 
 
-def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, plan_of, monkeypatch):
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """A session for which 30,000 rows are a large table."""
     monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 10)
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    return session
+
+
+def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(without_broadcasts, plan_of):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    facts = session.range(0, 30_000, 1, 8).select(key.alias("key"), F.md5(F.hex("id")))
-    lookup = runtime.lookup_table(session.range(30_000).toDF("key"))
+    facts = without_broadcasts.range(0, 30_000, 1, 8).select(key.alias("key"), F.md5(F.hex("id")))
+    lookup = runtime.lookup_table(without_broadcasts.range(30_000).toDF("key"))
     assert "skew=true" in plan_of(facts.join(lookup, "key"))
 
 
+def test_a_giant_component_is_split_when_it_is_renamed(without_broadcasts, plan_of, monkeypatch):
+    monkeypatch.setattr(components, "MAX_LOCAL_EDGES", 29_000)
+    partner = F.when(F.col("id") % 2 == 0, F.col("id") + 2).otherwise(-F.col("id"))
+    edges = without_broadcasts.range(0, 30_000, 1, 8).select(F.lit(0), "id", partner).toDF("graph", "a", "b")
+    assert "skew=true" in plan_of(components.connected_components(edges))
+
+
 def test_results_are_the_same_when_nothing_may_be_broadcast(spark, awkward, monkeypatch):
     monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 0)
     session = spark.newSession()
