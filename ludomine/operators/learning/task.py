@@ -103,12 +103,12 @@ class Task:
         """(`fit`, `id`, `y`, `x`): each row once for every fit that it trains, scaled for that fit."""
         return self._scaled(_training_copies(self.rows, fits))
 
-    def training_for_passes(self) -> DataFrame:
-        """The `training` rows of all fits, arranged for an iterative learner: one fit to a partition."""
-        fits = self.trainable_fits
+    def training_for_passes(self, fits: Sequence[int] | None = None, min_pieces: int = 1) -> DataFrame:
+        """The `training` rows, by default of all fits, arranged for an iterative learner: one fit to a partition."""
+        fits = self.trainable_fits if fits is None else fits
         copies = _training_copies(self.rows, fits)
         place = F.array_position(F.lit(list(fits)).cast("array<int>"), F.col("fit")) - 1
-        return self._scaled(arrange_for_passes(copies, self.n_training(FINAL), place, max(len(fits), 1)))
+        return self._scaled(arrange_for_passes(copies, self.n_training(FINAL), place, max(len(fits), 1), min_pieces))
 
     def held_out(self, fits: Sequence[int]) -> DataFrame:
         """(`fit`, `id`, `y`, `x`): the rows on which each fit is scored, scaled for that fit."""

@@ -36,6 +36,14 @@ class Learner(Protocol):
         """
 
 
+class Export(NamedTuple):
+    """One fitted model apart from its task: parameters that JSON can hold, and tables for what may be large."""
+
+    kind: str
+    parameters: dict
+    tables: Mapping[str, DataFrame]
+
+
 @dataclass(frozen=True)
 class Tuned:
     """A learner with `fold_scores[setting][fold]`: macro-F1 for classes, else the squared error or its root."""
