@@ -22,7 +22,7 @@ from ludomine.runtime import small_table
 
 PROBABILITIES = tuple(f"p_{name}" for name in RATING_CLASSES)
 STANDARD_NEIGHBOURS = knn.NeighbourSetting(k=15, p=EUCLIDEAN, weighting="distance")
-TARGET_RECALL = 0.96
+TARGET_RECALL = 0.94
 
 
 def rating_predictions(model: Tuned) -> DataFrame:
@@ -87,19 +87,19 @@ def knn_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the number of neighbours, the metric and the weighting, and mark the best."""
     model = tune(knn.NearestNeighbours(_task(spark, data_dir).with_scaled_flags()))
-    return small_table(
-        spark,
-        [(*setting, score, setting == model.setting) for setting, score in zip(knn.NEIGHBOUR_GRID, model.cv_scores)],
-        "k int, p int, weighting string, cv_f1_macro double, is_best boolean",
-    )
+    rows = [
+        (*setting, score, score is not None and setting == model.setting)
+        for setting, score in zip(knn.NEIGHBOUR_GRID, model.cv_scores)
+    ]
+    return small_table(spark, rows, "k int, p int, weighting string, cv_f1_macro double, is_best boolean")
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find most of each held-out game's 15 nearest training games while searching far fewer cells."""
     task = _task(spark, data_dir).with_scaled_flags()
     index, probes = knn.training_index(task, [FINAL], STANDARD_NEIGHBOURS.k), knn.as_probes(task.held_out([FINAL]))
-    reach = index.reach_for_recall(probes, task.n_held_out(FINAL), TARGET_RECALL)
-    return index.search(probes, reach=reach).select(
+    n_cells = index.cells_for_recall(probes, task.n_held_out(FINAL), TARGET_RECALL)
+    return index.search_nearest_cells(probes, n_cells).select(
         F.col("id").alias(catalogue.ID),
         "neighbour_no",
         "neighbour_id",

@@ -7,6 +7,11 @@ from ludomine.plans import classifiers, clustering
 from tests.support import brute_force
 
 
+def as_table(spark, points):
+    rows = [(0, number, point.tolist(), 0.0) for number, point in enumerate(points)]
+    return spark.createDataFrame(rows, "space int, id bigint, x array<double>, y double")
+
+
 @pytest.mark.parametrize(("p", "tree_cells", "n_lower_levels"), [(1, 100, 0), (2, 2, 2)])
 def test_search_is_exact_on_a_lattice_full_of_ties(spark, tiny_tasks, monkeypatch, p, tree_cells, n_lower_levels):
     monkeypatch.setattr(cells, "TREE_CELLS", tree_cells)
@@ -14,16 +19,27 @@ def test_search_is_exact_on_a_lattice_full_of_ties(spark, tiny_tasks, monkeypatc
     members = np.vstack([random.integers(0, 6, (400, 4)), np.zeros((200, 4)), [[1e6, 0, 0, 0]]])
     probes = np.vstack([random.integers(-1, 7, (150, 4)), np.zeros((60, 4)), [[0, -1e6, 0, 0]]])
 
-    def table(points):
-        rows = [(0, number, point.tolist(), 0.0) for number, point in enumerate(points)]
-        return spark.createDataFrame(rows, "space int, id bigint, x array<double>, y double")
-
-    index = NeighbourIndex.build(table(members), width=4, k=7)
-    found = index.search(table(probes), p).toPandas().pivot(index="id", columns="neighbour_no")
+    index = NeighbourIndex.build(as_table(spark, members), width=4, k=7)
+    found = index.search(as_table(spark, probes), p).toPandas().pivot(index="id", columns="neighbour_no")
     pairwise = brute_force.distances(probes, members, p)
     assert len(index.cells.lower_levels) == n_lower_levels and index.members.select("cell").distinct().count() > 4
     np.testing.assert_array_equal(found.neighbour_id, pairwise.argsort(axis=1, kind="stable")[:, :7])
     np.testing.assert_allclose(found.distance, np.sort(pairwise, axis=1)[:, :7])
+    visits = index.cells.nearest_visits(as_table(spark, probes), n_cells=2).groupBy("id").count()
+    assert [row["count"] for row in visits.collect()] == [2] * len(probes)
+
+
+def test_approximate_search_visits_far_fewer_cells_than_the_exact_one(spark, monkeypatch):
+    monkeypatch.setattr(cells, "CELL_ROWS", 50)
+    members, probes = np.split(np.random.default_rng(0).normal(size=(5400, 8)), [5000])
+    index = NeighbourIndex.build(as_table(spark, members), width=8, k=15)
+    n_cells = index.cells_for_recall(as_table(spark, probes), len(probes), classifiers.TARGET_RECALL)
+    found = index.search_nearest_cells(as_table(spark, probes), n_cells).toPandas()
+
+    radii = np.sort(brute_force.distances(probes, members), axis=1)[:, 14]
+    unavoidable_visits = sum(len(visited) for visited, *_ in index.cells.top.reach(probes, radii, p=2))
+    assert len(found) == 15 * len(probes) and (found.distance <= radii[found.id] + 1e-9).mean() >= 0.9
+    assert n_cells * len(probes) < unavoidable_visits / 2
 
 
 def test_k_distances_count_the_game_itself_and_its_copies(awkward, tiny_tasks):
