@@ -12,6 +12,7 @@ from ludomine.operators.patterns.rules import derive_rules
 from ludomine.operators.patterns.transactions import ItemScheme
 from ludomine.plans import patterns
 from ludomine.plans.patterns import MiningSettings, RuleTrial
+from ludomine.plans.reports import ITEMSETS
 from ludomine.runtime import concurrently, materialise, small_table
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_catalogue, table_path
@@ -41,14 +42,15 @@ def run(
     rules = materialise(derive_rules(itemsets.at_least(settings.rule_support), lowest_confidence))
     working_rules = rules.where(F.col("confidence") >= settings.working_confidence)
     listed = patterns.itemsets_by_support(itemsets, settings.supports)
+    strongest = patterns.rules_by_confidence(rules, settings)
 
     (metrics, confusion), n_patterns, n_rules, *_ = concurrently(
         spark,
         lambda: patterns.score_rule_predictions({"all": trial.predict(working_rules)}),
         lambda: dict(listed.groupBy("min_sup").count().collect()),
         lambda: patterns.count_rules(rules, settings),
-        lambda: output.write_report_per("min_sup", "frequent_itemsets", listed),
-        lambda: output.write_report_per("min_conf", "association_rules", patterns.rules_by_confidence(rules, settings)),
+        lambda: output.write_report_per("min_sup", "frequent_itemsets", ITEMSETS.ordered(listed)),
+        lambda: output.write_report_per("min_conf", "association_rules", strongest.orderBy("min_conf", "place")),
         lambda: output.write_reports({"rule_histograms": patterns.histograms_of_rules(working_rules)}),
     )
     rule_columns = ", ".join(f"`n_rules_minconf_{100 * level:g}` bigint" for level in n_rules)

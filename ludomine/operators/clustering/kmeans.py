@@ -2,13 +2,12 @@
 
 Spark ML fits one start per job sequence and cannot begin from given centres. Here all starts of all
 k advance in the same scan, so a grid of 220 runs costs about as many scans as one run. Each start is
-first settled on the micro-clusters, which leaves only a few scans of the whole table.
+first settled on the micro-clusters, which shortens its run to convergence on the whole table.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from ludomine.functions.cells import zero_below
 from ludomine.functions.draws import SEED
 from ludomine.functions.vectors import DISTANCE_TOLERANCE, constant, distance
-from ludomine.operators.clustering.micro_clusters import MicroClusters, average_around
+from ludomine.operators.clustering.micro_clusters import MicroClusters, average_around, condense
 from ludomine.operators.clustering.points import Points, nearest_centre
 from ludomine.operators.distributed.batches import matrix, slices, vector
 from ludomine.operators.distributed.passes import reduce_batches
@@ -28,11 +27,10 @@ from ludomine.runtime import cached
 
 N_STARTS = 20
 OPTIONS_PER_CENTRE = 8
+MICRO_CLUSTERS_PER_CENTRE = 4
 MAX_ROUNDS = 300
-# A run ends when a round gains less than this share of its inertia,
+# A run ends when a round gains less than this share of its inertia.
 TOLERANCE = 1e-5
-# or when this many more rounds at its present pace would not catch up with the best run.
-PATIENCE = 10
 STRIP_ROWS = 512
 
 # For each k, an array indexed by run, cluster and coordinate.
@@ -66,9 +64,10 @@ class KMeansModel:
 
 
 def fit_best_of_starts(
-    points: Points, summary: MicroClusters, ks: Iterable[int], n_starts: int = N_STARTS, seed: int = SEED
+    points: Points, ks: Sequence[int], n_starts: int = N_STARTS, seed: int = SEED
 ) -> dict[int, KMeansModel]:
     """For each k that the distinct points allow, the clustering with the lowest inertia of `n_starts`."""
+    summary = condense(points, at_least=MICRO_CLUSTERS_PER_CENTRE * max(ks, default=0))
 
     def on_summary(centres: Stacks) -> Stacks:
         return {k: _sums(summary.means, summary.weights, stack) for k, stack in centres.items()}
@@ -81,11 +80,11 @@ def fit_best_of_starts(
     starts = {
         k: np.stack([_spread_out_start(summary, k, np.random.default_rng([seed, k, run])) for run in range(n_starts)])
         for k in ks
-        if 0 < k <= len(summary)
+        if 0 < k <= points.n_distinct
     }
-    settled = _converge(starts, on_summary, patience=math.inf)
+    settled = _converge(starts, on_summary)
     with cached(points.distinct.select("x", "w")) as table:
-        finished = _converge({k: runs.means for k, runs in settled.items()}, partial(on_table, table), PATIENCE)
+        finished = _converge({k: runs.means for k, runs in settled.items()}, partial(on_table, table))
     return {k: runs.best() for k, runs in finished.items()}
 
 
@@ -112,7 +111,7 @@ class _Runs:
         self.inertia = np.full(len(starts), np.inf)
         self.active = np.arange(len(starts))
 
-    def advance(self, sums: np.ndarray, patience: float) -> None:
+    def advance(self, sums: np.ndarray) -> None:
         """Take in the active runs' sums. A run that would lose a cluster ends as it was."""
         is_whole = (sums[..., -2] > 0).all(axis=1)
         runs, sums = self.active[is_whole], sums[is_whole]
@@ -120,21 +119,21 @@ class _Runs:
         inertia = np.maximum((sums[..., -1] - (means * sums[..., :-2]).sum(axis=2)).sum(axis=1), 0)
         gain = self.inertia[runs] - inertia
         self.centres[runs], self.means[runs], self.inertia[runs] = self.means[runs], means, inertia
-        self.active = runs[gain > np.maximum(TOLERANCE * inertia, (inertia - self.inertia.min()) / patience)]
+        self.active = runs[gain > TOLERANCE * inertia]
 
     def best(self) -> KMeansModel:
         run = self.inertia.argmin()
         return KMeansModel(self.centres[run], self.means[run])
 
 
-def _converge(starts: Stacks, add_up: Callable[[Stacks], Stacks], patience: float) -> dict[int, _Runs]:
+def _converge(starts: Stacks, add_up: Callable[[Stacks], Stacks]) -> dict[int, _Runs]:
     state = {k: _Runs(stack) for k, stack in starts.items()}
     for _ in range(MAX_ROUNDS):
         moving = {k: runs.means[runs.active] for k, runs in state.items() if len(runs.active)}
         if not moving:
             break
         for k, sums in add_up(moving).items():
-            state[k].advance(sums, patience)
+            state[k].advance(sums)
     return state
 
 

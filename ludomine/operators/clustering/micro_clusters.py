@@ -1,8 +1,8 @@
-"""A summary of all points as at most `N_MICRO_CLUSTERS` weighted means.
+"""A summary of all points as a fixed number of weighted means.
 
 Seeds are drawn in a few rounds with odds that grow with the squared distance to the seeds so far
 (Bahmani et al., "Scalable k-means++", 2012), so small remote groups get micro-clusters of their own.
-K-means picks its starts on this summary, and Ward clustering builds its upper levels on it.
+K-means picks its starts on this summary.
 """
 
 from __future__ import annotations
@@ -27,20 +27,18 @@ AVERAGING_ROUNDS = 2
 
 @dataclass(frozen=True)
 class MicroClusters:
-    """The points nearest to `seeds[i]` number `weights[i]` and average `means[i]`."""
+    """Micro-cluster i has `weights[i]` points, which average `means[i]`."""
 
-    seeds: np.ndarray
     means: np.ndarray
     weights: np.ndarray
-    is_exact: bool
 
     def __len__(self) -> int:
         return len(self.weights)
 
 
-def condense(points: Points, seed: int = SEED) -> MicroClusters:
+def condense(points: Points, at_least: int = 0, seed: int = SEED) -> MicroClusters:
     """Summarise the points. If there are fewer distinct ones than micro-clusters, nothing is lost."""
-    per_round = N_MICRO_CLUSTERS // SEEDING_ROUNDS
+    per_round = max(N_MICRO_CLUSTERS, at_least) // SEEDING_ROUNDS
     draws = F.array(*(uniform(F.col("id"), seed + round_no) for round_no in range(SEEDING_ROUNDS)))
     table = points.distinct.withColumn("draws", draws)
 
@@ -58,7 +56,7 @@ def condense(points: Points, seed: int = SEED) -> MicroClusters:
 
     means = np.empty((0, points.width))
     if not points.n_rows:
-        return MicroClusters(means, means, np.empty(0), is_exact=True)
+        return MicroClusters(means, np.empty(0))
     for round_no in range(SEEDING_ROUNDS):
         winners = reduce_batches(table, partial(race, round_no=round_no, seeds=means), keep_first)["winners"]
         means, is_exact = np.vstack([means, winners[:, 1:]]), len(winners) < per_round
@@ -66,8 +64,8 @@ def condense(points: Points, seed: int = SEED) -> MicroClusters:
             break
     for _ in range(1 if is_exact else AVERAGING_ROUNDS):
         moved, weights = average_around(points.distinct, means)
-        seeds, means, weights = means[weights > 0], moved[weights > 0], weights[weights > 0]
-    return MicroClusters(seeds, means, weights, is_exact)
+        means, weights = moved[weights > 0], weights[weights > 0]
+    return MicroClusters(means, weights)
 
 
 def average_around(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,13 +73,13 @@ def average_around(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray,
 
     def add_up(batch: pa.RecordBatch) -> list[tuple[str, np.ndarray]]:
         x = matrix(batch)
-        return [("sums", cluster_sums(x, vector(batch, "w"), nearest_centres(x, centres), len(centres)))]
+        return [("sums", _cluster_sums(x, vector(batch, "w"), nearest_centres(x, centres), len(centres)))]
 
     sums = reduce_batches(points, add_up)["sums"]
     weights = sums[:, -1:]
     return np.divide(sums[:, :-1], weights, out=centres.copy(), where=weights > 0), weights[:, 0]
 
 
-def cluster_sums(x: np.ndarray, weights: np.ndarray, labels: np.ndarray, n_clusters: int) -> np.ndarray:
+def _cluster_sums(x: np.ndarray, weights: np.ndarray, labels: np.ndarray, n_clusters: int) -> np.ndarray:
     """One row per cluster: the weighted sum of its points, then its weight."""
     return np.column_stack([np.bincount(labels, values, n_clusters) for values in (*(x.T * weights), weights)])

@@ -14,7 +14,7 @@ from ludomine.operators.distributed.batches import vectorised
 from ludomine.operators.distributed.ordering import with_position
 from ludomine.operators.distributed.passes import arrange_for_passes
 from ludomine.operators.spatial.distances import nearest_centres
-from ludomine.runtime import lookup_table, materialise, spread
+from ludomine.runtime import lookup_table, materialise, measured, spread
 
 NOISE = -1
 MAX_HOT_POINTS = 10_000
@@ -31,13 +31,15 @@ class Points:
     distinct: DataFrame
     width: int
     n_rows: int
+    n_distinct: int
 
     @classmethod
     def of(cls, rows: DataFrame, width: int, n_rows: int) -> Points:
         """Store `n_rows` rows of (`id`, `x`), where `x` has `width` finite elements."""
         rows = materialise(spread(rows.select("id", "x"), "id"))
         distinct = rows.groupBy("x").agg(F.min("id").alias("id"), F.count("*").cast("double").alias("w"))
-        return cls(rows, materialise(arrange_for_passes(distinct, n_rows)), width, n_rows)
+        distinct, (n_distinct,) = measured(arrange_for_passes(distinct, n_rows), F.count("*"))
+        return cls(rows, distinct, width, n_rows, n_distinct)
 
     def for_all_rows(self, per_point: DataFrame) -> DataFrame:
         """Hand the columns of a stored table of distinct points on to every row that lies at each point.
@@ -55,13 +57,15 @@ def nearest_centre(point: Column, centres: np.ndarray) -> Column:
     return vectorised(partial(nearest_centres, centres=centres), "int")(point)
 
 
-def with_labellings(table: DataFrame, clusters: Mapping[int, Column]) -> DataFrame:
-    """Repeat each row for every `labelling`, with its `cluster` there."""
-    labellings = [
-        F.struct(F.lit(labelling).alias("labelling"), cluster.alias("cluster"))
-        for labelling, cluster in clusters.items()
-    ]
-    return table.select("*", F.inline(F.array(*labellings).cast("array<struct<labelling: int, cluster: bigint>>")))
+def labellings(clusters: Mapping[int, Column]) -> Column:
+    """The column `clusters`, which maps each labelling to the row's cluster there."""
+    entries = (part for labelling, cluster in clusters.items() for part in (F.lit(labelling), cluster))
+    return F.create_map(*entries).cast("map<int, bigint>").alias("clusters")
+
+
+def per_labelling(table: DataFrame) -> DataFrame:
+    """Repeat each row for every entry of its `clusters`, as `labelling` and `cluster`."""
+    return table.select("*", F.explode("clusters").alias("labelling", "cluster")).drop("clusters")
 
 
 def number_clusters(labels: DataFrame, order_by: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import itertools
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
@@ -11,17 +15,16 @@ from ludomine.functions.vectors import name_at
 from ludomine.operators import splits
 from ludomine.operators.clustering import grids, kmeans, silhouette, ward
 from ludomine.operators.clustering.dbscan import DensityGrid, Neighbourhoods, dbscan, k_distance_curves
-from ludomine.operators.clustering.micro_clusters import condense
-from ludomine.operators.clustering.points import NOISE, number_clusters
+from ludomine.operators.clustering.points import NOISE, number_clusters, per_labelling
 from ludomine.operators.clustering.space import profiles
-from ludomine.operators.clustering.validity import Clusters, centroid_indices
+from ludomine.operators.clustering.validity import Clusters, adjusted_rand, centroid_indices
 from ludomine.operators.distributed.quantiles import summarise_columns
 from ludomine.operators.profiling import value_counts
 from ludomine.operators.scaling import scaled_by_index
 from ludomine.plans.game_space import N_SEGMENTS, GameSpace, verdict_by_name, verdict_by_values
 from ludomine.plans.labels import with_rating_class
 from ludomine.plans.preparation import prepared
-from ludomine.runtime import concurrently, small_table
+from ludomine.runtime import concurrently, materialise, small_table
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games
 
@@ -58,7 +61,12 @@ def _family_clusters(spark: SparkSession, data_dir: str) -> Clusters:
         .groupBy(F.col("cluster_id").cast("bigint").alias("cluster"), "x")
         .agg(F.min("id").alias("id"), F.count("*").cast("double").alias("w"), F.lit(0).alias("labelling"))
     )
-    return Clusters.of(members, len(families.space.features))
+    return Clusters.of(materialise(members), len(families.space.features))
+
+
+def _segments(fitted: GameSpace, model: kmeans.KMeansModel) -> Clusters:
+    labels = {"labelling": F.lit(0), "cluster": model.cluster_of(F.col("x")).cast("bigint")}
+    return Clusters.of(materialise(fitted.points.distinct.withColumns(labels)), fitted.points.width)
 
 
 def _silhouette_report(by_cluster: DataFrame) -> DataFrame:
@@ -99,16 +107,14 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run k-means from 20 starts for each k from 2 to 12, measure the results and choose k."""
-    points = _game_space(spark, data_dir).points
-    return grids.search_kmeans(points, condense(points), K_RANGE).table(spark)
+    return grids.search_kmeans(_game_space(spark, data_dir).points, K_RANGE).table(spark)
 
 
 def kmeans_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Divide the games into eight k-means clusters, and write the prepared table with the label added."""
     fitted = _game_space(spark, data_dir)
-    summary = condense(fitted.points)
-    k = min(N_SEGMENTS, len(summary))
-    model = kmeans.fit_best_of_starts(fitted.points, summary, [k])[k] if k else kmeans.KMeansModel.around([[]])
+    k = min(N_SEGMENTS, fitted.points.n_distinct)
+    model = kmeans.fit_best_of_starts(fitted.points, [k])[k] if k else kmeans.KMeansModel.around([[]])
     labels = number_clusters(model.assign(fitted.points.rows).withColumn("labelling", F.lit(k)), "id")
     output = OutputFolder.at(spark, output_dir, "kmeans")
     output.write_reports({"games_with_kmeans_labels": fitted.with_labels(labels, "cluster_kmeans")})
@@ -146,14 +152,13 @@ def dbscan_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def ward_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every game in a minimum-variance hierarchy, cut into 2 to 12 nested clusters."""
     points = _game_space(spark, data_dir).points
-    labels = number_clusters(ward.fit_hierarchy(condense(points), K_RANGE).label(points.rows), "id")
+    labels = number_clusters(per_labelling(points.for_all_rows(ward.cut_hierarchy(points, K_RANGE))), "id")
     return labels.select("labelling", "id", "cluster_id").toDF("k", catalogue.ID, "cluster_id")
 
 
 def ward_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each cut of the minimum-variance hierarchy and choose the number of clusters."""
-    points = _game_space(spark, data_dir).points
-    return grids.search_ward(points, condense(points), K_RANGE).table(spark)
+    return grids.search_ward(_game_space(spark, data_dir).points, K_RANGE).table(spark)
 
 
 def ward_sample_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +194,7 @@ def silhouette_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
 def silhouette_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate, at linear cost, the silhouette of each cluster of the reproducible segmentation."""
     fitted = _game_space(spark, data_dir)
-    members = fitted.segmentation().assign(fitted.points.distinct).withColumn("labelling", F.lit(0))
-    return _silhouette_report(silhouette.estimate_by_cluster(Clusters.of(members, fitted.points.width)))
+    return _silhouette_report(silhouette.estimate_by_cluster(_segments(fitted, fitted.segmentation())))
 
 
 def centroid_validity_indices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,3 +214,31 @@ def cluster_rating_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     share = F.col("n_games") / F.sum("n_games").over(Window.partitionBy("cluster_id"))
     base_rate = F.sum("n_games").over(Window.partitionBy("rating_class")) / fitted.space.n_rows
     return counts.withColumns({"share_of_cluster": share, "lift": share / base_rate})
+
+
+def optional_features_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the reproducible segmentation changes if the language score is kept or the ranks are included."""
+    games, switches = read_games(spark, data_dir), list(itertools.product((False, True), repeat=2))
+
+    def segment(keep_language_ease: bool, include_ranks: bool) -> tuple[list, Column]:
+        fitted = GameSpace.of_raw(games, keep_language_ease, include_ranks)
+        if not fitted.space.features:
+            return [0, None, None, None, None], F.lit(0)
+        model = fitted.segmentation()
+        found = centroid_indices(_segments(fitted, model))
+        figures = found.select("n_clusters", "within_ss", "davies_bouldin", "calinski_harabasz").first()
+        return [len(fitted.space.features), *figures], model.cluster_of(fitted.space.point())
+
+    figures, clusters = zip(*concurrently(spark, *(partial(segment, *switch) for switch in switches)))
+    # Each feature space fills gaps itself, so one table without fills serves all four.
+    labelled = prepared(games, {}, keep_language_ease=True).select(F.array(*clusters).alias("clusters"))
+    overlaps = np.zeros((len(switches), N_SEGMENTS, N_SEGMENTS), np.int64)
+    for labels, n_games in labelled.groupBy("clusters").count().collect():
+        overlaps[np.arange(len(switches)), labels[0], labels] += n_games
+    agreements = (adjusted_rand(table) if n_features else None for table, (n_features, *_) in zip(overlaps, figures))
+    return small_table(
+        spark,
+        [(*switch, *own, agreement) for switch, own, agreement in zip(switches, figures, agreements)],
+        "keep_language_ease boolean, include_ranks boolean, n_features int, n_clusters int, inertia double, "
+        "davies_bouldin double, calinski_harabasz double, adjusted_rand double",
+    )

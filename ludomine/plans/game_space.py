@@ -69,12 +69,12 @@ class GameSpace:
         return cls(games, _select_features(_summarise_candidates(games, include_ranks)))
 
     @classmethod
-    def of_raw(cls, games: DataFrame) -> GameSpace:
+    def of_raw(cls, games: DataFrame, keep_language_ease: bool = False, include_ranks: bool = False) -> GameSpace:
         """Prepare a raw catalogue on the way; cleaning and scaling get their medians from the same scans."""
-        summaries = _summarise_candidates(prepared(games, fills={}))
+        summaries = _summarise_candidates(prepared(games, {}, keep_language_ease), include_ranks)
         fills = {name: summaries[name].median for name in present(games, catalogue.MEDIAN_FILLED)}
         summaries |= {name: summaries[name].after_filling() for name in fills}
-        return cls(prepared(games, fills), _select_features(summaries))
+        return cls(prepared(games, fills, keep_language_ease), _select_features(summaries))
 
     @property
     def rows(self) -> DataFrame:

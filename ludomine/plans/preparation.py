@@ -27,10 +27,11 @@ def cleaned(games: DataFrame, fills: cleaning.Fills | None = None) -> DataFrame:
     return cleaning.clean(games, catalogue.CLEANING_RULES, fit_fills(games) if fills is None else fills)
 
 
-def reduced(cleaned_games: DataFrame) -> DataFrame:
-    """Without free text and without the sparse and redundant columns."""
+def reduced(cleaned_games: DataFrame, keep_language_ease: bool = False) -> DataFrame:
+    """Without free text, the redundant columns and, unless it is asked for, the sparse language score."""
     text = [name for name, kind in cleaned_games.dtypes if kind == "string" and name != catalogue.RATING]
-    return cleaned_games.drop(*text, *catalogue.SPARSE_COLUMNS, *catalogue.REDUNDANT_COLUMNS)
+    sparse = () if keep_language_ease else catalogue.SPARSE_COLUMNS
+    return cleaned_games.drop(*text, *sparse, *catalogue.REDUNDANT_COLUMNS)
 
 
 def with_logs(reduced_games: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def with_logs(reduced_games: DataFrame) -> DataFrame:
     return cleaning.add_log_columns(reduced_games, counts)
 
 
-def prepared(games: DataFrame, fills: cleaning.Fills | None = None) -> DataFrame:
+def prepared(games: DataFrame, fills: cleaning.Fills | None = None, keep_language_ease: bool = False) -> DataFrame:
     """The modelling table: cleaned, reduced and with log columns."""
-    return with_logs(reduced(cleaned(games, fills)))
+    return with_logs(reduced(cleaned(games, fills), keep_language_ease))
 
 
 def cleaning_impact(spark: SparkSession, data_dir: str) -> DataFrame:

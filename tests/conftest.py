@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from ludomine.operators.clustering import micro_clusters, silhouette
+from ludomine.operators.clustering import dbscan, micro_clusters, silhouette
 from ludomine.operators.distributed import components, passes, tiles
 from ludomine.operators.spatial import cells
 from ludomine.runtime import build_local_session
@@ -40,6 +40,7 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(tiles, "PIECE_ROWS", 48)
     monkeypatch.setattr(cells, "CELL_ROWS", 64)
     monkeypatch.setattr(components, "MAX_LOCAL_EDGES", 40)
+    monkeypatch.setattr(dbscan, "FIRST_TURN_PROBES", 4)
     monkeypatch.setattr(silhouette, "BUNDLE_ROWS", 16)
     monkeypatch.setattr(micro_clusters, "N_MICRO_CLUSTERS", 256)
     monkeypatch.setattr(passes, "MIN_PARTITION_ROWS", 200)
