@@ -53,6 +53,9 @@ NUMBERS = tuple(name for name, kind in COLUMN_TYPES.items() if kind != "string"
 FLAGS = ("is_reimplementation", "crowdfunded", *(CATEGORY_PREFIX + category for category in CATEGORIES))
 MEASURES = tuple(name for name in NUMBERS if name not in FLAGS and not name.startswith(RANK_PREFIX))
 
+# Columns that loading and merging add to say where a row came from. Readers drop them.
+PROVENANCE = ("file", "file_id", "record_no", "line_no", "row_id", "source_name", "n_versions")
+
 # Headers under which exports carry a column, in order of preference.
 RATING_HEADERS = (RATING, "RatingClass", "rating_class")
 OTHER_HEADERS = {"game_name": ("name",), FAMILY: ("family",), "crowdfunded": ("kickstarted",)}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from ludomine import catalogue
 from ludomine.errors import MissingColumnError
-from ludomine.functions.cells import log_count, to_flag
+from ludomine.functions.cells import known_text, log_count, to_flag, to_number
 from ludomine.functions.labels import RATING_CLASSES
 from ludomine.functions.names import column, numeric_columns, present
 from ludomine.functions.vectors import assemble, name_at
 from ludomine.operators import splits
 from ludomine.operators.learning.task import FINAL, Task
+from ludomine.operators.profiling import per_column
 from ludomine.operators.scaling import scaled_by_index
-from ludomine.plans.labels import labelled
+from ludomine.plans.labels import label_counts, labelled, with_rating_class
 from ludomine.plans.preparation import repaired
-from ludomine.sources.tables import read_games
+from ludomine.runtime import small_table
+from ludomine.sources.outputs import OutputFolder
+from ludomine.sources.tables import read_catalogue, read_games
 
 
 def target_value(name: str) -> Column:
@@ -27,6 +30,35 @@ def target_value(name: str) -> Column:
     return log_count(column(name)) if name in catalogue.LOG_TARGETS else column(name).cast("double")
 
 
+def as_numbers(games: DataFrame, names: Collection[str]) -> DataFrame:
+    """Convert those of the named columns that are text; cells that are no numbers become null."""
+    texts = (name for name, kind in games.dtypes if kind == "string" and name in names)
+    return games.withColumns({name: to_number(column(name)) for name in texts})
+
+
+def _with_usable_text(games: DataFrame) -> DataFrame:
+    """Convert the text columns that can serve a model, judging by their cells; the others stay text.
+
+    Those are targets and columns with cleaning rules, columns of nothing but numbers, and columns of 0 and 1 in all
+    games with a `rating_class`. A category with other text in it is forced to 0 or 1.
+    """
+    games = as_numbers(games, [*catalogue.REGRESSION_TARGETS, *catalogue.MEDIAN_FILLED])
+    prose = {*catalogue.DESCRIPTIVE_TEXT, catalogue.RATING, "rating_class"}
+    tests = {}
+    for name in (name for name, kind in games.dtypes if kind == "string" and name not in prose):
+        is_known, number = known_text(column(name)).isNotNull(), to_number(column(name))
+        is_flag = F.when(is_known & F.isnotnull("rating_class"), number.isNotNull() & number.isin(0, 1))
+        tests[name] = {"has_text": F.bool_or(is_known & number.isNull()), "is_flag": F.bool_and(is_flag)}
+
+    converted = {}
+    for name, has_text, is_flag in per_column(games, "name", tests).collect() if tests else ():
+        if is_flag or not has_text:
+            converted[name] = to_number(column(name))
+        elif name.startswith(catalogue.CATEGORY_PREFIX):
+            converted[name] = to_flag(to_number(column(name)))
+    return games.withColumns(converted)
+
+
 @dataclass(frozen=True)
 class FeatureRoles:
     """Which columns are features, and which of those are flags or counts taken on a log scale."""
@@ -75,8 +107,8 @@ class ModellingData:
 
     @classmethod
     def of(cls, games: DataFrame) -> ModellingData:
-        """From a raw catalogue."""
-        games = repaired(labelled(games))
+        """From a raw catalogue, whose columns may be text."""
+        games = repaired(labelled(_with_usable_text(with_rating_class(games))))
         return cls(games, FeatureRoles.fit(games))
 
     def table(self) -> DataFrame:
@@ -107,6 +139,35 @@ def modelling_data(spark: SparkSession, data_dir: str) -> ModellingData:
     return ModellingData.of(read_games(spark, data_dir))
 
 
+def input_counts(games: DataFrame, data: ModellingData) -> DataFrame:
+    """One row: the games that modelling keeps and drops, and its features by role."""
+    n_features, n_binary = len(data.roles.features), len(data.roles.binary)
+    return small_table(
+        games.sparkSession,
+        [(*label_counts(games), n_features, n_features - n_binary, n_binary)],
+        "n_rows_kept bigint, n_rows_dropped bigint, n_features int, n_numeric_features int, n_binary_features int",
+    )
+
+
+def model_features(
+    spark: SparkSession, input_path: str, output_dir: str | None = None, id_column: str | None = catalogue.ID
+) -> DataFrame:
+    """List the features that the model jobs would make of a table, which may be all text, one row per value."""
+    games = read_catalogue(spark, input_path, id_column, keep_text=True)
+    data, output = ModellingData.of(games), OutputFolder.at(spark, output_dir, "model-features")
+    output.write_reports({"input_counts": input_counts(games, data)})
+    cells = data.games.select(catalogue.ID, "rating_class", F.posexplode(data.roles.values()).alias("index", "x"))
+    roles = ["binary" if name in data.roles.binary else "numeric" for name in data.roles.features]
+    described = cells.select(
+        F.col(catalogue.ID).alias(id_column or catalogue.ID),
+        name_at(data.roles.features, F.col("index")).alias("feature"),
+        name_at(roles, F.col("index")).alias("feature_role"),
+        "rating_class",
+        F.col("x").cast("double"),
+    )
+    return output.store("features", described)
+
+
 def supervised_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the labelled feature table: placeholders as null, counts on a log scale, leaking columns out."""
     return modelling_data(spark, data_dir).table()

@@ -9,25 +9,34 @@ from ludomine import catalogue
 from ludomine.functions.cells import known_text, to_flag, to_identifier, to_number
 from ludomine.functions.names import column
 from ludomine.functions.vectors import name_at
-from ludomine.runtime import concurrently, small_table
+from ludomine.runtime import concurrently, materialise, small_table
 from ludomine.sources import csv_records
 from ludomine.sources.csv_files import read_csv
 from ludomine.sources.outputs import OutputFolder
-from ludomine.sources.tables import read_games, read_table
+from ludomine.sources.tables import GAMES_TABLE, read_games, read_table
 
 
-def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read CSV exports with differing headers into one typed table, and set broken records aside."""
-    records = read_table(spark, data_dir, "game_csv")
+def with_typed_cells(cells: DataFrame) -> DataFrame:
+    """Turn the catalogue's id and numbers from text into their types; what cannot be read becomes null."""
+    numbers = {name: to_number(F.col(name)) for name in catalogue.NUMBERS}
+    return cells.withColumns({**numbers, catalogue.ID: to_identifier(F.col(catalogue.ID))})
+
+
+def checked_records(records: DataFrame, separators: str = "") -> DataFrame:
+    """Every CSV data record, parsed once and stored: its `verdict` and either its typed values or its text."""
     headers = {name: (name,) for name in catalogue.COLUMN_TYPES} | {catalogue.RATING: catalogue.RATING_HEADERS}
-    converted = {name: to_number(F.col(name)) for name in catalogue.NUMBERS}
-    converted[catalogue.ID] = to_identifier(F.col(catalogue.ID))
+    return materialise(with_typed_cells(csv_records.with_cells(records, headers, separators)))
+
 
+def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Read CSV exports with differing headers into one typed table, and set broken records aside."""
+    checked = checked_records(read_table(spark, data_dir, "game_csv")).withColumnRenamed("verdict", "reason")
+    is_accepted = F.col("reason") == csv_records.ACCEPTED
     output = OutputFolder.at(spark, output_dir, "csv-ingest")
     games, _ = concurrently(
         spark,
-        lambda: output.store("games", csv_records.accepted_cells(records, headers).withColumns(converted)),
-        lambda: output.store("rejected_records", csv_records.rejected_records(records)),
+        lambda: output.store(GAMES_TABLE, checked.where(is_accepted).drop("reason", "record_text")),
+        lambda: output.store("rejected_records", checked.where(~is_accepted).drop(*catalogue.COLUMN_TYPES)),
     )
     return games
 

@@ -6,11 +6,15 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from ludomine.errors import InvalidInputError
 from ludomine.functions.cells import known_text, known_value, to_number
 from ludomine.functions.names import column
 from ludomine.operators.profiling import per_column
+from ludomine.runtime import measured
+from ludomine.sources import csv_records
+from ludomine.sources.csv_lines import read_csv_records
 
 # Spark's defaults would trim white space and treat backslashes as escapes.
 DIALECT = {
@@ -21,8 +25,12 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 LINE_END = "\n"
-MISFIT = "_misfit_record"
 TRUE_WORDS, FALSE_WORDS = ("True", "TRUE", "true"), ("False", "FALSE", "false")
+_COMPLAINTS = {
+    csv_records.BROKEN_QUOTING: "has a quote that is not closed properly",
+    csv_records.NO_HEADER: "stands under no readable header",
+    csv_records.TOO_MANY_FIELDS: "has more fields than the header",
+}
 
 
 def write_csv(table: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
@@ -38,17 +46,24 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files of any origin with every column as text.
+    """Read CSV files of any origin with every column as text, and markers such as NA as null.
 
-    A short record is padded with nulls. A record that runs on after a filled last column, and a
-    file with another header, are errors when they are read.
+    A short record is padded with nulls. A long or badly quoted record, and a file with another header, are errors.
     """
-    options = {**DIALECT, "multiLine": True, "enforceSchema": False, "columnNameOfCorruptRecord": MISFIT}
-    header = spark.read.options(**options).csv(path).schema
-    cells = spark.read.options(**options).schema(StructType([*header, StructField(MISFIT, StringType())])).csv(path)
-    complaint = F.concat(F.lit("A CSV record has more fields than the header: "), MISFIT)
-    fits = F.assert_true(F.isnull(MISFIT) | column(header.names[-1]).isNull(), complaint)
-    return cells.where(fits.isNull()).drop(MISFIT)
+    records = read_csv_records(spark, path)
+    headers = csv_records.headers(records).groupBy("names").agg(F.min("file_id")).limit(2).collect()
+    if len(headers) > 1:
+        raise InvalidInputError(f"{headers[0][1]} and {headers[1][1]} have different headers; use load-csv first.")
+
+    flaw = F.when(F.col("verdict").isin(*_COMPLAINTS), F.struct("file_id", "record_no", "verdict", "record_text"))
+    checked = csv_records.with_verdicts(records).select("verdict", "fields", flaw.alias("flaw"))
+    checked, (n_flaws,) = measured(checked, F.count("flaw"))
+    if n_flaws:
+        file, record_no, verdict, text = checked.agg(F.min("flaw")).first()[0]
+        problem = f"Line {record_no + 1} of {file} {_COMPLAINTS[verdict]}: {text[:200]}"
+        raise InvalidInputError(f"{problem}\nMend it, or let load-csv set the {n_flaws} unreadable records aside.")
+    cells = [F.get("fields", index).alias(name) for index, name in enumerate(headers[0].names if headers else ())]
+    return checked.where(F.col("verdict") == csv_records.ACCEPTED).select(*cells)
 
 
 def infer_types(cells: DataFrame, numbers: Collection[str] = (), texts: Collection[str] = ()) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -57,14 +57,18 @@ class OutputFolder:
         """Write one CSV output per value of a column, in subfolders named `<setting>=<value>`."""
         write_csv(table, self.claim(name), "overwrite", partition_by=[setting])
 
-    def store(self, name: str, table: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def store(self, name: str, table: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
         """Write a table as Parquet and return the stored table."""
         table.write.parquet(self.claim(name), "overwrite", partition_by)
         return self.spark.read.schema(table.schema).parquet(self.path(name))
 
-    def replace_partitions(self, name: str, rows: DataFrame, key: str) -> None:
-        """In a Parquet table partitioned by `key`, replace the partitions that `rows` has and keep the others."""
-        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.claim(name), "overwrite", key)
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """Add rows to a partitioned Parquet table, as new files."""
+        rows.write.parquet(self.claim(name), "append", partition_by)
+
+    def replace_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        """In a partitioned Parquet table, replace the partitions that `rows` has and keep the others."""
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(self.claim(name), "overwrite", partition_by)
 
     def save_parameters(self, name: str, parameters: dict) -> None:
         """Save a fitted model's parameters as one line of JSON."""

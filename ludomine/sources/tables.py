@@ -11,9 +11,12 @@ from ludomine.errors import InvalidInputError, MissingColumnError, MissingInputE
 from ludomine.functions.cells import to_number
 from ludomine.functions.names import column, find_header, snake_case, with_prefix
 from ludomine.runtime import spread
+from ludomine.sources import versions
 from ludomine.sources.csv_files import infer_types, read_csv_cells
 from ludomine.sources.outputs import OutputFolder
 
+GAMES_TABLE = "games.parquet"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table of this name."""
@@ -27,7 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue of a data folder."""
-    return read_table(spark, data_dir, "games")
+    return _plain_catalogue(read_table(spark, data_dir, "games"))
 
 
 def read_any(spark: SparkSession, path: str) -> DataFrame:
@@ -35,30 +38,40 @@ def read_any(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path) if _is_parquet(spark, path) else read_csv_cells(spark, path)
 
 
-def read_catalogue(spark: SparkSession, path: str, id_column: str | None = catalogue.ID) -> DataFrame:
+def read_catalogue(
+    spark: SparkSession, path: str, id_column: str | None = catalogue.ID, keep_text: bool = False
+) -> DataFrame:
     """A catalogue from Parquet or CSV, under the standard column names and with numbers as numbers.
 
-    Without an `id_column`, rows are numbered as they are read, so splits depend on the files' layout.
+    Without an `id_column`, rows are numbered as they are read, so splits depend on the files' layout. With
+    `keep_text`, a Parquet table's text columns stay as they are, for callers that judge them by their cells.
     """
     is_parquet = _is_parquet(spark, path)
-    table = spark.read.parquet(path) if is_parquet else read_csv_cells(spark, path)
+    table = _plain_catalogue(spark.read.parquet(path) if is_parquet else read_csv_cells(spark, path), id_column)
     if id_column is None:
         table = table.withColumn(catalogue.ID, F.monotonically_increasing_id().cast("string"))
     table = conform_names(table, id_column or catalogue.ID)
     if id_column is None or not is_parquet:
-        # Jobs scan their input many times, and a CSV file with line breaks in its fields cannot be split.
+        # Jobs scan their input many times, mostly for a few columns.
         table = OutputFolder.at(spark, None, "input").store("games", spread(table, catalogue.ID))
 
     numbers = [*catalogue.NUMBERS, *with_prefix(table.columns, catalogue.CATEGORY_PREFIX)]
     if not is_parquet:
         table = infer_types(table, numbers, texts=[catalogue.ID, *catalogue.DESCRIPTIVE_TEXT, catalogue.RATING])
-    typed = {name: to_number(column(name)) for name, kind in table.dtypes if kind == "string" and name in numbers}
+    texts = [name for name, kind in table.dtypes if kind == "string" and not keep_text]
+    typed = {name: to_number(column(name)) for name in texts if name in numbers}
     typed |= {name: column(name).cast("int") for name, kind in table.dtypes if kind == "boolean"}
     return _with_checked_ids(table.withColumns(typed))
 
 
 def conform_names(table: DataFrame, id_column: str = catalogue.ID) -> DataFrame:
-    """Give known columns their standard names whatever their case and padding, and spell the rest in snake case."""
+    """Give known columns their standard names whatever their case and padding, and spell the rest in snake case.
+
+    If another column serves as the id, the table's own game ids are dropped, lest they become a feature.
+    """
+    own_ids = find_header(table.columns, [catalogue.ID])
+    if own_ids not in (None, find_header(table.columns, [id_column])):
+        table = table.drop(table.columns[own_ids])
     candidates = {name: (name, *catalogue.OTHER_HEADERS.get(name, ())) for name in catalogue.COLUMN_TYPES}
     candidates |= {catalogue.ID: (id_column,), catalogue.RATING: catalogue.RATING_HEADERS}
     if find_header(table.columns, [id_column]) is None:
@@ -81,6 +94,25 @@ def require_column(table: DataFrame, requested: str, purpose: str) -> str:
     return table.columns[position]
 
 
+def input_files(spark: SparkSession, path: str) -> list[str]:
+    """The files of an input; it is an error if there are none."""
+    try:
+        files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True).inputFiles()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        files = []
+    if not files:
+        raise MissingInputError(f"There is no input at {path}.")
+    return files
+
+
+def _plain_catalogue(table: DataFrame, id_column: str | None = None) -> DataFrame:
+    """The current rows, without the columns that only record where a row came from."""
+    current = versions.current(table) if set(versions.VERSION_TYPES) <= set(table.columns) else table
+    return current.drop(*(name for name in (*versions.VERSION_TYPES, *catalogue.PROVENANCE) if name != id_column))
+
+
 def _with_checked_ids(games: DataFrame) -> DataFrame:
     """Labels, splits and predictions are all joined by id, so an absent or repeated one is an error."""
     games = games.withColumn(catalogue.ID, F.col(catalogue.ID).try_cast("bigint"))
@@ -92,12 +124,4 @@ def _with_checked_ids(games: DataFrame) -> DataFrame:
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
-    try:
-        files = spark.read.format("binaryFile").load(path).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        files = []
-    if not files:
-        raise MissingInputError(f"There is no input at {path}.")
-    return path.rstrip("/").endswith(".parquet") or files[0].endswith(".parquet")
+    return input_files(spark, path)[0].endswith(".parquet") or path.rstrip("/").endswith(".parquet")

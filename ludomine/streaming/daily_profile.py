@@ -10,7 +10,8 @@ from ludomine.functions.cells import finite
 from ludomine.functions.vectors import assemble, name_at
 from ludomine.runtime import small_table
 from ludomine.sources.outputs import OutputFolder
-from ludomine.streaming.feed import UPDATE_ID, catch_up, changed_at, once_each, read_updates
+from ludomine.sources.versions import UPDATE_ID, changed_at
+from ludomine.streaming.feed import catch_up, once_each, read_updates
 
 TABLE = "daily_profile"
 SECONDS_PER_DAY = 86_400

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from ludomine import catalogue
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import table_path
+from ludomine.sources.versions import UPDATE_ID
 
-UPDATE_ID = "update_id"
 UPDATE_TYPES = {UPDATE_ID: "bigint", "sent_at": "timestamp", "received_at": "timestamp", **catalogue.COLUMN_TYPES}
 # By default Spark would skip a file stamped over a week before the newest one it has seen.
 SOURCE_OPTIONS = {"maxFilesPerTrigger": 1000, "maxFileAge": "36500d"}
@@ -26,11 +25,6 @@ def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(pattern)
 
 
-def changed_at() -> Column:
-    """When an update was made, or failing that when it was first received."""
-    return F.coalesce("sent_at", "received_at")
-
-
 def once_each(updates: DataFrame) -> DataFrame:
     """Drop redeliveries. They may come any time later, so there is no watermark; the state is one id per update."""
     return updates.dropDuplicates([UPDATE_ID])

@@ -25,7 +25,8 @@ from ludomine.plans.game_space import GameSpace
 from ludomine.plans.preparation import fit_fills, prepared, repaired
 from ludomine.sources.outputs import OutputFolder
 from ludomine.sources.tables import read_games
-from ludomine.streaming.feed import UPDATE_ID, append_to_table, once_each, read_updates, saved_parameters
+from ludomine.sources.versions import UPDATE_ID
+from ludomine.streaming.feed import append_to_table, once_each, read_updates, saved_parameters
 
 KEYS = (UPDATE_ID, catalogue.ID)
 

@@ -1,8 +1,10 @@
 """Keeping a stored copy of the catalogue at one current row per game.
 
-The copy is partitioned into buckets of game ids, and a batch rewrites only the buckets it touches.
-Plain Parquet has no transactions, so the new buckets are first staged in full: if a crash interrupts
-their publication, the repeated batch publishes them again instead of reading a half-written table.
+A batch only appends its rows to the delta, so it writes in proportion to its own size; readers merge the delta into
+the base. Both are partitioned into buckets of game ids, and a bucket is compacted once its delta has grown large.
+
+Plain Parquet has no transactions. Appending a batch twice is harmless, and compacted buckets are first staged in full:
+if a crash interrupts their publication, the repeated batch publishes them again and never reads a half-written table.
 """
 
 from __future__ import annotations
@@ -14,23 +16,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
-from ludomine.runtime import materialise
 from ludomine.sources.outputs import OutputFolder
-from ludomine.sources.tables import read_games
-from ludomine.streaming.feed import UPDATE_ID, catch_up, changed_at, read_updates, saved_parameters
+from ludomine.sources.tables import GAMES_TABLE, read_games
+from ludomine.sources.versions import BASE, DELTA, UPDATE_ID, VERSION_TYPES, changed_at, current, newest
+from ludomine.streaming.feed import catch_up, read_updates, saved_parameters
 
-TABLE = "games"
 STAGED_ROWS = "games_staged_rows"
 STAGED_BATCH = "games_staged_batch"
 BUCKET_ROWS = 250_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 65_536
+# A bucket is compacted when its delta has more rows than this share of its base.
+MAX_DELTA_SHARE = 0.25
 
-STORED_TYPES = {**catalogue.COLUMN_TYPES, UPDATE_ID: "bigint", "changed_at": "timestamp", "bucket": "int"}
+STORED_TYPES = {**catalogue.COLUMN_TYPES, **VERSION_TYPES}
+PARTITIONS = ["layer", "bucket"]
 
 
 @dataclass(frozen=True)
 class CurrentGames:
-    """The stored catalogue. A row remembers the update it came from, so an older one cannot replace it."""
+    """The stored catalogue."""
 
     output: OutputFolder
     n_buckets: int
@@ -42,46 +46,53 @@ class CurrentGames:
         def copy() -> dict:
             n_buckets = min(max(math.ceil(games.count() / BUCKET_ROWS), MIN_BUCKETS), MAX_BUCKETS)
             unrevised = games.withColumns({UPDATE_ID: F.lit(None), "changed_at": F.lit(None)})
-            rows = cls(output, n_buckets)._stored(unrevised)
-            output.store(TABLE, rows.repartitionById(n_buckets, "bucket"), partition_by="bucket")
+            rows = cls(output, n_buckets)._in_layer(unrevised, BASE)
+            output.store(GAMES_TABLE, rows.repartitionById(n_buckets, "bucket"), PARTITIONS)
             return {"n_buckets": n_buckets}
 
         return cls(output, **saved_parameters(output, "games_layout", copy))
 
-    def read(self) -> DataFrame:
-        """The stored rows, with their version and bucket."""
+    def stored(self) -> DataFrame:
+        """All stored versions."""
         schema = ", ".join(f"{name} {kind}" for name, kind in STORED_TYPES.items())
-        return self.output.spark.read.schema(schema).parquet(self.output.path(TABLE))
+        return self.output.spark.read.schema(schema).parquet(self.output.path(GAMES_TABLE))
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Insert new games and replace revised ones. Applying a batch again changes nothing."""
-        revisions = self._stored(updates.withColumn("changed_at", changed_at()))
+        revisions = newest(self._in_layer(updates.withColumn("changed_at", changed_at()), DELTA))
         if self.output.load_parameters(STAGED_BATCH) != {"batch_id": batch_id}:
-            revisions = materialise(_newest(revisions))
-            touched = [bucket for (bucket,) in revisions.select("bucket").distinct().collect()]
-            versions = self.read().where(F.col("bucket").isin(touched)).unionByName(revisions)
-            self.output.store(STAGED_ROWS, _newest(versions.repartitionById(self.n_buckets, "bucket")))
+            self.output.append(GAMES_TABLE, revisions.repartition("bucket"), PARTITIONS)
+            if not (overgrown := self._overgrown_buckets()):
+                return
+            self.output.store(STAGED_ROWS, self._compacted(overgrown))
             self.output.save_parameters(STAGED_BATCH, {"batch_id": batch_id})
         staged = self.output.spark.read.schema(revisions.schema).parquet(self.output.path(STAGED_ROWS))
-        self.output.replace_partitions(TABLE, staged, "bucket")
+        self.output.replace_partitions(GAMES_TABLE, staged, PARTITIONS)
 
-    def _stored(self, rows: DataFrame) -> DataFrame:
-        bucketed = rows.withColumn("bucket", F.pmod(F.xxhash64(catalogue.ID), F.lit(self.n_buckets)))
-        return bucketed.select(*(F.col(name).cast(kind) for name, kind in STORED_TYPES.items()))
+    def _overgrown_buckets(self) -> list[int]:
+        """This reads only the files' row counts."""
+        n_base, n_delta = (F.count_if(F.col("layer") == layer) for layer in (BASE, DELTA))
+        verdicts = self.stored().groupBy("bucket").agg(n_delta > MAX_DELTA_SHARE * n_base)
+        return [bucket for bucket, is_overgrown in verdicts.collect() if is_overgrown]
 
+    def _compacted(self, buckets: list[int]) -> DataFrame:
+        rows = newest(self.stored().where(F.col("bucket").isin(buckets)).repartitionById(self.n_buckets, "bucket"))
+        # Spark replaces only the partitions that get rows, so one game of each bucket stays in the delta.
+        is_first = F.row_number().over(Window.partitionBy("bucket").orderBy(catalogue.ID)) == 1
+        return rows.withColumn("layer", F.when(is_first, DELTA).otherwise(BASE))
 
-def _newest(versions: DataFrame) -> DataFrame:
-    """Each game's latest row. Spark keeps one per game before the shuffle too, which tames a much-edited game."""
-    newest_first = Window.partitionBy("bucket", catalogue.ID).orderBy(F.desc("changed_at"), F.desc(UPDATE_ID))
-    return versions.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+    def _in_layer(self, rows: DataFrame, layer: str) -> DataFrame:
+        place = {"layer": F.lit(layer), "bucket": F.pmod(F.xxhash64(catalogue.ID), F.lit(self.n_buckets))}
+        return rows.withColumns(place).select(*(F.col(name).cast(kind) for name, kind in STORED_TYPES.items()))
 
 
 def stream_upsert_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a stored copy of the catalogue at one current row per game.
 
-    Returns that copy, in which `update_id` is null for games that were never revised.
+    The output folder is itself a data folder, which all jobs and queries can read. Returns the copy, in which
+    `update_id` is null for games that were never revised.
     """
     output = OutputFolder.at(spark, output_dir, "current-games")
-    current = CurrentGames.open(output, read_games(spark, data_dir))
-    catch_up(read_updates(spark, data_dir).writeStream.foreachBatch(current.apply), output, TABLE)
-    return current.read().select(*catalogue.COLUMN_TYPES, UPDATE_ID)
+    games = CurrentGames.open(output, read_games(spark, data_dir))
+    catch_up(read_updates(spark, data_dir).writeStream.foreachBatch(games.apply), output, "games")
+    return current(games.stored()).select(*catalogue.COLUMN_TYPES, UPDATE_ID)

@@ -1,17 +1,23 @@
 import csv
 import itertools
 import math
+import random
 import re
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from ludomine import catalogue
 from ludomine.errors import InvalidInputError, MissingColumnError, MissingInputError
 from ludomine.functions.csv_fields import split_record
 from ludomine.functions.names import find_header
-from ludomine.plans import ingest
-from ludomine.sources.tables import read_catalogue
+from ludomine.jobs import csv_folder
+from ludomine.jobs.catalogue_merge import catalogue_merge_job
+from ludomine.plans import features, ingest
+from ludomine.sources.csv_lines import read_csv_records
+from ludomine.sources.tables import read_catalogue, read_games
+from tests.support.tables import read_report, write_table
 
 MISSING = {"", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"}
 
@@ -32,6 +38,20 @@ def number(cell):
     return value if math.isfinite(value) else None
 
 
+def records_of(content):
+    """(first line from 0, text) of a file's records, by feeding Python's strict reader from one line after another."""
+    lines, number = content.removesuffix("\n").split("\n"), 1
+    yield 0, lines[0].removesuffix("\r")
+    while number < len(lines):
+        reader = csv.reader((line + "\n" for line in lines[number:]), strict=True)
+        try:
+            n_lines = next(reader.line_num for _ in reader)
+        except csv.Error:
+            n_lines = 1
+        yield number, "\n".join(lines[number : number + n_lines]).removesuffix("\r")
+        number += n_lines
+
+
 def resolve(names, *candidates):
     for candidate in candidates:
         ignoring_case = [index for index, name in enumerate(names) if name.lower() == candidate.lower()]
@@ -82,6 +102,7 @@ def test_ingest_types_sound_records_and_sets_the_rest_aside(spark, awkward, file
     assert sorted(row[:2] for row in rejected) == sorted((key, no) for key, file in files.items() for no in file[2])
     assert {row.reason for row in rejected} >= {"broken_quoting", "too_many_fields"}
     assert sorted(ingest.csv_rejected_records(spark, awkward.path).collect()) == sorted(rejected)
+    assert read_catalogue(spark, f"{tmp_path}/games.parquet", id_column=None).columns == list(catalogue.COLUMN_TYPES)
 
 
 def test_column_types_follow_all_values_of_a_file(spark, awkward, files):
@@ -134,6 +155,116 @@ def test_short_records_are_padded_and_long_ones_refused(spark, tmp_path):
         read_catalogue(spark, str(tmp_path / "long.csv"))
 
 
+def test_a_broken_record_is_an_error_that_names_its_place(spark, tmp_path):
+    sound = [f"{number},Game,10,5,Low" for number in range(3, 101)]
+    for name, broken, complaint in [
+        ("unclosed.csv", '2,"Game,20,5,High', "a quote that is not closed"),
+        ("shifted.csv", "2,Bad, name,20,,High", "more fields than the header"),
+    ]:
+        (tmp_path / name).write_text("\n".join(["game_id,game_name,num_owned,num_wish,rating", "1,Go", broken, *sound]))
+        with pytest.raises(InvalidInputError, match=f"Line 3 of .*{name} has {complaint}"):
+            read_catalogue(spark, str(tmp_path / name))
+    (tmp_path / "other.csv").write_text("rating,game_id\nLow,1")
+    with pytest.raises(InvalidInputError, match="different headers"):
+        read_catalogue(spark, str(tmp_path))
+
+
+def test_records_are_found_wherever_files_are_split(spark, tmp_path):
+    session, draw, expected = spark.newSession(), random.Random(0), []
+    session.conf.set("spark.sql.files.maxPartitionBytes", "400")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    for number in range(12):
+        parts = ['"', '",', ',"', '""', "é", ",", "\n", "\r\n", *["a\n"] * number]
+        content = "".join(draw.choices(parts, k=600))
+        (tmp_path / f"{number}.csv").write_bytes(content.encode())
+        expected += [(f"{number}.csv", *record) for record in records_of(content)]
+    found = read_csv_records(session, str(tmp_path)).collect()
+    assert sorted((file.rpartition("/")[2], *record) for file, *record in found) == sorted(expected)
+    assert max(text.count("\n") for *_, text in expected) > 9
+
+
+def test_a_folder_of_exports_is_loaded_with_every_record_accounted_for(spark, tmp_path):
+    exports, output = tmp_path / "exports", tmp_path / "output"
+    exports.mkdir()
+    lines = ["GameId,Description,Cat:Story", '1,"two\r\n\r\nlines",1', "", '2,"open,0', '3,"x"y,1', "4,,1,", "5,NA"]
+    (exports / "a.csv").write_bytes("\r\n".join(lines).encode())
+    (exports / "b.csv").write_text("\n6,Low\n")
+    (exports / "c.csv").write_text("RATING_CLASS,game_id\nLow,7\n")
+    for _ in range(2):
+        found = csv_folder.run(spark, str(exports), output).orderBy("file", "line_no")
+    assert list(map(tuple, found.select("line_no", "verdict", "game_id", "description", "cat_story").collect())) == [
+        (2, "accepted", 1, "two\r\n\r\nlines", 1.0),
+        (6, "bad_quoting", None, None, None),
+        (7, "bad_quoting", None, None, None),
+        (8, "too_many_fields", None, None, None),
+        (9, "accepted", 5, None, None),
+        (2, "no_header", None, None, None),
+        (2, "accepted", 7, None, None),
+    ]
+    rejected = spark.read.parquet(str(output / "rejected_records")).orderBy("file", "line_no").collect()
+    assert [row.record_text for row in rejected] == [*lines[3:6], "6,Low"]
+    assert list(read_report(output, "record_counts").n_records) == [2, 2, 1, 1, 1]
+    games = read_catalogue(spark, str(output / "games.parquet"))
+    assert games.columns == list(catalogue.COLUMN_TYPES) and games.where("rating = 'Low'").count() == 1
+
+
+def test_merging_takes_each_game_whole_from_its_first_source(spark, awkward, tmp_path):
+    def numbers(row, convert):
+        return {name: convert(row[name]) if name in catalogue.NUMBERS else row[name] for name in catalogue.COLUMN_TYPES}
+
+    def finite(value):
+        return value if value is not None and math.isfinite(value) else None
+
+    versions = defaultdict(dict)
+    for row in awkward.table("game_updates").to_pylist():
+        changed_at = row["sent_at"] or row["received_at"]
+        versions[row["game_id"]][3, changed_at, row["update_id"]] = "update", numbers(row, finite)
+    for row in awkward.table("games").to_pylist():
+        versions[row["game_id"]][2,] = "catalogue", numbers(row, finite)
+    for row in ingest.csv_ingest(spark, awkward.path).collect():
+        versions[row.game_id][1, row.file_id, row.record_no] = "csv", numbers(row, finite)
+    for entry in awkward.table("game_sheets").to_pylist():
+        row = {name: None if cell in MISSING else cell for name, cell in entry.items()}
+        row["game_id"] = int(row["game_id"]) if re.fullmatch("[0-9]+", row["game_id"] or "") else None
+        versions[row["game_id"]][0, row["row_id"]] = "sheet", numbers(row, number)
+    n_without_id = len(versions.pop(None, ()))
+
+    found = catalogue_merge_job(spark, awkward.path, tmp_path).collect()
+    assert len(found) == len(versions) and {row.source_name for row in found} >= {"update", "catalogue", "csv"}
+    for row in found:
+        source, values = versions[row.game_id][max(versions[row.game_id])]
+        assert tuple(row) == (*values.values(), source, len(versions[row.game_id]))
+    n_rejected = ingest.csv_rejected_records(spark, awkward.path).count()
+    assert spark.read.parquet(str(tmp_path / "set_aside")).count() == n_without_id + n_rejected
+    assert read_games(spark, str(tmp_path)).columns == list(catalogue.COLUMN_TYPES)
+
+
+def test_text_columns_become_features_by_what_their_cells_hold(spark, tmp_path):
+    cells = {
+        "entry": ["1", "2", "3", "4"],
+        "game_id": ["7", "7", "8", "9"],
+        "rating": ["Low", "High", "high", "junk"],
+        "min_players": ["0", "2-4", " 3 ", "2"],
+        "num_wish": ["0", "NA", "2e0", "-5"],
+        "num_want": ["1", "2", "3", "1,200"],
+        "is_boxed": ["1", "", "0", "maybe"],
+        "cat_story": ["yes", "2", "0.7", "1"],
+        "rank_story": ["1", "0", "1", "0"],
+    }
+    path = write_table(tmp_path, "sheet", pa.table(cells))
+    found = features.model_features(spark, path, tmp_path, id_column="entry").orderBy("entry").collect()
+    by_feature = defaultdict(list)
+    for row in found:
+        by_feature[row.feature, row.feature_role].append(row.x)
+    assert by_feature == {
+        ("min_players", "numeric"): [None, None, 3],
+        ("num_wish", "numeric"): [0, None, pytest.approx(math.log(3))],
+        ("is_boxed", "binary"): [1, 0, 0],
+        ("cat_story", "binary"): [0, 1, 0],
+    }
+    assert read_report(tmp_path, "input_counts").values.tolist() == [[3, 1, 4, 2, 2]]
+
+
 def test_repeated_ids_are_refused_unless_rows_are_numbered_instead(spark, tmp_path):
     (tmp_path / "export.csv").write_text("game_id,rating\n7,Low\n7,High\n8,Low\n")
     with pytest.raises(InvalidInputError, match="2 of them have the id 7"):

@@ -2,13 +2,17 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ludomine.plans.features import ModellingData
+from ludomine.plans.game_space import GameSpace
 from ludomine.sources.outputs import OutputFolder
+from ludomine.sources.tables import read_catalogue, read_games
 from ludomine.streaming import daily_profile, scoring, upsert
 from tests.support import brute_force
-from tests.support.tables import assert_same_rows, write_table
+from tests.support.tables import Tables, assert_same_rows, write_table
 
 FILLED = ["game_weight", "min_players", "max_players", "com_age_rec", "mfg_playtime"]
 COUNTS = ["num_owned", "num_wish", "num_comments", "num_alternates", "num_expansions", "num_implementations"]
@@ -62,6 +66,25 @@ def test_upserts_keep_the_latest_row_of_each_game(awkward, in_instalments):
     assert_same_rows(in_instalments(upsert.stream_upsert_games), awkward.sql_table("current_games"))
 
 
+def test_a_small_batch_writes_only_its_own_rows_and_the_jobs_can_read_the_result(spark, sample, tmp_path):
+    feed, data, output = sample.table("game_updates"), tmp_path / "data", tmp_path / "output"
+    write_table(data, "games", sample.table("games"))
+    files = []
+    for name, batch in [("first", feed[:40]), ("second", feed[40:80])]:
+        write_table(data / "game_updates.parquet", name, batch)
+        returned = upsert.stream_upsert_games(spark, str(data), output).toArrow()
+        files.append(set((output / "games.parquet").rglob("part-*.parquet")))
+    assert files[0] < files[1] and sum(pq.read_metadata(file).num_rows for file in files[1] - files[0]) <= 40
+
+    write_table(tmp_path / "whole", "games", sample.table("games"))
+    write_table(tmp_path / "whole", "game_updates", feed[:80])
+    assert_same_rows(returned, Tables(spark, tmp_path / "whole").sql_table("current_games"))
+    assert_same_rows(read_games(spark, str(output)).toArrow(), returned.drop_columns("update_id"))
+    games, original = read_catalogue(spark, str(output / "games.parquet")), read_games(spark, sample.path)
+    assert ModellingData.of(games).roles.features == ModellingData.of(original).roles.features
+    assert GameSpace.of_raw(games).space.features == GameSpace.of_raw(original).space.features
+
+
 def test_upserts_recover_from_a_crash_halfway_through_publishing(spark, awkward, tmp_path, monkeypatch):
     publish = OutputFolder.replace_partitions
 
