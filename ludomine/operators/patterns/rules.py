@@ -1,8 +1,8 @@
-"""Association rules with a single consequent, and their use as a classifier."""
+"""Association rules with a single consequent, and their use as a classifier and as a recommender."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludomine.operators.distributed.ordering import first_rows
@@ -54,16 +54,8 @@ def with_best_rule(transactions: DataFrame, rules: DataFrame, n_rules: int) -> D
     first item it has. The other columns of `transactions` must identify a row.
     """
     keys = [name for name in transactions.columns if name != "item_list"]
-    rank = F.struct(
-        (-F.col("confidence") * F.col("lift")).alias("negated_score"),
-        (-F.col("confidence")).alias("negated_confidence"),
-        (-F.col("lift")).alias("negated_lift"),
-        as_text("lhs").alias("lhs"),
-        "rhs",
-    )
-    indexed = broadcast_if_small(rules.select("lhs", rank.alias("rule")), n_rules)
-    matches = (F.col("item") == F.col("lhs")[0]) & (F.size(F.array_except("lhs", "item_list")) == 0)
-    candidates = transactions.withColumn("item", F.explode_outer("item_list")).join(indexed, matches, "left")
+    ranked = rules.select("lhs", F.struct(*_merit(), as_text("lhs").alias("lhs"), "rhs").alias("rule"))
+    candidates = _with_matching_rules(transactions, broadcast_if_small(ranked, n_rules), "left")
     return (
         candidates.groupBy(*keys)
         .agg(F.min("rule").alias("rule"))
@@ -74,3 +66,31 @@ def with_best_rule(transactions: DataFrame, rules: DataFrame, n_rules: int) -> D
             (-F.col("rule.negated_score")).alias("score"),
         )
     )
+
+
+def suggestions(transactions: DataFrame, key: str, rules: DataFrame, n_rules: int) -> DataFrame:
+    """Per transaction and `rhs` that it lacks: the `n_rules` that point there, and the best one's figures.
+
+    `place` numbers a transaction's suggestions by descending score. There are no more of them than frequent items.
+    """
+    ranked = rules.select("lhs", "rhs", F.struct(*_merit(), "lhs").alias("rule"))
+    matches = _with_matching_rules(transactions, broadcast_if_small(ranked, n_rules), "inner")
+    best = (
+        matches.where(~F.array_contains("item_list", F.col("rhs")))
+        .groupBy(key, "rhs")
+        .agg(F.count("*").alias("n_rules"), F.min("rule").alias("rule"))
+    )
+    place = F.row_number().over(Window.partitionBy(key).orderBy("rule.negated_score", "rhs")).alias("place")
+    figures = ((-F.col(f"rule.negated_{name}")).alias(name) for name in ("confidence", "lift", "score"))
+    return best.select(key, "rhs", place, "n_rules", "rule.lhs", *figures)
+
+
+def _merit() -> list[Column]:
+    """Fields that sort the better rule first."""
+    figures = {"score": F.col("confidence") * F.col("lift"), "confidence": F.col("confidence"), "lift": F.col("lift")}
+    return [(-figure).alias(f"negated_{name}") for name, figure in figures.items()]
+
+
+def _with_matching_rules(transactions: DataFrame, rules: DataFrame, how: str) -> DataFrame:
+    matches = (F.col("item") == F.col("lhs")[0]) & (F.size(F.array_except("lhs", "item_list")) == 0)
+    return transactions.withColumn("item", F.explode_outer("item_list")).join(rules, matches, how)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from ludomine import catalogue
 from ludomine.functions.labels import RATING_CLASSES
 from ludomine.operators.patterns.itemsets import Itemsets, min_count, mine
-from ludomine.operators.patterns.rules import derive_rules, rule_measures, strongest
+from ludomine.operators.patterns.rules import derive_rules, rule_measures, strongest, suggestions
 from ludomine.operators.patterns.transactions import MAX_ITEMS, gather
 from ludomine.plans.labels import labelled
-from ludomine.runtime import materialise
+from ludomine.runtime import lookup_table, materialise, measured
 from ludomine.sources.tables import read_games, read_table
 
 MIN_SUPPORT = 0.01
@@ -43,6 +43,16 @@ def tag_top_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return strongest(rules, TOP_RULES).select("place", *rules.columns, n_rules.alias("n_rules_total"))
 
 
+def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the tags that each game probably lacks, by all rules whose conditions it meets."""
+    rules, (n_rules,) = measured(derive_rules(_itemsets(spark, data_dir), TOP_RULE_CONFIDENCE), F.count("*"))
+    # Only tags that occur in a rule matter, which bounds a game's list however many tags it has.
+    in_rules = lookup_table(rules.select(F.explode(F.array_append("lhs", F.col("rhs"))).alias("tag_text")).distinct())
+    tags = read_table(spark, data_dir, "game_tags").where(F.isnotnull(catalogue.ID)).join(in_rules, "tag_text", "semi")
+    games = tags.groupBy(catalogue.ID).agg(F.collect_set("tag_text").alias("item_list"))
+    return suggestions(games, catalogue.ID, rules, n_rules).withColumnRenamed("rhs", "suggested_tag")
+
+
 def tag_rating_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the tags and pairs of tags that point to a rating class.
 

@@ -8,7 +8,7 @@ from ludomine.errors import SettingError
 from ludomine.operators.patterns import binning
 from ludomine.operators.patterns.itemsets import min_count, mine, mine_any_length
 from ludomine.operators.patterns.rules import derive_rules
-from ludomine.plans import patterns
+from ludomine.plans import patterns, tags
 from tests.support import brute_force
 from tests.support.tables import read_report
 
@@ -46,6 +46,22 @@ def test_itemsets_of_any_length(awkward, transactions):
     assert found.n_items.max() > 3
 
 
+def test_tags_are_suggested_by_every_rule_that_applies(spark, awkward):
+    counts = {tuple(row.item_list): row.support_count for row in awkward.sql("tag_itemsets").itertuples()}
+    n_games, rules, expected = len(awkward.sql("tag_transactions")), [], []
+    for items, count in counts.items():
+        for rhs in items if len(items) > 1 else ():
+            lhs = tuple(item for item in items if item != rhs)
+            confidence, lift = count / counts[lhs], count * n_games / (counts[lhs] * counts[rhs,])
+            rules += [(-confidence * lift, -confidence, -lift, list(lhs), rhs)] * (confidence >= 0.3)
+    for game, own in awkward.table("game_tags").drop_null().to_pandas().groupby("game_id").tag_text.agg(set).items():
+        applying = [rule for rule in sorted(rules) if own >= set(rule[3]) and rule[4] not in own]
+        best, n_rules = {rule[4]: rule for rule in reversed(applying)}, Counter(rule[4] for rule in applying)
+        ranked = enumerate(sorted(best.values(), key=lambda rule: (rule[0], rule[4])), 1)
+        expected += [(game, rhs, at, n_rules[rhs], lhs, -c, -lift, -score) for at, (score, c, lift, lhs, rhs) in ranked]
+    assert expected and sorted(map(tuple, tags.tag_suggestions(spark, awkward.path).collect())) == sorted(expected)
+
+
 def test_rule_classifier(spark, awkward, transactions):
     found = sorted(map(tuple, patterns.rule_classifier(spark, awkward.path).collect()))
     assert found == predict_by_rules(transactions, "all")[1]
