@@ -15,7 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludomine import plans
 from ludomine.errors import LudomineError
-from ludomine.jobs import basic_models, clustering, ensemble_models, pattern_mining, preparation
+from ludomine.jobs import (
+    basic_models,
+    catalogue_merge,
+    clustering,
+    csv_folder,
+    ensemble_models,
+    model_scoring,
+    pattern_mining,
+    preparation,
+)
+from ludomine.plans.features import model_features
 from ludomine.plans.patterns import MiningSettings
 from ludomine.runtime import build_local_session, build_session
 from ludomine.sources.outputs import OutputFolder
@@ -52,9 +62,16 @@ def build_parser() -> argparse.ArgumentParser:
         ids.add_argument("--no-id", dest="id_column", action="store_const", const=None, help="number the rows instead")
         return subparser
 
+    options = command("load-csv", csv_folder.run, csv_folder.__doc__)
+    options.add_argument("--input", dest="input_path", required=True, help="CSV file or folder")
+
+    options = command("merge", catalogue_merge.catalogue_merge_job, catalogue_merge.__doc__)
+    options.add_argument("--data", dest="data_dir", required=True, help="folder with the four tables")
+
     options = job("prepare", preparation.run, preparation.__doc__)
     options.add_argument("--correlation-threshold", type=float, help="list pairs correlated beyond this (0.85)")
     options.add_argument("--notes", dest="notes_path", help="table of variable_name, decision, justification")
+    options.add_argument("--keep-language-ease", action="store_true", help="keep that score, which is often blank")
 
     options = job("cluster", clustering.run, clustering.__doc__)
     options.add_argument("--k-min", type=int, help="fewest clusters to try (2)")
@@ -62,8 +79,12 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--tree-sample", type=int, help="games in the dendrogram (1500)")
     options.add_argument("--include-ranks", action="store_true", help="use rank columns, which leak the rating")
 
+    job("model-features", model_features, model_features.__doc__)
     job("ensemble-models", ensemble_models.run, ensemble_models.__doc__)
 
+    options = job("score", model_scoring.run, model_scoring.__doc__)
+    options.add_argument("--models", dest="models_dir", required=True, help="output folder of ensemble-models")
+
     options = job("basic-models", basic_models.run, basic_models.__doc__)
     options.add_argument("--target", help="regression target (num_owned, else game_weight)")
 

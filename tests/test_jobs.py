@@ -1,11 +1,13 @@
 """The jobs from end to end, through the command line where it matters."""
 
+import pandas as pd
 import pyarrow.csv
 import pytest
 
 from ludomine import cli
 from ludomine.errors import MissingColumnError
 from ludomine.jobs import basic_models, ensemble_models
+from ludomine.plans import reports
 from ludomine.sources.outputs import OutputFolder
 from tests.support import brute_force
 from tests.support.awkward_tables import as_games, make_games
@@ -51,6 +53,12 @@ def test_preparation_skips_absent_columns_and_replaces_only_its_own_output(spark
     assert list(read_report(output, "missingness_report").decision.dropna()) == ["keep"]
 
 
+def test_preparation_can_keep_the_language_score(spark, tmp_path):
+    games = write_table(tmp_path, "games", as_games(make_games(20)).select([*FEW_COLUMNS, "language_ease"]))
+    assert run_command("prepare", "--input", games, "--output", tmp_path / "output", "--keep-language-ease") == 0
+    assert "language_ease" in read_report(tmp_path / "output", "prepared_games")
+
+
 def test_clustering_describes_the_labels_it_writes(spark, tmp_path):
     games, prepared, output = write_table(tmp_path, "games", as_games(make_games(500))), tmp_path / "a", tmp_path / "b"
     assert run_command("prepare", "--input", games, "--output", prepared) == 0
@@ -68,7 +76,7 @@ def test_clustering_describes_the_labels_it_writes(spark, tmp_path):
         assert summary[f"{method}_silhouette"] == pytest.approx(exact)
         sizes = read_report(output, f"{method}_cluster_sizes")
         assert dict(zip(sizes.cluster_id, sizes.n_games)) == labels.value_counts().to_dict()
-        assert len(read_report(output, f"{method}_cluster_profiles")) == 12 * len(sizes)
+        assert list(read_report(output, f"{method}_cluster_profiles").cluster_id) == sorted([*sizes.cluster_id] * 12)
         assert len(read_report(output, f"{method}_pca_projection")) == len(points)
         assert read_report(output, f"{method}_grid").is_best.sum() == 1
     assert len(read_report(output, "ward_sample_tree")) == 39
@@ -130,10 +138,33 @@ def test_pattern_mining_follows_its_options_and_leaves_nothing_stale(spark, narr
     assert configuration["skipped_columns"] == "Absent"
     assert [folder.name for folder in (output / "frequent_itemsets").glob("min_sup=*")] == ["min_sup=0.05"]
     assert read_report(output, "frequent_itemsets").n_items.max() == 2
-    assert len(read_report(output, "association_rules")) == 4 < read_report(output, "summary").n_rules_minconf_25.item()
+    assert read_report(output, "frequent_itemsets").support_count.is_monotonic_decreasing
+    n_rules = read_report(output, "summary").n_rules_minconf_25.item()
+    assert list(read_report(output, "association_rules").place) == [1, 2, 3, 4] and n_rules > 4
+    assert read_report(output, "rule_counts").values.tolist() == [[0.05, 0.25, n_rules, 4]]
     assert read_report(output, "rule_classifier_metrics").empty
 
 
+def test_reports_stand_in_reading_order_across_their_files(spark, awkward, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    found = reports.ordered_reports(session, awkward.path, tmp_path).orderBy("record_no").toPandas()
+    for name, section, score, ties in [
+        ("itemsets", ["min_sup"], "support_count", ["n_items", "itemset"]),
+        ("profiles", ["cluster_id"], "abs_z_diff", ["feature"]),
+        ("sizes", [], "n_games", ["cluster_id"]),
+        ("correlations", [], "abs_correlation", ["variable_a", "variable_b"]),
+        ("importance", [], "importance_mean", ["feature"]),
+    ]:
+        written, listed = read_report(tmp_path, name), found[found.report_name == name]
+        keys = pd.concat([written[section], -written[score].astype(float).round(9), written[ties].astype(str)], axis=1)
+        assert len(written) and keys.values.tolist() == sorted(keys.values.tolist())
+        assert list(listed.record_no) == list(range(1, len(written) + 1))
+        assert list(listed.score) == pytest.approx(list(written[score]))
+        assert all(map(str.endswith, listed.entry, keys.iloc[:, -1]))
+    assert len(list((tmp_path / "itemsets").glob("*.csv"))) > 1
+
+
 def test_a_stream_runs_from_the_command_line(spark, awkward, tmp_path):
     assert run_command("stream-clean", "--data", awkward.path, "--output", tmp_path) == 0
     n_updates = len(awkward.table("game_updates")["update_id"].unique())
