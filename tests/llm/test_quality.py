@@ -9,7 +9,7 @@ from ludomine.errors import SettingError
 from ludomine.llm import quality, queries
 from ludomine.llm.quality import Threshold
 from tests.llm.corpus import ODD_TEXTS, as_table, documents, plan_of, prose, words_of
-from tests.support.tables import write_table
+from tests.support.tables import Tables, assert_same_rows, write_table
 
 
 def expected_counts(text):
@@ -34,6 +34,12 @@ def test_counts_equal_their_definitions(spark, tmp_path):
     assert not any(row.kept and row.base_failed for row in found)
 
 
+def test_verdicts_agree_with_their_sql(spark, sample, tmp_path):
+    write_table(tmp_path, "documents", as_table(enumerate([*ODD_TEXTS, "• a...\n- b…\r\n- b…\r"])))
+    for tables in (sample, Tables(spark, tmp_path)):
+        assert_same_rows(queries.quality_verdicts(spark, tables.path).toArrow(), tables.sql_table("quality_verdicts"))
+
+
 def test_each_rule_catches_its_kind_of_junk(spark):
     # Clean prose, deliberately corrupted in one way per rule.
     clean = prose(1, 300)
