@@ -67,8 +67,8 @@ def nearest_neighbours(
     exact = _map_tiles(vectors, sample, n_shards, 1, partial(_exact, k=k), f"{_FOUND}, n_entries bigint", settings)
     needs = np.sort(vector(_best(exact, k).select("n_entries").toArrow(), "n_entries"))
     needed = needs[math.ceil(settings.recall * len(needs)) - 1] if len(needs) else 0
-    # With k + 1 entries per tree, some tree holds k rows besides the query's own.
-    search = partial(_search, k=k, n_entries=max(int(needed), settings.n_trees * (k + 1)))
+    # So many entries per tree are that many different rows at least.
+    search = partial(_search, k=k, n_entries=max(int(needed), settings.n_trees * _quota(vectors, n_shards, k + 1)))
 
     n_blocks = max(1, math.ceil(n_queries / settings.block_queries))
     found = _map_tiles(vectors, queries, n_shards, n_blocks, search, _FOUND, settings)
@@ -120,12 +120,6 @@ def _map_tiles(
     schema: str,
     settings: ForestSettings,
 ) -> DataFrame:
-    def own(n_parts: int) -> Column:
-        return F.pmod(F.xxhash64("id"), F.lit(n_parts))
-
-    def every(n_parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1).cast("bigint")))
-
     def run(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         shard, block = rows.filter(pc.invert(rows["is_query"])).sort_by("id"), rows.filter(rows["is_query"])
         if shard.num_rows and block.num_rows:
@@ -133,13 +127,28 @@ def _map_tiles(
             forest = PrefixForest(points, settings.n_trees, settings.seed)
             yield from kernel(_Tile(forest, vector(shard, "id"), points, vector(block, "id"), matrix(block)))
 
-    members = vectors.select("*", own(n_shards).alias("shard"), every(n_blocks).alias("block"))
-    probes = queries.select("*", every(n_shards).alias("shard"), own(n_blocks).alias("block"))
+    members = vectors.select("*", _own_part(n_shards).alias("shard"), _every_part(n_blocks).alias("block"))
+    probes = queries.select("*", _every_part(n_shards).alias("shard"), _own_part(n_blocks).alias("block"))
     both = members.withColumn("is_query", F.lit(False)).union(probes.withColumn("is_query", F.lit(True)))
     tiled = both.select((F.col("shard") * n_blocks + F.col("block")).alias("tile"), "is_query", "id", "x")
     return map_groups(tiled, ["tile"], run, schema, n_shards * n_blocks)
 
 
+def _own_part(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_parts))
+
+
+def _every_part(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1).cast("bigint")))
+
+
+def _quota(vectors: DataFrame, n_shards: int, n_rows: int) -> int:
+    """The fewest rows to ask of every shard so that together they give `n_rows`, or all that there are."""
+    largest = vectors.groupBy(_own_part(n_shards)).count().orderBy(F.desc("count")).limit(n_rows).toArrow()
+    sizes = vector(largest, "count")
+    return next((quota for quota in range(1, n_rows) if np.minimum(sizes, quota).sum() >= n_rows), n_rows)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k)
