@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ludomine.llm.storage import checkpoint
-from ludomine.runtime import broadcast_if_small
+from ludomine.llm.storage import checkpoint, lookup
+from ludomine.runtime import measured
 
 
 def roots(links: DataFrame) -> DataFrame:
@@ -21,16 +21,14 @@ def roots(links: DataFrame) -> DataFrame:
     Roots have no row of their own. Loops, repeated links and links with a null end change nothing.
     """
     links = checkpoint(links.where(F.col("a") != F.col("b")).select(*_pointing_down("a", "b")).distinct())
-    n_links = n_moved = links.count()
-    while n_moved:
-        links = checkpoint(_step(links, n_links))
-        n_links, n_moved = links.agg(F.count("*"), F.count_if("moved")).first()
-    return links.select("node", "root")
+    while True:
+        links, (n_moved,) = measured(_step(links), F.count_if("moved"))
+        if not n_moved:
+            return links.select("node", "root")
 
 
-def _step(links: DataFrame, n_links: int) -> DataFrame:
-    # Stored first, because adaptive execution splits a hub's partition only in a join of two plain shuffles.
-    smallest = broadcast_if_small(checkpoint(links.groupBy("node").agg(F.min("root"))), n_links)
+def _step(links: DataFrame) -> DataFrame:
+    smallest = lookup(links.groupBy("node").agg(F.min("root").alias("root")))
     links = links.join(smallest.toDF("node", "of_node"), "node").join(smallest.toDF("root", "of_root"), "root", "left")
     is_kept = F.col("root") == F.col("of_node")
     ends = _pointing_down(F.when(is_kept, F.col("node")).otherwise(F.col("of_node")), F.coalesce("of_root", "root"))

@@ -18,11 +18,10 @@ from pyspark.sql import functions as F
 
 from ludomine.errors import SettingError
 from ludomine.functions.draws import SEED
-from ludomine.llm.storage import checkpoint
+from ludomine.llm.storage import checkpoint, lookup
 from ludomine.llm.texts import WORD, row_key, text_or_empty, whole_row
 from ludomine.operators.distributed.batches import vector
 from ludomine.operators.distributed.ordering import with_running_totals
-from ludomine.runtime import broadcast_if_small
 
 _BISECTIONS = 50
 
@@ -84,7 +83,7 @@ def schedule(documents: DataFrame, mixture: Mixture = Mixture(), n_tokens: Colum
 def mix(documents: DataFrame, mixture: Mixture = Mixture(), n_tokens: Column | None = None) -> DataFrame:
     """The input's rows with all their columns, each as many times as `schedule` draws it."""
     times = _draws(documents, mixture, n_tokens).groupBy("origin", "key").agg(F.count("*").alias("times"))
-    rows = documents.select(whole_row(), *_identity()).join(checkpoint(times), ["origin", "key"])
+    rows = documents.select(whole_row(), *_identity()).join(lookup(times), ["origin", "key"])
     return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
@@ -128,8 +127,7 @@ def _budgets(units: DataFrame, mixture: Mixture) -> DataFrame:
     budget = float(n_sources @ sizes if mixture.budget is None else mixture.budget)
     exponent = solve_exponent(sizes, n_sources, budget, mixture) if len(sizes) else 1.0
     weight = F.try_divide(F.pow("source_tokens", exponent), F.lit(float(n_sources @ sizes**exponent)))
-    budgets = sources.withColumns({"weight": weight, "budget": F.round(weight * budget)})
-    return broadcast_if_small(budgets, n_sources.sum())
+    return lookup(sources.withColumns({"weight": weight, "budget": F.round(weight * budget)}))
 
 
 def _block_turns(placed: DataFrame, seed: int) -> DataFrame:

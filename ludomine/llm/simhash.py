@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ludomine.errors import SettingError
 from ludomine.llm import golay
 from ludomine.llm.components import roots
-from ludomine.llm.storage import checkpoint
+from ludomine.llm.storage import checkpoint, lookup
 from ludomine.llm.texts import (
     flat_bytes,
     joined_ranges,
@@ -31,7 +31,6 @@ from ludomine.llm.texts import (
 )
 from ludomine.operators.distributed.batches import batch_of, vector
 from ludomine.operators.distributed.components import link
-from ludomine.runtime import lookup_table
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -48,7 +47,7 @@ def duplicate_groups(
     by links (null if all are null). Null and wordless texts have the fingerprint 0, which links like any other.
     """
     members, leaders = _groups(documents, shingle_words, max_distance)
-    joined = members.join(lookup_table(leaders), "fingerprint")
+    joined = members.join(lookup(leaders), "fingerprint")
     return joined.select("key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id"))
 
 
@@ -65,7 +64,7 @@ def drop_near_duplicates(
     others = F.to_json(F.struct("*").dropFields("text"))
     rows = documents.select(whole_row(), row_key().alias("key"), F.xxhash64(others).alias("content_hash"))
     single = rows.withColumn("repeat", F.row_number().over(by_content)).where("repeat = 1")
-    return single.join(kept, "key", "semi").select("row.*")
+    return single.join(kept.hint("merge"), "key", "semi").select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -100,7 +99,7 @@ def close_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFr
         raise SettingError(f"Golay keys find every link only at distances from 0 to {golay.MAX_DISTANCE} bits.")
     keyed = distinct.select("fingerprint").mapInArrow(_with_keys, "bucket int, fingerprint bigint")
     sizes = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / PIECE_ROWS).alias("pieces"))
-    keyed = keyed.join(lookup_table(sizes.where("pieces > 2")), "bucket", "left")
+    keyed = keyed.join(lookup(sizes.where("pieces > 2")), "bucket", "left")
 
     # A crowded bucket is hashed into pieces, and every two of its pieces make a tile.
     own = F.pmod(F.xxhash64("fingerprint"), F.col("pieces"))
@@ -128,10 +127,10 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> tupl
     members = checkpoint(members.select(F.struct("doc_id", "text_hash").alias("key"), "fingerprint"))
 
     distinct = checkpoint(_first_key(members, "fingerprint", "key", "first"))
-    linked = roots(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    linked = roots(close_links(distinct, max_distance)).withColumnRenamed("node", "fingerprint").hint("merge")
     rooted = distinct.join(linked, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     rooted = checkpoint(rooted)
-    return members, rooted.join(lookup_table(_first_key(rooted, "root", "first", "leader")), "root")
+    return members, rooted.join(lookup(_first_key(rooted, "root", "first", "leader")), "root")
 
 
 def _first_key(table: DataFrame, group: str, key: str, name: str) -> DataFrame:

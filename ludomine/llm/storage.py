@@ -10,8 +10,9 @@ from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ludomine.runtime import materialise, new_shared_folder
+from ludomine.runtime import materialise, measured, new_shared_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,6 +23,19 @@ def checkpoint(table: DataFrame) -> DataFrame:
         return materialise(table.select("*"))
 
 
+def lookup(table: DataFrame) -> DataFrame:
+    """Store a table for joins, which broadcast it only if its measured bytes are within the session's threshold.
+
+    Otherwise they are shuffled, and adaptive execution splits the partitions of hot keys. It does that only in a
+    join of two plain shuffles, which is one more reason to store the table first.
+    """
+    spark = table.sparkSession
+    with _freeing_shuffles(spark):
+        stored, (n_bytes,) = measured(table.select("*"), F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))))))
+    is_small = n_bytes <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return stored.hint("broadcast" if is_small else "merge")
+
+
 def store(table: DataFrame, purpose: str) -> DataFrame:
     """Like `checkpoint`, but as compressed Parquet, for tables that shrink well or are read by column."""
     spark = table.sparkSession

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from ludomine.errors import InvalidInputError
 from ludomine.llm.components import roots
-from ludomine.llm.storage import checkpoint
+from ludomine.llm.storage import checkpoint, lookup
 from ludomine.llm.urls import canonical_url, host_of, lower_ascii, path_of
-from ludomine.runtime import broadcast_if_small, lookup_table
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -63,11 +62,12 @@ def judge_pages(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     ruled = _with_rules(pages.select("url").union(ends).distinct(), rules)
 
     links = aliases.select(canonical_url(F.col("url")).alias("a"), canonical_url(F.col("target")).alias("b"))
-    classed = ruled.withColumn("node", canonical_url(F.col("url"))).join(roots(checkpoint(links)), "node", "left")
+    classes = roots(checkpoint(links)).hint("merge")
+    classed = ruled.withColumn("node", canonical_url(F.col("url"))).join(classes, "node", "left")
     classed = checkpoint(classed.select("url", "own", F.coalesce("root", "node").alias("alias_class")))
     # 'allow' sorts before 'block', so the minimum is an allow if the class has any.
     decided = classed.where("own IS NOT NULL").groupBy("alias_class").agg(F.min("own").alias("shared"))
-    verdicts = checkpoint(classed.join(lookup_table(decided), "alias_class", "left"))
+    verdicts = lookup(classed.join(lookup(decided), "alias_class", "left"))
 
     return pages.join(verdicts, "url").select(
         "page_id",
@@ -97,12 +97,10 @@ def _suffixes(labels: Column) -> Column:
 
 def _checked(rules: DataFrame) -> DataFrame:
     host, path = lower_ascii(F.col("host")).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path")
-    rules = checkpoint(rules.select("verdict", host, path))
-    is_sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.col("rule_host") != "")
-    n_rules, n_sound = rules.agg(F.count("*"), F.count_if(is_sound)).first()
-    if n_sound < n_rules:
-        raise InvalidInputError(f"{n_rules - n_sound} rules lack a host or a verdict of '{ALLOW}' or '{BLOCK}'.")
-    return broadcast_if_small(rules, n_rules)
+    is_sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")
+    if n_unsound := rules.where(~is_sound.eqNullSafe(True)).count():
+        raise InvalidInputError(f"{n_unsound} rules lack a host or a verdict of '{ALLOW}' or '{BLOCK}'.")
+    return lookup(rules.select("verdict", host, path))
 
 
 def _target(url: str, tag: str) -> str | None:

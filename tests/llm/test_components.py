@@ -3,7 +3,6 @@ import itertools
 import numpy as np
 import pytest
 
-from ludomine import runtime
 from ludomine.llm.components import roots
 
 
@@ -22,9 +21,10 @@ def smallest_reachable(links):
     return {node: find(node) for node in parents}
 
 
-@pytest.mark.parametrize("broadcast_limit", [0, 10_000])
-def test_chains_hubs_and_random_graphs(spark, monkeypatch, broadcast_limit):
-    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", broadcast_limit)
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1m"])
+def test_chains_hubs_and_random_graphs(spark, broadcast_limit):
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     random = np.random.default_rng(0)
     links = [*itertools.pairwise(random.permutation(60).tolist()), *itertools.pairwise(range(100, 160))]
     links += [(999, leaf) for leaf in range(200, 400)] + random.integers(1000, 1200, (120, 2)).tolist()
