@@ -110,7 +110,8 @@ def _draws(documents: DataFrame, mixture: Mixture, n_tokens: Column | None) -> D
 
     draw = F.xxhash64(F.lit(mixture.seed), "key")
     n_blocks = F.ceil(F.col("source_tokens") / mixture.block_tokens)
-    placed = units.join(_budgets(units, mixture), "origin").withColumn("block", F.pmod(draw, n_blocks))
+    # Stored, or the window would reuse a shuffled join's partitions, which hold whole sources.
+    placed = checkpoint(units.join(_budgets(units, mixture), "origin").withColumn("block", F.pmod(draw, n_blocks)))
     in_block = Window.partitionBy("origin", "block").orderBy(draw, "key")
     middles = placed.withColumn("middle", F.sum("n_tokens").over(in_block) - F.col("n_tokens") / 2)
 
