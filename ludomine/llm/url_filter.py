@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from urllib.parse import urljoin
 
@@ -39,10 +40,12 @@ def declared_aliases(pages: DataFrame) -> DataFrame:
     tags = F.array_remove(F.regexp_extract_all(F.col("html").cast("string"), F.lit(_ALIAS_TAG), 1), "")
     tagged = pages.select(F.col("url").cast("string"), F.explode_outer(tags).alias("tag")).dropna()
 
-    def targets(urls: pa.Array, tags: pa.Array) -> pa.Array:
-        return pa.array(list(map(_target, urls.to_pylist(), tags.to_pylist())), pa.string())
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            targets = pa.array(list(map(_target, batch["url"].to_pylist(), batch["tag"].to_pylist())), pa.string())
+            yield pa.record_batch({"url": batch["url"], "target": targets}).drop_null()
 
-    return tagged.select("url", F.arrow_udf(targets, "string")("url", "tag").alias("target")).dropna()
+    return tagged.mapInArrow(links, "url string, target string")
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -82,25 +85,26 @@ def judge_pages(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
 
 def _with_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """Each distinct `url` with `own`, the (`verdict`, `rule`) that fits it best, or null."""
-    labels = urls.select("url", path_of(F.col("url")).alias("path"), F.split(host_of(F.col("url")), r"\.").alias("of"))
-    domains = labels.select("url", "path", F.explode(_suffixes(F.col("of"))).alias("domain"))
+    rules, most_labels = _checked(rules)
+    parts = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+    suffixes = F.array(*(F.substring_index("host", ".", -n_labels) for n_labels in range(1, most_labels + 1)))
+    domains = parts.select("url", "path", F.explode(F.array_distinct(suffixes)).alias("domain"))
     fits = (F.col("domain") == F.col("rule_host")) & F.col("path").startswith(F.col("rule_path"))
     rule = F.concat("rule_host", "rule_path")
     own = F.struct("verdict", rule.alias("rule")).alias("own")
     longest_first = F.when(F.col("verdict").isNotNull(), F.struct(-F.length(rule), own))
-    return domains.join(_checked(rules), fits, "left").groupBy("url").agg(F.min(longest_first)["own"].alias("own"))
+    return domains.join(rules, fits, "left").groupBy("url").agg(F.min(longest_first)["own"].alias("own"))
 
 
-def _suffixes(labels: Column) -> Column:
-    return F.transform(labels, lambda _, at: F.array_join(F.slice(labels, at + 1, F.size(labels)), "."))
-
-
-def _checked(rules: DataFrame) -> DataFrame:
-    host, path = lower_ascii(F.col("host")).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path")
+def _checked(rules: DataFrame) -> tuple[DataFrame, int]:
+    """The rules ready for joining, and the most labels that any of their hosts has."""
     is_sound = F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")
-    if n_unsound := rules.where(~is_sound.eqNullSafe(True)).count():
+    n_labels = F.regexp_count("host", F.lit(r"\.")) + 1
+    n_unsound, most_labels = rules.agg(F.count("*") - F.count_if(is_sound), F.max(n_labels)).first()
+    if n_unsound:
         raise InvalidInputError(f"{n_unsound} rules lack a host or a verdict of '{ALLOW}' or '{BLOCK}'.")
-    return lookup(rules.select("verdict", host, path))
+    host, path = lower_ascii(F.col("host")).alias("rule_host"), F.coalesce("path", F.lit("")).alias("rule_path")
+    return lookup(rules.select("verdict", host, path)), most_labels or 1
 
 
 def _target(url: str, tag: str) -> str | None:
