@@ -81,8 +81,8 @@ def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     after = np.minimum(first + shingle_words, ends[owners])
 
     spaced, digest = data.tobytes(), xxhash.xxh64_intdigest
-    bounds = zip(offsets[first].tolist(), (offsets[after] - 1).tolist())
-    hashes = np.array([digest(spaced[start:end], HASH_SEED) for start, end in bounds], "<u8")
+    bounds = zip(memoryview(offsets[first]), memoryview(offsets[after] - 1))
+    hashes = np.fromiter((digest(spaced[start:end], HASH_SEED) for start, end in bounds), "<u8", len(first))
 
     # Counting each byte's 256 values per text is far cheaper than adding up 64 bits per shingle.
     bits_of_byte = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
