@@ -12,7 +12,9 @@ from tests.support.tables import write_table
     [
         profiling.distribution_histograms,
         clustering.kmeans_labels,
+        clustering.ward_labels,
         classifiers.tree_classifier,
+        regressors.boosted_regressor,
         regressors.ridge_predictions,
         patterns.itemsets_any_length,
     ],
