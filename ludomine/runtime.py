@@ -83,8 +83,15 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialise(table: DataFrame) -> DataFrame:
     """Compute a table once and keep it on shared storage, where it outlives any executor."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    spark = table.sparkSession
+    shared_folder(spark)
+    stored = table.checkpoint()
+    plan = stored._jdf.queryExecution().analyzed()
+    if plan.stats().sizeInBytes() < 2**63:
+        return stored
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop their digits would
+    # double with every turn until planning stalls, so an estimate that has lost all meaning is dropped.
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(plan.rdd(), plan.schema(), False), spark)
 
 
 def measured(table: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:

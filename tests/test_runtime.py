@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from ludomine import runtime
 from ludomine.errors import SettingError
@@ -32,6 +33,13 @@ def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
     subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(nearest_centres), cwd=tmp_path, check=True)
 
 
+def test_size_estimates_stay_bounded_in_a_loop_of_joins(spark):
+    table = spark.range(100)
+    for _ in range(4):
+        table, figures = runtime.measured(table.join(table, "id").join(table, "id"), F.count("*"), F.max("id"))
+    assert figures == [100, 99] and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**63
+
+
 def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(5).count, lambda: "second") == [5, "second"]
     with pytest.raises(ZeroDivisionError):
