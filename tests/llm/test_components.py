@@ -33,5 +33,10 @@ def test_chains_hubs_and_random_graphs(spark, broadcast_limit):
     assert sorted(map(tuple, found)) == sorted(pair for pair in smallest_reachable(links).items() if pair[0] != pair[1])
 
 
+def test_a_very_long_chain_ends_as_one_star(spark):
+    found = roots(spark.range(50_000).selectExpr("id AS a", "id + 1 AS b"))
+    assert list(map(tuple, found.groupBy("root").count().collect())) == [(0, 50_000)]
+
+
 def test_no_links_give_no_rows(spark):
     assert roots(spark.createDataFrame([], "a string, b string")).collect() == []
