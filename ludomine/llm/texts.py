@@ -29,7 +29,8 @@ def ids_and_texts(documents: DataFrame, *others: Column) -> DataFrame:
 
 def row_key() -> Column:
     """A join key that finds a document again even where ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    # The cast also makes both fields nullable, as in stored keys; joining unlike types would cost another shuffle.
+    return F.struct("doc_id", F.xxhash64(text_or_empty())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def whole_row() -> Column:

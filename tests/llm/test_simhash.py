@@ -8,7 +8,7 @@ import xxhash
 
 from ludomine.errors import SettingError
 from ludomine.llm import golay, queries, simhash
-from tests.llm.corpus import ODD_TEXTS, as_table, documents, lower_words, prose
+from tests.llm.corpus import ODD_TEXTS, as_table, documents, lower_words, plan_of, prose
 from tests.llm.test_components import smallest_reachable
 from tests.support.tables import write_table
 
@@ -72,6 +72,7 @@ def test_one_whole_row_of_each_group_stays(spark):
     rows = [(9, original), (5, original + " more"), (None, original), (7, prose(1)), (7, prose(1), "other")]
     table = documents(spark, [*rows, (7, prose(2)), (None, prose(3)), (None, prose(3)), (3, None), (4, "")])
     kept = simhash.drop_near_duplicates(table)
+    assert plan_of(kept).partition("LocalTableScan")[0].count("Exchange hashpartitioning") == 1
     assert kept.columns == table.columns and not kept.exceptAll(table).count()
     assert Counter(row.doc_id for row in kept.collect()) == {5: 1, 7: 2, None: 1, 3: 1}
     groups = Counter(row.component_id for row in simhash.duplicate_groups(table).collect())
