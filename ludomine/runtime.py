@@ -58,6 +58,8 @@ def build_local_session(memory: str = "8g", cores: int | None = None) -> SparkSe
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
+            # Forests stream gigabytes to their Python workers, enough for loopback TCP to drop packets.
+            "spark.python.unix.domain.socket.enabled": "true",
         }
     )
 
