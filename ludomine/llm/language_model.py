@@ -78,6 +78,7 @@ def score_documents(
 
     Tokens are the words with A-Z lower-cased and then one end, which is all that a null or empty text has. Repeated
     rows all count. Without rows to tune on, weights are equal; without any training rows, every score is 0.
+    A row whose `is_training` is null is held out. Other columns are ignored, and an empty table gives no rows.
     """
     if order < 1:
         raise SettingError("An n-gram model needs an order of at least 1.")

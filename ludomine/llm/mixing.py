@@ -72,7 +72,7 @@ def schedule(documents: DataFrame, mixture: Mixture = Mixture(), n_tokens: Colum
     `progress` is the share of the source's budget spent at the document's middle, so sorting by it interleaves the
     sources at their weights. Each budget is met to within half a document. Tokens are words unless `n_tokens`
     counts them. Rows without tokens are never drawn, null is a source like any other, and rows that agree in id,
-    text and source are drawn together.
+    text and source are drawn together. Other columns are ignored, and an empty table gives no rows.
     """
     draws = _draws(documents, mixture, n_tokens)
     one_per_row = draws.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_rows")))

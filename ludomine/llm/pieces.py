@@ -78,7 +78,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     The empty text has no ids, and a null text null ids. Ids equal SentencePiece's own, except that a literal U+2581
     is spelled in bytes, where SentencePiece would turn it into a space. Without byte pieces in the model, each
-    character that it lacks becomes the unknown id.
+    character that it lacks becomes the unknown id. Of paths with equal scores, the one with the longer last piece wins.
     """
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

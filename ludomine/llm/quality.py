@@ -79,6 +79,7 @@ def assess(documents: DataFrame, thresholds: Sequence[Threshold] = THRESHOLDS) -
 
     A null text has no words. Stop words are counted only where `lang` is a language of `STOP_WORDS`, or if there
     is no such column; elsewhere `n_stop_words` is null. Null ids and repeated rows are judged like any other.
+    Other columns are ignored, and an empty table gives no rows.
     """
     return documents.select("doc_id", F.inline(F.array(_assessment(documents, thresholds))))
 

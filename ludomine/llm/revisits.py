@@ -45,7 +45,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     the merged `headers` and the original's `payload`. The original is the latest response with status 200 strictly
     before the revisit; of several at that time, the one with the largest record id and then content hash. If there is
     none, or the revisit has no usable URL or time, the outcome is 'no_earlier_response'. If the validators disagree it
-    is 'validator_mismatch': an older response is never used instead.
+    is 'validator_mismatch': an older response is never used instead. Other columns and other kinds of record
+    are ignored, so a table without such revisits gives no rows.
     """
     captures = records.select("record_id", "warc_type", "profile", "url", "fetched_at", "status", "headers", "payload")
     # Stored, so that records are parsed once, row numbers stay fixed, and the timeline reads no payloads.

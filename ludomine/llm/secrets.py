@@ -63,7 +63,8 @@ def find_secrets(documents: DataFrame, rules: Sequence[SecretRule] = RULES) -> D
     """One row per input row: `doc_id` and `spans`, an array of (`kind`, `start`, `end`) for whole matches.
 
     Offsets count code points, ends are exclusive, and spans stand by start and then in the order of the rules.
-    Spans of different kinds may overlap. A null text has none.
+    Spans of different kinds may overlap. A null or empty text has none. Null ids and repeated rows are scanned like
+    any other, other columns are ignored, and an empty table gives no rows.
     """
     scanner = _scanner(tuple(rules))
 

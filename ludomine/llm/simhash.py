@@ -45,6 +45,7 @@ def duplicate_groups(
 
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the smallest id reachable
     by links (null if all are null). Null and wordless texts have the fingerprint 0, which links like any other.
+    Repeated rows are all listed, other columns are ignored, and an empty table gives no rows.
     """
     members, leaders = _groups(documents, shingle_words, max_distance)
     joined = members.join(lookup(leaders), "fingerprint")

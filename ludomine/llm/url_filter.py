@@ -58,6 +58,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, aliases: DataFrame) -> DataF
     A page with a rule of its own gets that verdict. Any other is blocked if a rule blocks some alias and none allows
     one, and is allowed otherwise; `inherited_rule` names the alias's rule that decided. `alias_class` is the smallest
     canonical URL of the class. A null or malformed URL has no class, and links to one are ignored.
+    Repeated links and rules count once, other columns are ignored, and no pages give no rows.
     """
     pages = pages.select("page_id", F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
     aliases = checkpoint(aliases.select(F.col("url").cast("string"), F.col("target").cast("string")).dropna())

@@ -54,7 +54,7 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`. A query never finds its own id, finds all others if there are no more
     than `k`, and ranks ties by smaller id. Rows take no part if their id is null or their vector is null, zero or
     holds a null or non-finite component. A repeated id counts once, with its greatest vector, and shorter vectors are
-    padded with zeros.
+    padded with zeros. Other columns are ignored, and if either table is empty there are no rows.
     """
     if k < 1:
         raise SettingError("At least one neighbour must be asked for.")

@@ -9,7 +9,7 @@ import xxhash
 from ludomine.errors import SettingError
 from ludomine.llm import golay, queries, simhash
 from tests.llm.corpus import ODD_TEXTS, as_table, documents, lower_words, plan_of, prose
-from tests.llm.test_components import smallest_reachable
+from tests.llm.graphs import smallest_reachable
 from tests.support.tables import write_table
 
 
