@@ -72,7 +72,8 @@ def arrange_for_passes(
 
     With groups, numbered from 0 and of up to `n_rows` rows each, no partition mixes two of them.
     """
-    cores = math.ceil(table.sparkSession.sparkContext.defaultParallelism / n_groups)
+    # Rounded down, since a few tasks more than cores would cost every scan a second wave.
+    cores = table.sparkSession.sparkContext.defaultParallelism // n_groups
     pieces = max(min_pieces, min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)), math.ceil(n_rows / MAX_PARTITION_ROWS))
     partition = (F.lit(group) * pieces + F.pmod(F.xxhash64("id"), F.lit(pieces))).cast("int")
     return table.repartitionById(n_groups * pieces, partition).sortWithinPartitions("id")
