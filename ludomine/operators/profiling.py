@@ -5,15 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType, IntegralType, StructField
 
 from ludomine.functions.cells import known_value
 from ludomine.functions.names import numeric_columns
 from ludomine.functions.vectors import name_at
-from ludomine.operators.distributed.ordering import first_rows
-from ludomine.operators.distributed.quantiles import Summary, summarise_columns
+from ludomine.operators.distributed.quantiles import Summary
 from ludomine.runtime import small_table
 
 DIGEST_LENGTH = 64
@@ -43,15 +42,10 @@ def value_type(field: StructField) -> str:
     return "float" if isinstance(field.dataType, FractionalType) else "text"
 
 
-def describe(table: DataFrame, names: Sequence[str], as_if_filled: Collection[str] = ()) -> DataFrame:
-    """Count, gaps, mean, exact median, sample deviation, range and bias-corrected skew, rounded for print.
-
-    Columns in `as_if_filled` are described as they would be with their gaps filled by their median.
-    """
-    summaries = summarise_columns(table, names)
-    summaries |= {name: summary.after_filling() for name, summary in summaries.items() if name in as_if_filled}
+def describe(spark: SparkSession, summaries: Mapping[str, Summary]) -> DataFrame:
+    """Count, gaps, mean, exact median, sample deviation, range and bias-corrected skew, rounded for print."""
     described = small_table(
-        table.sparkSession,
+        spark,
         [(name, *_description(summary)) for name, summary in summaries.items()],
         "variable_name string, n_values bigint, missing_pct double, mean_value double, median_value double, "
         "std_value double, min_value double, max_value double, skew double",
@@ -69,34 +63,21 @@ def _description(summary: Summary) -> tuple:
     return n, missing_pct, summary.mean, summary.median, deviation, summary.minimum, summary.maximum, skew
 
 
-def dictionary(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Declared type, range and percentage of gaps."""
+def overview(table: DataFrame, ranged: Collection[str] = ()) -> DataFrame:
+    """Every column's declared type and gaps, and the range of the numeric ones among `ranged`, from one scan."""
 
     def figures(field: StructField) -> dict[str, Column]:
         value, kind = known_value(field), value_type(field)
-        number = (F.lit(None) if kind == "text" else value).cast("double")
+        has_range, n_missing = field.name in ranged and kind != "text", F.count_if(value.isNull())
         return {
             "value_type": F.lit(kind),
-            "min_value": F.min(number),
-            "max_value": F.max(number),
-            "missing_pct": F.round(_missing_pct(value), 2),
+            "min_value": (F.min(value) if has_range else F.lit(None)).cast("double"),
+            "max_value": (F.max(value) if has_range else F.lit(None)).cast("double"),
+            "n_missing": n_missing,
+            "missing_pct": F.try_divide(100.0 * n_missing, F.count("*")),
         }
 
-    return per_column(table, "variable_name", {name: figures(table.schema[name]) for name in names})
-
-
-def missingness(table: DataFrame) -> DataFrame:
-    """Every column's number and percentage of gaps, and its `place` from the emptiest down."""
-
-    def figures(value: Column) -> dict[str, Column]:
-        return {"n_missing": F.count_if(value.isNull()), "missing_pct": _missing_pct(value)}
-
-    gaps = per_column(table, "variable_name", {field.name: figures(known_value(field)) for field in table.schema})
-    return first_rows(gaps, [F.desc("n_missing"), "variable_name"], len(table.columns))
-
-
-def _missing_pct(value: Column) -> Column:
-    return F.try_divide(100.0 * F.count_if(value.isNull()), F.count("*"))
+    return per_column(table, "variable_name", {field.name: figures(field) for field in table.schema})
 
 
 def cardinality(table: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludomine import catalogue
 from ludomine.functions.cells import log_count
-from ludomine.functions.names import numeric_columns, present, with_prefix
+from ludomine.functions.names import column, numeric_columns, present, with_prefix
 from ludomine.operators import profiling
+from ludomine.operators.cleaning import Fills
 from ludomine.operators.correlation import Correlations, correlate
+from ludomine.operators.distributed.ordering import first_rows
+from ludomine.operators.distributed.quantiles import summarise_columns
 from ludomine.plans.features import FeatureRoles
 from ludomine.plans.labels import labelled, with_rating_class
 from ludomine.plans.preparation import cleaned, reduced, repaired
@@ -55,20 +60,32 @@ def summary_of(games: DataFrame) -> DataFrame:
     )
 
 
-def statistics_of(games: DataFrame) -> DataFrame:
-    """Statistics of a raw catalogue's key variables as cleaning leaves them."""
-    return profiling.describe(repaired(games), present(games, catalogue.KEY_VARIABLES), catalogue.MEDIAN_FILLED)
+def statistics_and_fills(games: DataFrame) -> tuple[DataFrame, Fills]:
+    """Statistics of a raw catalogue's key variables as cleaning leaves them, and the medians that it fills in."""
+    described, filled = present(games, catalogue.KEY_VARIABLES), present(games, catalogue.MEDIAN_FILLED)
+    summaries = summarise_columns(repaired(games), list(dict.fromkeys([*described, *filled])))
+    summaries |= {name: summaries[name].after_filling() for name in filled}
+    statistics = profiling.describe(games.sparkSession, {name: summaries[name] for name in described})
+    return statistics, {name: summaries[name].median for name in filled}
 
 
-def dictionary_of(games: DataFrame) -> DataFrame:
-    """The data dictionary of a raw catalogue."""
+def dictionary_columns(games: DataFrame) -> list[str]:
+    """The columns of a raw catalogue that its data dictionary lists."""
     grouped = [name for name in games.columns if name.startswith((catalogue.RANK_PREFIX, catalogue.CATEGORY_PREFIX))]
-    return profiling.dictionary(games, [*present(games, DICTIONARY_COLUMNS), *grouped])
+    return [*present(games, DICTIONARY_COLUMNS), *grouped]
+
+
+def dictionary_of(overview: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Declared type, range and percentage of gaps of the named columns, in their order."""
+    place = F.array_position(F.lit(list(names)).cast("array<string>"), F.col("variable_name"))
+    listed, missing_pct = overview.where(place > 0).orderBy(place), F.round("missing_pct", 2).alias("missing_pct")
+    return listed.select("variable_name", "value_type", "min_value", "max_value", missing_pct)
 
 
-def missingness_of(games: DataFrame, notes: DataFrame | None) -> DataFrame:
-    """Gaps per column next to the analyst's `decision` and `justification`, which are empty without a note."""
-    gaps, remarks = profiling.missingness(games), ["decision", "justification"]
+def missingness_of(overview: DataFrame, n_columns: int, notes: DataFrame | None) -> DataFrame:
+    """Columns from the emptiest down, with the analyst's `decision` and `justification`, empty without a note."""
+    gaps, remarks = overview.select("variable_name", "n_missing", "missing_pct"), ["decision", "justification"]
+    gaps = first_rows(gaps, [F.desc("n_missing"), "variable_name"], n_columns)
     if notes is None:
         return gaps.withColumns({name: F.lit("") for name in remarks})
     return gaps.join(notes.select("variable_name", *remarks), "variable_name", "left").fillna("", remarks)
@@ -112,17 +129,20 @@ def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptive_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the key variables after cleaning: count, gaps, centre, spread, range and skew."""
-    return statistics_of(read_games(spark, data_dir))
+    return statistics_and_fills(read_games(spark, data_dir))[0]
 
 
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """List type, range and share of gaps for the key columns of the raw catalogue."""
-    return dictionary_of(read_games(spark, data_dir))
+    games = read_games(spark, data_dir)
+    names = dictionary_columns(games)
+    return dictionary_of(profiling.overview(games.select(*map(column, names)), ranged=names), names)
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all columns by their gaps, next to what the analyst decided about each."""
-    return missingness_of(read_games(spark, data_dir), read_table(spark, data_dir, "variable_notes"))
+    games = read_games(spark, data_dir)
+    return missingness_of(profiling.overview(games), len(games.columns), read_table(spark, data_dir, "variable_notes"))
 
 
 def column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from ludomine.operators.correlation import correlate
+from ludomine.operators.distributed.quantiles import summarise_columns
 from ludomine.operators.profiling import describe, histograms
 from ludomine.plans import profiling
 
@@ -73,7 +74,7 @@ def test_sketched_profile_stays_within_its_error(awkward):
 def test_statistics_are_null_where_values_are_too_few(spark):
     rows = [(None, 1, 1, 7), (None, None, 3, 7), (None, None, None, 7)]
     table = spark.createDataFrame(rows, "none int, one int, two int, constant int")
-    assert describe(table, table.columns).collect() == [
+    assert describe(spark, summarise_columns(table, table.columns)).collect() == [
         ("none", 0, 100.0, None, None, None, None, None, None),
         ("one", 1, 66.67, 1.0, 1.0, None, 1.0, 1.0, None),
         ("two", 2, 33.33, 2.0, 2.0, 1.4142, 1.0, 3.0, None),
