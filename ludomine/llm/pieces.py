@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,12 +17,16 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ludomine.errors import SettingError
-from ludomine.llm.texts import byte_lengths, flat_bytes, ranges_by_size
+from ludomine.llm.lockstep import NO_PIECE, LockstepSegmenter
+from ludomine.llm.texts import binary_column, byte_lengths, flat_bytes, ranges_by_size
 from ludomine.llm.viterbi import Memo, Segmenter
 
 SPACE_MARK = "\u2581"
-# A task starts afresh once it has segmented this many characters, which bounds the words it remembers.
+# A task starts afresh once it has streamed this many characters, which bounds the pairs of pieces it remembers.
 REMEMBERED_CHARACTERS = 6_000_000
+# Equal stretches within this much text are searched once.
+ENCODED_BYTES = 4 << 20
+_IN_BYTES = -2
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -80,13 +83,12 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     is spelled in bytes, where SentencePiece would turn it into a space. Without byte pieces in the model, each
     character that it lacks becomes the unknown id. Of paths with equal scores, the one with the longer last piece wins.
     """
+    tables = _Tables(vocabulary)
 
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder, decoder = _Encoder(vocabulary), _Decoder(vocabulary)
+        encoder, decoder = _Encoder(vocabulary, tables), _Decoder(vocabulary)
         for batch in batches:
-            for rows in ranges_by_size(byte_lengths(batch)):
-                if encoder.n_characters > REMEMBERED_CHARACTERS:
-                    encoder.forget()
+            for rows in ranges_by_size(byte_lengths(batch), ENCODED_BYTES):
                 ids = encoder.encode(batch[rows])
                 lossless = pc.equal(decoder.decode(ids), batch[rows]).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
@@ -110,32 +112,65 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(decoded, "string")(ids.cast("array<bigint>"))
 
 
-class _Encoder:
-    """All paths meet where no piece can straddle, as before a word, so the stretches in between are searched once."""
+class _Tables:
+    """A vocabulary as arrays, built once for all tasks."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self.vocabulary = vocabulary
-        self._stretches = re.compile(_stretch_pattern(vocabulary)).findall
-        self._of_piece, self._of_stretch = Memo(self._piece_ids), Memo(self._stretch_ids)
-        self.forget()
+        segmenter = Segmenter(vocabulary.scores, vocabulary.by_merges)
+        self.window, self.lockstep = 2 * segmenter.max_length, LockstepSegmenter(segmenter)
+        lacking = _IN_BYTES if vocabulary.byte_ids else vocabulary.unknown_id
+        self.ids = np.array([*(vocabulary.ids.get(piece, lacking) for piece in self.lockstep.pieces), NO_PIECE], "<i4")
+        self.byte_ids = np.array([vocabulary.byte_ids.get(byte, vocabulary.unknown_id) for byte in range(256)], "<i4")
+        # For each two bytes, whether no piece and no character can hold them side by side.
+        self.may_cut = np.tile(_begins_a_character(np.arange(256)), (256, 1))
+        for pair in {pair for piece in vocabulary.ids for pair in pairwise(piece.encode())}:
+            self.may_cut[pair] = False
+
+
+class _Encoder:
+    """All paths meet where no piece can straddle, so the stretches in between are searched on their own.
+
+    Those that fit into the window advance side by side, and longer ones stream through it.
+    """
 
-    def forget(self) -> None:
-        self._segmenter = Segmenter(self.vocabulary.scores, self.vocabulary.by_merges)
-        self._of_stretch.clear()
-        self.n_characters = 0
+    def __init__(self, vocabulary: Vocabulary, tables: _Tables) -> None:
+        self.vocabulary, self._tables, self._of_piece = vocabulary, tables, Memo(self._piece_ids)
+        self._segmenter, self._n_streamed = None, 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        prefix, ids_of = self.vocabulary.prefix, self._of_stretch.__getitem__
-        packed = [
-            b"".join(map(ids_of, self._stretches(prefix + text.decode(errors="replace")))) if text else b""
-            for text in texts.cast(pa.large_binary()).to_pylist()
-        ]
+        prefix, raw = self.vocabulary.prefix, texts.cast(pa.large_binary()).to_pylist()
+        spelled = pa.array((prefix + text.decode(errors="replace") if text else "" for text in raw), pa.large_string())
+        data, offsets = flat_bytes(spelled)
+        is_cut = np.empty(len(data) + 1, bool)
+        is_cut[1:-1], is_cut[offsets] = self._tables.may_cut[data[:-1], data[1:]], True
+        cuts = np.flatnonzero(is_cut)
+
+        stretches = binary_column(data, cuts).dictionary_encode()
+        distinct = stretches.dictionary.cast(pa.string())
+        is_long = pc.utf8_length(distinct).to_numpy() > self._tables.window
+        found = [self._side_by_side(distinct.filter(~is_long)), self._streamed(distinct.filter(is_long))]
+        places = np.where(is_long, len(found[0]) + is_long.cumsum(), (~is_long).cumsum()) - 1
+        ids = pa.concat_arrays(found).take(places[stretches.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values, mask=texts.is_null())
+
+    def _side_by_side(self, stretches: pa.Array) -> pa.ListArray:
+        (data, offsets), tables = flat_bytes(stretches), self._tables
+        is_first = _begins_a_character(data)
+        n_before = np.append(0, is_first.cumsum())
+        ids = tables.ids[tables.lockstep.segment(data.tobytes().decode(), n_before[offsets])][n_before[1:] - 1]
+        ids = np.where(ids == _IN_BYTES, tables.byte_ids[data], np.where(is_first, ids, NO_PIECE))
+        kept = np.flatnonzero(ids != NO_PIECE)
+        return pa.ListArray.from_arrays(pa.array(kept.searchsorted(offsets), pa.int32()), ids[kept])
+
+    def _streamed(self, stretches: pa.Array) -> pa.ListArray:
+        packed = list(map(self._stretch_ids, stretches.to_pylist()))
         offsets = np.cumsum([0, *map(len, packed)]) // 4
-        ids = np.frombuffer(b"".join(packed), "<i4")
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(packed), "<i4"))
 
     def _stretch_ids(self, stretch: str) -> bytes:
-        self.n_characters += len(stretch)
+        if not self._segmenter or self._n_streamed > REMEMBERED_CHARACTERS:
+            self._segmenter, self._n_streamed = Segmenter(self.vocabulary.scores, self.vocabulary.by_merges), 0
+        self._n_streamed += len(stretch)
         of_piece = self._of_piece
         return b"".join([of_piece[piece] for pieces in self._segmenter.commits(stretch) for piece in pieces])
 
@@ -146,10 +181,8 @@ class _Encoder:
         return b"".join(struct.pack("<i", vocabulary.byte_ids[byte]) for byte in piece.encode())
 
 
-def _stretch_pattern(vocabulary: Vocabulary) -> str:
-    if any(" " in piece.lstrip(" ") for piece in vocabulary.ids):
-        return r"(?s).+"
-    return r" *[^ ]+| +" if any("\n" in piece for piece in vocabulary.ids) else r" *[^ \n]+| +|\n"
+def _begins_a_character(data: np.ndarray) -> np.ndarray:
+    return data & 0xC0 != 0x80
 
 
 class _Decoder:

@@ -41,15 +41,15 @@ class Segmenter:
     def __init__(self, scores: Mapping[str, float], by_merges: bool) -> None:
         self.scores, self.by_merges = scores, by_merges
         self.max_length = max(map(len, scores), default=1)
-        self._unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        self._prefixes = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
-        self._contexts, self._steps = Memo(self._context), Memo(self._step)
+        self.unknown_score = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
+        self.prefixes = {piece[:length] for piece in scores for length in range(1, len(piece) + 1)}
+        self._contexts, self._steps, self._histories = Memo(self._context), Memo(self._step), Memo(self.history)
 
     def commits(self, characters: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of the best path, handed out in runs as soon as they are final."""
         # Per boundary in the window: the score of the best path to it, and that path's last piece as its backpointer.
         totals, lasts = [0.0], [""]
-        transitions, check_at = self._contexts[""][0], self.max_length
+        transitions, check_at, has_one_path = self._contexts[""][0], self.max_length, self.by_merges
         for character in characters:
             transitions, steps, open_length = transitions[character]
             best, choice = -inf, None
@@ -57,6 +57,8 @@ class Segmenter:
                 total = totals[back] + score
                 if total > best and may_follow[lasts[back]]:
                     best, choice = total, piece
+                    if has_one_path:
+                        break
             totals.append(best)
             lasts.append(choice)
             if len(lasts) > check_at:
@@ -75,24 +77,43 @@ class Segmenter:
 
     def _context_after(self, suffix: str, character: str) -> tuple[Memo, tuple, int]:
         suffix += character
-        while len(suffix) > 1 and suffix not in self._prefixes:
+        while len(suffix) > 1 and suffix not in self.prefixes:
             suffix = suffix[1:]
         return self._contexts[suffix]
 
     def _step(self, piece: str) -> tuple[str, int, float, Mapping[str, bool]]:
         if self.by_merges:
             return piece, -len(piece), 0.0, Memo(partial(self._stay_apart, right=piece))
-        return piece, -len(piece), self.scores.get(piece, self._unknown_score), defaultdict(lambda: True)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best and then leftmost pair first, gives them back."""
-        parts = list(left + right)
-        while ranks := [self.scores.get(a + b, -inf) for a, b in pairwise(parts)]:
-            if (best := max(ranks)) == -inf:
-                break
+        return piece, -len(piece), self.scores.get(piece, self.unknown_score), defaultdict(lambda: True)
+
+    def history(self, piece: str) -> tuple[tuple[float, str, str], ...]:
+        """At each stage of merging a piece's characters: the next merge's score, and the first and last part."""
+        parts, stages = list(piece), []
+        while True:
+            ranks = [self.scores.get(a + b, -inf) for a, b in pairwise(parts)]
+            stages.append((best := max(ranks, default=-inf), parts[0], parts[-1]))
+            if best == -inf:
+                return tuple(stages)
             at = ranks.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if left else [right])
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging the characters of both pieces, best and then leftmost pair first, gives them back.
+
+        Each side merges as it would alone, until the two parts at the boundary make the best pair.
+        """
+        if not left:
+            return self._histories[right][-1][1] == right
+        of_left, of_right = iter(self._histories[left]), iter(self._histories[right])
+        (in_left, _, before), (in_right, after, _) = next(of_left), next(of_right)
+        while not in_left < self.scores.get(before + after, -inf) >= in_right:
+            if in_left < in_right:
+                in_right, after, _ = next(of_right)
+            elif in_left > -inf:
+                in_left, _, before = next(of_left)
+            else:
+                return before == left and after == right
+        return False
 
 
 def _meeting_point(lasts: list[str], open_length: int) -> int:

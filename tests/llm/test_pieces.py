@@ -2,6 +2,7 @@ import itertools
 import random
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -9,6 +10,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from ludomine.errors import SettingError
 from ludomine.llm import pieces, queries
+from ludomine.llm.lockstep import NO_PIECE, LockstepSegmenter
 from ludomine.llm.viterbi import Segmenter
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose
 
@@ -50,6 +52,34 @@ def test_the_committed_path_is_the_best_of_all():
         assert "".join(found) == text and sum(map(scores.get, found)) == pytest.approx(best)
 
 
+def merged_greedily(text, scores):
+    parts = list(text)
+    while options := [at for at in range(len(parts) - 1) if parts[at] + parts[at + 1] in scores]:
+        at = max(options, key=lambda at: scores[parts[at] + parts[at + 1]])
+        parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    return parts
+
+
+def test_the_path_by_merges_is_the_greedy_one_even_with_tied_and_unordered_ranks():
+    draw = random.Random(0)
+    for _ in range(1000):
+        spellings = ["a", "b", *("".join(draw.choices("ab", k=draw.randint(2, 5))) for _ in range(25))]
+        scores, text = {piece: -draw.randrange(5) for piece in spellings}, "".join(draw.choices("aaabbbc", k=40))
+        assert list(itertools.chain(*Segmenter(scores, by_merges=True).commits(text))) == merged_greedily(text, scores)
+
+
+@pytest.mark.parametrize("by_merges", [False, True])
+def test_stretches_searched_side_by_side_are_cut_as_if_streamed(by_merges):
+    draw = random.Random(0)
+    for _ in range(30):
+        spellings = ["a", *("".join(draw.choices("aé", k=draw.randint(1, 5))) for _ in range(draw.randrange(25)))]
+        segmenter = Segmenter({piece: -draw.randrange(5) for piece in spellings}, by_merges)
+        stretches = ["".join(draw.choices("aaaééé😀", k=draw.randrange(16))) for _ in range(100)]
+        found = LockstepSegmenter(segmenter).segment("".join(stretches), np.cumsum([0, *map(len, stretches)]))
+        lengths = [len(piece) for stretch in stretches for run in segmenter.commits(stretch) for piece in run]
+        assert np.diff(np.flatnonzero(found != NO_PIECE), append=len(found)).tolist() == lengths
+
+
 def test_an_endless_stream_is_committed_within_a_few_piece_lengths(vocabulary):
     segmenter, read = Segmenter(vocabulary.scores, by_merges=True), []
     endless = (read.append(character) or character for character in itertools.cycle(prose(0).replace(" ", "")))
@@ -94,6 +124,12 @@ def test_nulls_repeats_and_the_space_mark(spark):
     assert queries.encoded_documents(table.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("text", [None, "", "a", "a" * 100])
+def test_a_batch_of_one_text(spark, model_path, text):
+    (row,) = queries.encoded_documents(documents(spark, [(1, text)], n_partitions=1)).collect()
+    assert row.ids == (None if text is None else SentencePieceProcessor(model_file=model_path).encode(text))
+
+
 def test_foreign_ids_decode_without_failing(spark, vocabulary):
     word, stray_byte = vocabulary.ids[" the"], vocabulary.byte_ids[0xFF]
     cases = [(None, None), ([], ""), ([1, word, word, 2], "the the"), ([word, stray_byte], "the�")]
