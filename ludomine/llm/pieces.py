@@ -24,8 +24,7 @@ from ludomine.llm.viterbi import Memo, Segmenter
 SPACE_MARK = "\u2581"
 # A task starts afresh once it has streamed this many characters, which bounds the pairs of pieces it remembers.
 REMEMBERED_CHARACTERS = 6_000_000
-# Equal stretches within this much text are searched once.
-ENCODED_BYTES = 4 << 20
+# In place of an id, for a character that is spelled in bytes.
 _IN_BYTES = -2
 
 
@@ -88,7 +87,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _Encoder(vocabulary, tables), _Decoder(vocabulary)
         for batch in batches:
-            for rows in ranges_by_size(byte_lengths(batch), ENCODED_BYTES):
+            for rows in ranges_by_size(byte_lengths(batch)):
                 ids = encoder.encode(batch[rows])
                 lossless = pc.equal(decoder.decode(ids), batch[rows]).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, lossless], ["ids", "lossless"])
@@ -128,7 +127,7 @@ class _Tables:
 
 
 class _Encoder:
-    """All paths meet where no piece can straddle, so the stretches in between are searched on their own.
+    """All paths meet where no piece can straddle, so each distinct stretch in between is searched on its own.
 
     Those that fit into the window advance side by side, and longer ones stream through it.
     """
