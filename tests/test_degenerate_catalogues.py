@@ -12,6 +12,8 @@ from tests.support.tables import write_table
     [
         profiling.distribution_histograms,
         clustering.kmeans_labels,
+        clustering.dbscan_labels,
+        clustering.k_distance_curve,
         clustering.ward_labels,
         classifiers.tree_classifier,
         regressors.boosted_regressor,
