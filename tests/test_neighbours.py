@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from ludomine.operators.spatial import cells
+from ludomine.operators.spatial import cells, neighbours
 from ludomine.operators.spatial.neighbours import NeighbourIndex
 from ludomine.plans import classifiers, clustering
 from tests.support import brute_force
@@ -63,3 +63,19 @@ def test_approximate_neighbours_are_mostly_the_true_ones(sample, tiny_tasks):
     np.testing.assert_allclose(found.distance, np.take_along_axis(pairwise, neighbours, axis=1), atol=1e-9)
     np.testing.assert_array_equal(found.neighbour_class, y[neighbours])
     assert (found.distance.values <= np.sort(pairwise, axis=1)[:, [14]] + 1e-9).mean() >= 0.9
+
+
+@pytest.mark.parametrize("p", [1, 2])
+def test_coarse_cells_give_the_exact_neighbours_for_far_fewer_visits(spark, monkeypatch, p):
+    monkeypatch.setattr(cells, "CELL_ROWS", 40)
+    monkeypatch.setattr(neighbours, "search_scale", lambda *_: 12)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 40)
+    members, probes = np.split(np.random.default_rng(0).integers(0, 4, (3200, 8)).astype(float), [3000])
+    fine, coarse = (NeighbourIndex.build(as_table(spark, members), 8, 9, coarse=each) for each in (False, True))
+    found = coarse.lists(as_table(spark, probes), p).toPandas().sort_values("id")
+
+    pairwise = brute_force.distances(probes, members, p)
+    np.testing.assert_array_equal(np.stack(found.neighbour_ids), pairwise.argsort(axis=1, kind="stable")[:, :9])
+    radii = np.sort(pairwise, axis=1)[:, 8]
+    few, many = (sum(len(rows) for rows, *_ in index.cells.top.reach(probes, radii, p)) for index in (coarse, fine))
+    assert few < many / 2
