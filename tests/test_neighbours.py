@@ -79,3 +79,8 @@ def test_coarse_cells_give_the_exact_neighbours_for_far_fewer_visits(spark, monk
     radii = np.sort(pairwise, axis=1)[:, 8]
     few, many = (sum(len(rows) for rows, *_ in index.cells.top.reach(probes, radii, p)) for index in (coarse, fine))
     assert few < many / 2
+
+
+def test_neighbourhoods_of_a_larger_table_use_larger_cells(spark):
+    n_rows = 2 * cells.CELL_ROWS * max(cells.UNSCALED_CELLS, spark.sparkContext.defaultParallelism)
+    assert [cells.search_scale(spark, n_rows * times) for times in (0, 1, 10, 1000)] == [1, 2, 20, cells.MAX_SCALE]
