@@ -31,7 +31,7 @@ from ludomine.errors import SettingError
 from ludomine.functions.draws import SEED
 from ludomine.llm.hashing import FeistelPermutation
 from ludomine.llm.storage import checkpoint, locate
-from ludomine.llm.texts import binary_column, ids_and_texts, ranges_by_size, text_slices
+from ludomine.llm.texts import binary_column, flat_bytes, ids_and_texts, joined_ranges, ranges_by_size, text_slices
 from ludomine.operators.distributed.batches import batch_of, slices, vector
 from ludomine.runtime import shuffle_partitions, small_table
 
@@ -39,6 +39,8 @@ MANIFEST = "manifest.json"
 # How GPT-2's family of vocabularies splits text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Keeps words apart while they are encoded together. No word holds it, since a word would end in its middle.
+_SEPARATOR = "! "
 _INDEX_COLUMNS = ("slot", "sequence", "shard", "byte_offset", "n_tokens", "crc32")
 _INDEX = ", ".join(f"{name} bigint" for name in _INDEX_COLUMNS)
 
@@ -170,15 +172,41 @@ def _token_stream(documents: DataFrame, vocabulary: BytePairs, seed: int) -> tup
 
 
 def _tokenised(batches: Iterable[pa.RecordBatch], vocabulary: BytePairs) -> Iterator[pa.RecordBatch]:
-    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     compressor, end_id, dtype = zstandard.ZstdCompressor(level=1), vocabulary.end_id, vocabulary.dtype
+    ranks, separator = vocabulary.ranks, {_SEPARATOR: end_id}
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=ranks, special_tokens=separator)
+    encode = _encoded_by_word if vocabulary.pattern == SPLIT_PATTERN else _encoded_whole
     for batch in text_slices(batches):
-        texts = (text.decode(errors="replace") for text in batch["text"].cast(pa.large_binary()).to_pylist())
-        tokens = [np.append(encoding.encode_to_numpy(text), end_id).astype(dtype) for text in texts]
+        tokens = [np.append(ids, end_id).astype(dtype) for ids in encode(batch["text"], encoding)]
         packed = pa.array([compressor.compress(ids.tobytes()) for ids in tokens])
         yield batch_of(draw=batch["draw"], n_tokens=np.array([len(ids) for ids in tokens]), tokens=packed)
 
 
+def _encoded_whole(texts: pa.Array, encoding: tiktoken.Encoding) -> list[np.ndarray]:
+    decoded = (text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+    return [encoding.encode_to_numpy(text, disallowed_special=()) for text in decoded]
+
+
+def _encoded_by_word(texts: pa.Array, encoding: tiktoken.Encoding) -> list[np.ndarray]:
+    """The same ids as `_encoded_whole` under `SPLIT_PATTERN`, encoding each distinct word once.
+
+    A word ends before a space that follows a visible ASCII character. The pattern never matches or looks across that.
+    """
+    data, offsets = flat_bytes(texts)
+    is_start = np.zeros(len(data) + 1, bool)
+    is_start[1:-1] = (data[1:] == ord(" ")) & (data[:-1] >= ord("!")) & (data[:-1] <= ord("~"))
+    is_start[offsets] = True
+    starts = np.flatnonzero(is_start)
+    words = binary_column(data, starts).dictionary_encode()
+
+    joined = _SEPARATOR.encode().join([*words.dictionary.to_numpy(zero_copy_only=False), b""])
+    ids = encoding.encode_to_numpy(joined.decode(errors="replace"), allowed_special="all")
+    ends, word = np.flatnonzero(ids == encoding.max_token_value), words.indices.to_numpy()
+    lengths = (np.diff(ends, prepend=-1) - 1)[word]
+    tokens = ids[joined_ranges(ends[word] - lengths, lengths)]
+    return np.split(tokens, np.append(0, lengths.cumsum())[np.searchsorted(starts, offsets[1:-1])])
+
+
 def _pieces(
     batches: Iterable[pa.RecordBatch], part_starts: np.ndarray, layout: Layout, wave: slice
 ) -> Iterator[pa.RecordBatch]:
