@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from ludomine.operators.distributed import tiles
 from ludomine.operators.spatial import cells, neighbours
 from ludomine.operators.spatial.neighbours import NeighbourIndex
 from ludomine.plans import classifiers, clustering
@@ -84,3 +85,22 @@ def test_coarse_cells_give_the_exact_neighbours_for_far_fewer_visits(spark, monk
 def test_neighbourhoods_of_a_larger_table_use_larger_cells(spark):
     n_rows = 2 * cells.CELL_ROWS * max(cells.UNSCALED_CELLS, spark.sparkContext.defaultParallelism)
     assert [cells.search_scale(spark, n_rows * times) for times in (0, 1, 10, 1000)] == [1, 2, 20, cells.MAX_SCALE]
+
+
+def test_k_distances_shuffle_and_store_no_neighbour_labels(awkward, tiny_tasks, monkeypatch):
+    table_type, columns = type(awkward.spark.range(0)), set()
+
+    def recording(method):
+        return lambda table, *arguments: columns.update(table.columns) or method(table, *arguments)
+
+    for name in ("checkpoint", "repartitionById"):
+        monkeypatch.setattr(table_type, name, recording(getattr(table_type, name)))
+    assert clustering.k_distance_curve(awkward.spark, awkward.path).count() == 3 * len(awkward.points)
+    assert "distances" in columns and not columns & {"neighbour_ids", "neighbour_ys"}
+
+
+def test_more_rows_in_tiles_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "ROWS_PER_TASK", 100)
+    n_keys = 3 * tiles.most_tasks(spark)
+    rows = spark.range(50 * n_keys).selectExpr("id", f"id % {n_keys} as key")
+    assert tiles.map_tiles(rows, rows, ["key"], lambda *_: (), "id bigint").rdd.getNumPartitions() == n_keys
